@@ -61,7 +61,6 @@ TSV_OPTIONS = {
     "escape": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "mode": "FAILFAST",
 }
 
@@ -90,10 +89,13 @@ def read_partitioned_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored tab-separated cleaned trip table.
 
     The schema is declared, so ``year`` and ``month`` stay strings taken from
-    the folder names (``'01'``, never 1); ``\\N`` reads back as NULL.
+    the folder names (``'01'``, never 1); ``\\N`` reads back as NULL. Fields are
+    read as text and cast to their declared types, which restores doubles and
+    timestamps exactly as they were written.
     """
-    schema = T.StructType.fromDDL(CLEAN_SCHEMA)
-    reader = spark.read.schema(schema)
+    text_schema = T.StructType([T.StructField(name, T.StringType(), True) for name, _ in CLEAN_COLUMNS])
+    reader = spark.read.schema(text_schema)
     for key, value in TSV_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path).select(*[name for name, _ in CLEAN_COLUMNS])
+    raw = reader.csv(path)
+    return raw.select(*[F.col(name).cast(kind).alias(name) for name, kind in CLEAN_COLUMNS])
