@@ -73,6 +73,16 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
         return True
 
+    def put(self, version: int, rows: DataFrame) -> None:
+        """Store ``rows`` as snapshot ``version`` (version >= 1) and record it.
+
+        Writing the same version again (a replayed micro-batch) replaces the
+        snapshot with the same rows, so replays are harmless.
+        """
+        rows.write.mode("overwrite").parquet(self.snapshot_path(version))
+        entry = self.spark.createDataFrame([(f"v{version}", version)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+
 
 def add_counts(current: DataFrame, batch: DataFrame, key: str = "word", value: str = "total") -> DataFrame:
     """Upsert counts: new keys inserted, known keys increased by the batch."""

@@ -172,3 +172,18 @@ def trips_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_schema() -> str:
     """The declared 18-column raw trip schema as DDL."""
     return RAW_SCHEMA
+
+
+# Reference SQL (DuckDB): row counts of the six tables the whole run stores.
+from tesela.plans.trip_jobs import _CLEAN_CTE  # noqa: E402
+
+TRIPS_REPORTS_RUN_SQL = f"""
+WITH {_CLEAN_CTE}
+SELECT 'trips_clean' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM t
+UNION ALL SELECT 'trips_summary', CAST(1 AS BIGINT)
+UNION ALL SELECT 'trips_by_hour', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT pickup_hour FROM t)
+UNION ALL SELECT 'trips_payment_share', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT payment_type FROM t)
+UNION ALL SELECT 'trips_most_expensive', CAST(least(count(*), 10) AS BIGINT) FROM t
+UNION ALL SELECT 'trips_year_hourly_avg', CAST(count(*) AS BIGINT)
+          FROM (SELECT DISTINCT pickup_hour FROM t WHERE year = '2026')
+"""
