@@ -565,3 +565,53 @@ SELECT key, CAST(sum(TRY_CAST(v AS BIGINT)) AS BIGINT) AS total
 FROM kv WHERE regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL
 GROUP BY key
 """
+
+
+# ---------------------------------------------------------------------------
+# Near-duplicate files
+
+
+def file_shingles(lines: DataFrame, size: int = 3) -> DataFrame:
+    """Distinct ``doc, sh``: hashed runs of ``size`` consecutive Spanish words
+    of each file, over its distinct lines in line order, lines joined.
+
+    Lines without words are skipped; a line's last words pair with the first
+    words of the next line holding words, taken with ``lead`` over the file's
+    lines.
+    """
+    from pyspark.sql import Window
+
+    words = (
+        lines.select("path", "line_no", "line")
+        .distinct()
+        .select("path", "line_no", tokenize("line", "spanish").alias("w"))
+        .where(F.size("w") > 0)
+    )
+    w = Window.partitionBy("path").orderBy("line_no")
+    ahead = [F.lead("w", i).over(w) for i in range(1, size)]
+    tail = F.slice(F.flatten(F.array(*[F.coalesce(a, F.array().cast("array<string>")) for a in ahead])), 1, size - 1)
+    joined = words.select("path", "w", F.concat("w", tail).alias("all"))
+    starts = F.sequence(F.lit(1), F.size("w"))
+    grams = joined.select(
+        "path",
+        F.explode(
+            F.filter(
+                F.transform(starts, lambda i: F.slice("all", i, size)),
+                lambda g: F.size(g) == size,
+            )
+        ).alias("g"),
+    )
+    return grams.select(F.col("path").alias("doc"), F.xxhash64(F.array_join("g", " ")).alias("sh")).distinct()
+
+
+def near_duplicate_files_job(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of files whose word-triple sets have Jaccard similarity >= threshold."""
+    from tesela.operators.similarity import similar_pairs
+
+    pairs = similar_pairs(file_shingles(lines), threshold)
+    return pairs.select(F.col("doc_a").alias("path_a"), F.col("doc_b").alias("path_b"), "similarity")
+
+
+def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of highly similar files, found with MinHash LSH and verified exactly."""
+    return near_duplicate_files_job(corpus_lines(spark, data_dir))
