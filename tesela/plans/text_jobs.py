@@ -134,9 +134,11 @@ def tfidf_top_terms_job(lines: DataFrame, k: int = 10) -> DataFrame:
         F.col("count").alias("tf"),
         (F.col("count") * F.ln(n_docs.cast("double") / F.col("df"))).alias("score"),
     )
-    return top_n_per_group(scored, ["doc"], [F.desc("score"), F.asc("word")], k).select(
-        "doc", "rank", "word", "tf", "score"
-    )
+    # Scores that are equal in exact arithmetic (2 ln 9 and 4 ln 3) can differ
+    # in the last bit; ranking on the score rounded to 10 decimals lets such
+    # ties fall to the word order.
+    ranked = top_n_per_group(scored, ["doc"], [F.desc(F.round("score", 10)), F.asc("word")], k)
+    return ranked.select("doc", "rank", "word", "tf", "score")
 
 
 def top_words_per_doc_job(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -388,8 +390,8 @@ def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return, over views named
-# after the input tables. Used by the test-suite to check the Spark jobs.
+# DuckDB SQL stating what the jobs above return, over views named after the
+# input tables. The test-suite runs it to check the Spark jobs.
 
 # DuckDB lower-cases İ to a plain i; Java (and so Spark) gives i plus a
 # combining dot above, which then ends a word. The replace restores that.
@@ -465,7 +467,7 @@ WITH occ AS (
   SELECT tf.doc, tf.word, tf.tf, tf.tf * ln(CAST(n.n AS DOUBLE) / df.df) AS score
   FROM tf JOIN df USING (word), n
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY score DESC, word) AS rank FROM scored
+  SELECT *, row_number() OVER (PARTITION BY doc ORDER BY round(score, 10) DESC, word) AS rank FROM scored
 )
 SELECT doc, CAST(rank AS INTEGER) AS rank, word, CAST(tf AS BIGINT) AS tf, score
 FROM ranked WHERE rank <= 10

@@ -539,8 +539,8 @@ def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return, over views named
-# after the input tables. Used by the test-suite to check the Spark jobs.
+# DuckDB SQL stating what the jobs above return, over views named after the
+# input tables. The test-suite runs it to check the Spark jobs.
 
 # Ten-digit rule in DuckDB: the first ten characters as epoch seconds.
 _TEN_DIGIT = (

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tesela.plans.trip_jobs import (
+    _CLEAN_CTE,
     by_hour_report,
     clean_trips,
     most_expensive_report,
@@ -174,8 +175,7 @@ def raw_schema() -> str:
     return RAW_SCHEMA
 
 
-# Reference SQL (DuckDB): row counts of the six tables the whole run stores.
-from tesela.plans.trip_jobs import _CLEAN_CTE  # noqa: E402
+# DuckDB SQL for the expected result: row counts of the six tables the whole run stores.
 
 TRIPS_REPORTS_RUN_SQL = f"""
 WITH {_CLEAN_CTE}

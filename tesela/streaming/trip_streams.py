@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tesela.functions.trips import exact_sum
 from tesela.operators.incremental import VersionedTable
-from tesela.plans.trip_jobs import clean_trips
+from tesela.plans.trip_jobs import _CLEAN_CTE, _R2, _SUM, clean_trips
 from tesela.plans.trip_pipeline import read_clean_trips
 from tesela.session import work_dir
 from tesela.sources.trips import PARTITION_COLUMNS, RAW_SCHEMA
@@ -134,9 +134,7 @@ def trips_stream_sliding_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final results of the windowed streams.
-
-from tesela.plans.trip_jobs import _CLEAN_CTE, _R2, _SUM  # noqa: E402
+# DuckDB SQL for the expected final results of the windowed streams.
 
 TRIPS_STREAM_HOURLY_WINDOWS_SQL = f"""
 WITH {_CLEAN_CTE}

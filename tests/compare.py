@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the rows DuckDB returns for reference SQL."""
+"""Compare a Spark DataFrame with the rows DuckDB returns for the same question."""
 
 from __future__ import annotations
 
