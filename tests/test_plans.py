@@ -21,9 +21,11 @@ def plan(df, mode="formatted") -> str:
 
 def test_trip_filters_are_pushed_and_columns_pruned(spark, sf001):
     text = plan(trip_jobs.trips_summary(spark, sf001))
-    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), IsNotNull(trip_distance)" in text
-    assert "GreaterThan(trip_distance,0.0)" in text and "GreaterThan(total_amount,0.0)" in text
-    assert "fare_amount" not in text.split("ReadSchema:")[1].split("\n")[0]
+    pushed = text.split("PushedFilters: [")[1].split("]")[0]
+    for f in ["IsNotNull(tpep_pickup_datetime)", "GreaterThan(trip_distance,0.0)", "GreaterThan(total_amount,0.0)"]:
+        assert f in pushed
+    read = text.split("ReadSchema: ")[1].split("\n")[0]
+    assert read == "struct<tpep_pickup_datetime:string,trip_distance:double,total_amount:double>"
 
 
 def test_most_expensive_is_take_ordered(spark, sf001):

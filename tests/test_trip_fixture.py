@@ -98,7 +98,7 @@ def test_ten_digit_rule_quirks(spark):
     assert exact[0] == dt.datetime(2026, 1, 25, 0, 43, 10)
     assert exact[1] == dt.datetime(2026, 1, 25, 0, 43, 10, 123000)
     assert exact[2] == dt.datetime(2026, 1, 14, 8, 15)
-    assert exact[3] == dt.datetime(2000, 1, 1)
+    assert exact[3] is None  # fifteen digits is no known unit
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, trips):
