@@ -405,7 +405,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip records bound to the declared schema by position."""
-    return spread(bind_positional(read_table(spark, data_dir, "trip_records")))
+    return bind_positional(read_table(spark, data_dir, "trip_records"))
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
