@@ -12,7 +12,7 @@ partial row per map task rather than one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesela.functions.text import base_name, is_blank, path_segment, tokenize
@@ -573,35 +573,49 @@ GROUP BY key
 # Near-duplicate files
 
 
-def file_shingles(lines: DataFrame, size: int = 3) -> DataFrame:
+def file_shingles(lines: DataFrame, size: int = 3, block: int = 10_000) -> DataFrame:
     """Distinct ``doc, sh``: hashed runs of ``size`` consecutive Spanish words
     of each file, over its distinct lines in line order, lines joined.
 
-    Lines without words are skipped; a line's last words pair with the first
-    words of the next line holding words, taken with ``lead`` over the file's
-    lines.
+    Lines without words are skipped. A line's last words pair with the first
+    words of the lines after it. Lines are grouped into blocks of ``block``
+    line numbers: the following words inside a block come from a window over
+    the block, and across blocks from the first words of the next blocks
+    (a window over one row per block), so no window ever holds more than a
+    block of a file, however large the file.
     """
-    from pyspark.sql import Window
-
+    need = size - 1
+    empty = F.array().cast("array<string>")
     words = (
         lines.select("path", "line_no", "line")
         .distinct()
         .select("path", "line_no", tokenize("line", "spanish").alias("w"))
         .where(F.size("w") > 0)
+        .withColumn("blk", F.floor(F.col("line_no") / F.lit(block)))
+    )
+    in_block = Window.partitionBy("path", "blk").orderBy("line_no")
+    ahead = [F.coalesce(F.lead("w", i).over(in_block), empty) for i in range(1, need + 1)]
+    placed = words.select(
+        "path", "blk", "line_no", "w",
+        F.slice(F.flatten(F.array(*ahead)), 1, need).alias("next_in_block"),
+        F.row_number().over(in_block).alias("pos"),
+    )
+    heads = (
+        placed.where(F.col("pos") <= need)
+        .groupBy("path", "blk")
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "w"))).alias("first_lines"))
+        .select("path", "blk", F.slice(F.flatten(F.transform("first_lines", lambda s: s["w"])), 1, need).alias("head"))
+    )
+    by_block = Window.partitionBy("path").orderBy("blk")
+    later = [F.coalesce(F.lead("head", i).over(by_block), empty) for i in range(1, need + 1)]
+    tails = heads.select("path", "blk", F.slice(F.flatten(F.array(*later)), 1, need).alias("after_block"))
+    joined = placed.join(tails, ["path", "blk"]).select(
+        "path", "w", F.concat("w", F.slice(F.concat("next_in_block", "after_block"), 1, need)).alias("all")
     )
-    w = Window.partitionBy("path").orderBy("line_no")
-    ahead = [F.lead("w", i).over(w) for i in range(1, size)]
-    tail = F.slice(F.flatten(F.array(*[F.coalesce(a, F.array().cast("array<string>")) for a in ahead])), 1, size - 1)
-    joined = words.select("path", "w", F.concat("w", tail).alias("all"))
     starts = F.sequence(F.lit(1), F.size("w"))
     grams = joined.select(
         "path",
-        F.explode(
-            F.filter(
-                F.transform(starts, lambda i: F.slice("all", i, size)),
-                lambda g: F.size(g) == size,
-            )
-        ).alias("g"),
+        F.explode(F.filter(F.transform(starts, lambda i: F.slice("all", i, size)), lambda g: F.size(g) == size)).alias("g"),
     )
     return grams.select(F.col("path").alias("doc"), F.xxhash64(F.array_join("g", " ")).alias("sh")).distinct()
 

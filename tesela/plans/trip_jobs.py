@@ -24,7 +24,6 @@ from tesela.functions.trips import (
     year_key,
 )
 from tesela.operators.relational import share_of_total, share_within, top_k, top_n_per_group
-from tesela.session import spread
 from tesela.sources.tables import read_table
 from tesela.sources.trips import RAW_NAMES, bind_positional
 

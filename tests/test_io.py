@@ -169,3 +169,20 @@ def test_store_table_rebuilds(spark, scratch):
     loc = os.path.join(scratch, "t")
     assert store_table(df, "tesela_test_t", loc).count() == 2
     assert store_table(df.limit(1), "tesela_test_t", loc).count() == 1
+
+
+def test_line_numbers_survive_many_splits(spark, scratch):
+    src = os.path.join(scratch, "big")
+    os.makedirs(src)
+    with open(os.path.join(src, "big.txt"), "w", encoding="utf-8") as fh:
+        for i in range(60_000):
+            fh.write(f"línea {i + 1}\r\n" if i % 3 == 0 else f"línea {i + 1}\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_numbered_lines(spark, list_text_files(spark, src), src)
+        assert rows.rdd.getNumPartitions() >= 1
+        bad = rows.where(F.col("line") != F.concat(F.lit("línea "), F.col("line_no").cast("string")))
+        assert rows.count() == 60_000 and bad.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)

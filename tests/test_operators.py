@@ -133,3 +133,10 @@ def test_shingles_cross_line_breaks(spark):
     )
     n = file_shingles(lines).count()
     assert n == 3
+
+
+def test_shingles_do_not_depend_on_block_size(spark, sf001):
+    lines = read_table(spark, sf001, "corpus_lines")
+    small = file_shingles(lines, block=7)
+    large = file_shingles(lines, block=1_000_000)
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
