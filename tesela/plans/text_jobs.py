@@ -631,3 +631,52 @@ def near_duplicate_files_job(lines: DataFrame, threshold: float = 0.8) -> DataFr
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of highly similar files, found with MinHash LSH and verified exactly."""
     return near_duplicate_files_job(corpus_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Stored outputs: the files and tables the classic text jobs leave behind.
+# Every writer replaces the destination's previous contents, so re-runs are
+# safe after a stop.
+
+
+def write_wordcount_spanish(lines: DataFrame, destination: str, files: int = 3) -> DataFrame:
+    """Write Spanish word counts as ``word<TAB>total`` lines in ``files``
+    files whose keys are disjoint and byte-sorted within each file."""
+    from tesela.sources.sinks import write_sorted_shards
+
+    counts = wordcount_spanish_job(lines)
+    write_sorted_shards(counts, "word", destination, files)
+    return counts
+
+
+def write_inverted_index_spanish(lines: DataFrame, destination: str) -> DataFrame:
+    """Write the Spanish index as one ``word: ['a.txt', 'b.txt']`` line per word."""
+    from tesela.sources.sinks import write_postings
+
+    index = inverted_index_spanish_job(lines)
+    write_postings(index, destination)
+    return index
+
+
+def store_text_table(
+    result: DataFrame, name: str, location: str, export_to: str | None = None
+) -> DataFrame:
+    """Drop and rebuild table ``name`` at ``location``; optionally export it
+    as tab-separated text to ``export_to``. Counts stay 64-bit integers."""
+    from tesela.sources.sinks import write_tsv
+    from tesela.sources.tables import store_table
+
+    stored = store_table(result, name, location)
+    if export_to:
+        write_tsv(stored, export_to)
+    return stored
+
+
+def write_merged_counts(shards: DataFrame, destination: str) -> DataFrame:
+    """Merge partial counts and write ``key<TAB>total`` text sorted by key."""
+    from tesela.sources.sinks import tsv_record
+
+    totals = merge_partial_counts_job(shards)
+    ordered = totals.orderBy("key")
+    ordered.select(tsv_record(ordered).alias("value")).write.mode("overwrite").text(destination)
+    return totals

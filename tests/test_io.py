@@ -186,3 +186,36 @@ def test_line_numbers_survive_many_splits(spark, scratch):
         assert rows.count() == 60_000 and bad.count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def read_text_lines(folder):
+    out = []
+    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        out.extend(open(part, encoding="utf-8").read().splitlines())
+    return out
+
+
+def test_stored_text_outputs_round_trip(spark, scratch, sf001):
+    from tesela.plans import text_jobs as tj
+
+    lines = read_table(spark, sf001, "corpus_lines")
+    counts = {r.word: r.total for r in tj.wordcount_spanish_job(lines).collect()}
+    shards = os.path.join(scratch, "wc")
+    tj.write_wordcount_spanish(lines, shards)
+    tj.write_wordcount_spanish(lines, shards)
+    written = dict((w, int(t)) for w, t in (line.split("\t") for line in read_text_lines(shards)))
+    assert written == counts
+
+    postings = os.path.join(scratch, "ix")
+    tj.write_inverted_index_spanish(lines, postings)
+    assert len(read_text_lines(postings)) == len(counts)
+
+    table = tj.store_text_table(tj.wordcount_letters_job(lines), "tesela_test_letters", os.path.join(scratch, "t"),
+                                export_to=os.path.join(scratch, "export"))
+    assert dict(table.dtypes)["total"] == "bigint"
+    assert len(read_text_lines(os.path.join(scratch, "export"))) == table.count()
+
+    merged = os.path.join(scratch, "merged")
+    tj.write_merged_counts(read_table(spark, sf001, "count_shards"), merged)
+    keys = [line.split("\t")[0] for line in read_text_lines(merged)]
+    assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
