@@ -8,6 +8,8 @@ and store each report as its own table, all dropped and rebuilt on every run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,11 +152,18 @@ def run_trip_reports(
         "trips_most_expensive": most_expensive_report(stored, k),
         "trips_year_hourly_avg": year_hourly_avg_report(stored, year),
     }
-    tables = {"trips_clean": stored}
-    for name, report in reports.items():
-        tables[name] = store_table(report.coalesce(1), name, f"{output.rstrip('/')}/{name}")
-    if export_to:
-        export_tables(tables, export_to)
+    # The reports are independent jobs over the stored table; submitting them
+    # from several threads lets Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = {
+            name: pool.submit(store_table, report.coalesce(1), name, f"{output.rstrip('/')}/{name}")
+            for name, report in reports.items()
+        }
+        tables = {"trips_clean": stored, **{name: f.result() for name, f in futures.items()}}
+        if export_to:
+            exports = [pool.submit(export_tables, {name: df}, export_to) for name, df in tables.items()]
+            for f in exports:
+                f.result()
     counts = None
     for name, df in tables.items():
         one = df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
