@@ -219,3 +219,30 @@ def test_stored_text_outputs_round_trip(spark, scratch, sf001):
     tj.write_merged_counts(read_table(spark, sf001, "count_shards"), merged)
     keys = [line.split("\t")[0] for line in read_text_lines(merged)]
     assert keys == sorted(keys, key=lambda k: k.encode("utf-8"))
+
+
+def test_quarantine_and_clean_written_in_one_run(spark, scratch, sf001):
+    from tesela.plans.trip_pipeline import clean_with_quarantine
+
+    raw = read_trips_positional(spark, f"{sf001}/trip_records.parquet")
+    clean_dir, bad_dir = os.path.join(scratch, "clean"), os.path.join(scratch, "bad")
+    for _ in range(2):
+        clean_with_quarantine(raw, clean_dir, bad_dir)
+    kept = read_clean_trips(spark, clean_dir).count()
+    rejected = spark.read.parquet(bad_dir)
+    assert kept + rejected.count() == raw.count()
+    assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {
+        "missing_pickup", "nonpositive_distance", "nonpositive_total"}
+
+
+def test_declared_raw_table_binds_by_position_and_keeps_files(spark, scratch, sf001):
+    from tesela.plans.trip_pipeline import declare_raw_trips
+    from tesela.sources.tables import drop_table
+
+    raw = read_table(spark, sf001, "trip_records")
+    path = os.path.join(scratch, "raw")
+    raw.toDF(*[c.upper() for c in raw.columns]).write.parquet(path)
+    table = declare_raw_trips(spark, "tesela_test_raw", path)
+    assert table.columns == RAW_NAMES and table.count() == raw.count()
+    drop_table(spark, "tesela_test_raw")
+    assert spark.read.parquet(path).count() == raw.count()

@@ -69,3 +69,25 @@ def test_index_stream_equals_batch(spark, sf001, scratch):
     got = {r.word: r.docs for r in VersionedTable(spark, root, "word string, docs array<string>").read().collect()}
     want = {r.word: r.docs for r in build_inverted_index(lines).collect()}
     assert got == want
+
+
+def test_window_streams_survive_restart(spark, sf001, scratch):
+    from tesela.plans.trip_jobs import clean_trips
+    from tesela.streaming.trip_streams import hourly_windows_stream, sliding_zone_stream
+
+    raw = bind_positional(read_table(spark, sf001, "trip_records"))
+    staging = os.path.join(scratch, "staging")
+    files = split_files(raw, staging, 3)
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    hourly, sliding = os.path.join(scratch, "hourly"), os.path.join(scratch, "sliding")
+    for name in files:
+        os.link(os.path.join(staging, name), os.path.join(source, name))
+        hourly_windows_stream(spark, source, hourly, os.path.join(scratch, "hck")).awaitTermination()
+        sliding_zone_stream(spark, source, sliding, os.path.join(scratch, "sck")).awaitTermination()
+    cleaned = clean_trips(raw, extra=["pulocationid"]).where(F.col("pickup_ts").isNotNull())
+    got = VersionedTable(spark, hourly, "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double").read()
+    assert got.agg(F.sum("trips")).first()[0] == cleaned.count()
+    assert got.count() == cleaned.select(F.date_trunc("hour", "pickup_ts")).distinct().count()
+    slid = VersionedTable(spark, sliding, "window_start timestamp_ntz, window_end timestamp_ntz, pulocationid int, trips bigint").read()
+    assert slid.agg(F.sum("trips")).first()[0] == 4 * cleaned.count()
