@@ -16,13 +16,19 @@ function, which is the point of this operator.
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Task code defined in this package is shipped with each task by value, so
+# executors run it without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 Mapper = Callable[..., Iterable[tuple[Any, Any]]]
 Reducer = Callable[[Any, Iterator[Any]], Iterable[tuple]]
 

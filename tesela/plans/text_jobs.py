@@ -193,11 +193,12 @@ def duplicate_lines_job(lines: DataFrame) -> DataFrame:
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """``path, fingerprint``: an order-aware hash of each file's content.
 
-    Each distinct (line_no, line) is hashed with its line number, and the
+    Rows equal in (path, line_no) are copies of one line, so each line is
+    counted once. Each (line_no, line) is hashed with its line number, and the
     hashes are summed, so the fingerprint is computed with partial
     aggregation and no file is ever gathered into one row.
     """
-    unique = lines.select("path", "line_no", "line").distinct()
+    unique = lines.dropDuplicates(["path", "line_no"])
     h1 = F.xxhash64("line_no", "line").cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("second"), "line", "line_no").cast("decimal(20,0)")
     return unique.groupBy("path").agg(
@@ -587,8 +588,7 @@ def file_shingles(lines: DataFrame, size: int = 3, block: int = 10_000) -> DataF
     need = size - 1
     empty = F.array().cast("array<string>")
     words = (
-        lines.select("path", "line_no", "line")
-        .distinct()
+        lines.dropDuplicates(["path", "line_no"])
         .select("path", "line_no", tokenize("line", "spanish").alias("w"))
         .where(F.size("w") > 0)
         .withColumn("blk", F.floor(F.col("line_no") / F.lit(block)))
