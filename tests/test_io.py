@@ -246,3 +246,18 @@ def test_declared_raw_table_binds_by_position_and_keeps_files(spark, scratch, sf
     assert table.columns == RAW_NAMES and table.count() == raw.count()
     drop_table(spark, "tesela_test_raw")
     assert spark.read.parquet(path).count() == raw.count()
+
+
+def test_sharded_sort_files_are_disjoint_and_sorted(spark, sf001):
+    from tesela.plans.storage_jobs import sharded_sort
+    from tesela.plans.text_jobs import wordcount_spanish
+
+    rows = sharded_sort(spark, sf001).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file, []).append(r.word)
+    assert len(by_file) == 3
+    words = [w for ws in by_file.values() for w in ws]
+    assert len(words) == len(set(words)) == wordcount_spanish(spark, sf001).count()
+    for ws in by_file.values():
+        assert ws == sorted(ws, key=lambda w: w.encode("utf-8"))
