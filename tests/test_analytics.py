@@ -74,3 +74,9 @@ def test_pagerank_over_zones_sums_to_one(spark, sf001):
     ranks = trip_analytics.zone_pagerank(spark, sf001)
     total, n = ranks.agg(F.sum("rank"), F.count("*")).first()
     assert abs(total - 1.0) < 1e-9 and n > 0
+
+
+def test_forecast_backtest_beats_last_week(spark, sf001):
+    row = trip_analytics.trips_forecast_backtest(spark, sf001).first()
+    assert row.target_hours == 168 and row.zones > 0
+    assert row.rmse <= row.baseline_rmse
