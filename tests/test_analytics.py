@@ -80,3 +80,12 @@ def test_forecast_backtest_beats_last_week(spark, sf001):
     row = trip_analytics.trips_forecast_backtest(spark, sf001).first()
     assert row.target_hours == 168 and row.zones > 0
     assert row.rmse <= row.baseline_rmse
+
+
+def test_saved_fare_model_scores_new_trips(spark, sf001, scratch):
+    trips = cleaned_trips(spark, sf001, extra=["ratecodeid", "pulocationid", "dolocationid"])
+    path = scratch + "/model"
+    trip_analytics.fare_regression(trips, path).collect()
+    model = trip_analytics.load_fare_model(path)
+    scored = model.transform(trip_analytics.usable_fares(trips))
+    assert scored.where(F.col("prediction").isNull()).count() == 0
