@@ -19,6 +19,7 @@ MODULES = [text_jobs, custom_jobs, trip_jobs, trip_pipeline, trip_analytics, tex
 
 
 def find_job(name: str):
+    """The job function called ``name``."""
     for module in MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -27,6 +28,7 @@ def find_job(name: str):
 
 
 def main() -> None:
+    """Parse arguments and run one job."""
     parser = argparse.ArgumentParser(prog="python -m tesela")
     parser.add_argument("job")
     parser.add_argument("data_dir")

@@ -31,12 +31,15 @@ class VersionedTable:
 
     @property
     def ledger_path(self) -> str:
+        """Folder of the ledger of merged batches."""
         return f"{self.root}/ledger"
 
     def snapshot_path(self, version: int) -> str:
+        """Folder of snapshot ``version``."""
         return f"{self.root}/snapshots/{version:08d}"
 
     def ledger(self) -> DataFrame:
+        """The ledger rows, empty for a new table."""
         try:
             return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
         except Exception as exc:  # missing ledger folder: a new table
@@ -49,6 +52,7 @@ class VersionedTable:
         return (rows[0] or 0), set(rows[1] or [])
 
     def current_version(self) -> int:
+        """The latest recorded snapshot version (0 before the first merge)."""
         return self._state()[0]
 
     def read(self) -> DataFrame:
@@ -103,10 +107,12 @@ def add_postings(current: DataFrame, batch: DataFrame, key: str = "word", docs:
 
 
 def wordcount_table(spark: SparkSession, root: str) -> VersionedTable:
+    """A versioned word-count table at ``root``."""
     return VersionedTable(spark, root, "word string, total bigint")
 
 
 def index_table(spark: SparkSession, root: str) -> VersionedTable:
+    """A versioned inverted-index table at ``root``."""
     return VersionedTable(spark, root, "word string, docs array<string>")
 
 

@@ -82,22 +82,27 @@ def doc_frequencies(lines: DataFrame) -> DataFrame:
 
 
 def wordcount_spanish_job(lines: DataFrame) -> DataFrame:
+    """Accent-folded Spanish word counts."""
     return count_words(lines, "spanish")
 
 
 def wordcount_letters_job(lines: DataFrame) -> DataFrame:
+    """Letter-run counts, most frequent first."""
     return most_frequent_first(count_words(lines, "letters"))
 
 
 def wordcount_alnum_job(lines: DataFrame) -> DataFrame:
+    """Letter-and-digit run counts, most frequent first."""
     return most_frequent_first(count_words(lines, "alnum"))
 
 
 def inverted_index_spanish_job(lines: DataFrame) -> DataFrame:
+    """Spanish word to its sorted distinct documents."""
     return build_inverted_index(lines, "spanish")
 
 
 def inverted_index_letters_job(lines: DataFrame) -> DataFrame:
+    """Lower-case letter run to its comma-joined documents, words ascending."""
     index = build_inverted_index(lines, "lower_letters")
     return index.select("word", F.array_join("docs", ", ").alias("docs")).orderBy("word")
 
@@ -252,6 +257,7 @@ def approx_top_words_job(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def scan_key_value_job(shards: DataFrame) -> DataFrame:
+    """Parsed ``shard, key, value`` records of count shards."""
     from tesela.sources.text import parse_key_value
 
     return parse_key_value(shards, record="record", keep=["shard"])
@@ -271,6 +277,7 @@ def merge_partial_counts_job(shards: DataFrame) -> DataFrame:
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus lines of ``data_dir``, spread over the cluster for tokenizing."""
     return spread(read_table(spark, data_dir, "corpus_lines"))
 
 

@@ -153,6 +153,7 @@ def year_hourly_avg_report(trips: DataFrame, year: str = "2026") -> DataFrame:
 
 
 def monthly_summary_report(trips: DataFrame) -> DataFrame:
+    """Trips, mean distance, mean total and revenue per pickup year and month."""
     return trips.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("trips"),
         mean2("trip_distance").alias("avg_distance"),
@@ -162,17 +163,20 @@ def monthly_summary_report(trips: DataFrame) -> DataFrame:
 
 
 def by_hour_per_month_report(trips: DataFrame) -> DataFrame:
+    """Trips and mean total per pickup hour within each year and month."""
     return trips.groupBy("year", "month", "pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"), mean2("total_amount").alias("avg_amount")
     )
 
 
 def payment_share_by_month_report(trips: DataFrame) -> DataFrame:
+    """Each payment code's share of its year and month's trips."""
     counts = trips.groupBy("year", "month", "payment_type").agg(F.count(F.lit(1)).alias("trips"))
     return share_within(counts, ["year", "month"])
 
 
 def top_k_per_month_report(trips: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` highest-total trips of each year and month, ranked."""
     ranked = top_n_per_group(
         trips, ["year", "month"], [F.desc("total_amount"), F.asc_nulls_last("pickup_ts")], k
     )
@@ -206,6 +210,7 @@ def by_pickup_zone_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def top_routes_report(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest pickup-to-drop-off zone pairs with zone names and mean total."""
     routes = trips.groupBy(
         F.col("pulocationid").alias("pu_location_id"), F.col("dolocationid").alias("do_location_id")
     ).agg(F.count(F.lit(1)).alias("trips"), mean2("total_amount").alias("avg_amount"))
@@ -238,6 +243,7 @@ def borough_hourly_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def duration_by_hour_report(trips: DataFrame) -> DataFrame:
+    """Mean trip minutes per pickup hour over trips lasting more than 0 and at most 180 minutes."""
     minutes = minutes_between("pickup_ts", "dropoff_ts")
     plausible = trips.where(
         F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull() & (minutes > 0) & (minutes <= 180)
@@ -248,6 +254,7 @@ def duration_by_hour_report(trips: DataFrame) -> DataFrame:
 
 
 def daily_revenue_report(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup date."""
     return trips.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), sum2("total_amount").alias("revenue")
     )
@@ -275,6 +282,7 @@ def rolling_7day_revenue_report(trips: DataFrame) -> DataFrame:
 
 
 def outside_span_report(trips: DataFrame, first: str = "2025-10", last: str = "2026-03") -> DataFrame:
+    """Trips per year and month outside the reporting span, with first and last pickup."""
     ym = F.concat_ws("-", "year", "month")
     outside = trips.where(F.col("pickup_ts").isNotNull() & ((ym < F.lit(first)) | (ym > F.lit(last))))
     return outside.groupBy("year", "month").agg(
@@ -285,6 +293,7 @@ def outside_span_report(trips: DataFrame, first: str = "2025-10", last: str = "2
 
 
 def speed_outliers_report(trips: DataFrame, limit_mph: float = 100.0) -> DataFrame:
+    """Trips whose average speed exceeds ``limit_mph``."""
     hours = F.timestamp_diff("MICROSECOND", "pickup_ts", "dropoff_ts").cast("double") / F.lit(3_600_000_000.0)
     timed = trips.where(
         F.col("pickup_ts").isNotNull() & F.col("dropoff_ts").isNotNull() & (F.col("dropoff_ts") > F.col("pickup_ts"))
@@ -293,6 +302,7 @@ def speed_outliers_report(trips: DataFrame, limit_mph: float = 100.0) -> DataFra
 
 
 def vendor_summary_report(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance per meter vendor."""
     return trips.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("trips"),
         sum2("total_amount").alias("revenue"),
@@ -301,11 +311,13 @@ def vendor_summary_report(trips: DataFrame) -> DataFrame:
 
 
 def passenger_distribution_report(trips: DataFrame) -> DataFrame:
+    """Trips and their percent of all trips per passenger count."""
     counts = trips.groupBy("passenger_count").agg(F.count(F.lit(1)).alias("trips"))
     return share_of_total(counts)
 
 
 def tip_rate_by_hour_report(trips: DataFrame) -> DataFrame:
+    """Mean tip as a percent of fare for card trips with a fare, per pickup hour."""
     card = trips.where((F.col("payment_type") == 1) & (F.col("fare_amount") > 0))
     tip_pct = F.col("tip_amount") * F.lit(100.0) / F.col("fare_amount")
     return card.groupBy("pickup_hour").agg(
@@ -314,12 +326,14 @@ def tip_rate_by_hour_report(trips: DataFrame) -> DataFrame:
 
 
 def weekday_hour_report(trips: DataFrame) -> DataFrame:
+    """Trip counts by ISO weekday (1 Monday) and pickup hour."""
     timed = trips.where(F.col("pickup_ts").isNotNull())
     iso_weekday = ((F.dayofweek("pickup_ts") + 5) % 7 + 1).cast("int")
     return timed.groupBy(iso_weekday.alias("weekday"), "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def approx_percentiles_by_hour_report(trips: DataFrame) -> DataFrame:
+    """Approximate median and 90th percentile of the total per pickup hour."""
     pct = F.percentile_approx("total_amount", [0.5, 0.9], 10000)
     return trips.groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("trips"), pct.alias("p")).select(
         "pickup_hour", "trips", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90")
@@ -327,6 +341,7 @@ def approx_percentiles_by_hour_report(trips: DataFrame) -> DataFrame:
 
 
 def median_by_hour_report(trips: DataFrame) -> DataFrame:
+    """Exact median total and distance per pickup hour."""
     return trips.groupBy("pickup_hour").agg(
         F.count(F.lit(1)).alias("trips"),
         F.median("total_amount").alias("median_amount"),
@@ -408,10 +423,12 @@ def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
+    """Cleaned trips of ``data_dir``, with any ``extra`` raw columns kept."""
     return clean_trips(raw_trips(spark, data_dir), extra)
 
 
 def taxi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup of ``data_dir``."""
     return read_table(spark, data_dir, "taxi_zones")
 
 
@@ -426,114 +443,141 @@ def trips_clean_exact_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of cleaned trips."""
     return summary_report(cleaned_trips(spark, data_dir))
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean total per pickup hour, busiest first."""
     return by_hour_report(cleaned_trips(spark, data_dir))
 
 
 def trips_payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and percent per payment code, most used first."""
     return payment_share_report(cleaned_trips(spark, data_dir))
 
 
 def trips_most_expensive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten dearest cleaned trips."""
     return most_expensive_report(cleaned_trips(spark, data_dir))
 
 
 def trips_year_hourly_avg(spark: SparkSession, data_dir: str, year: str = "2026") -> DataFrame:
+    """Unrounded mean total per pickup hour for one year."""
     return year_hourly_avg_report(cleaned_trips(spark, data_dir), year)
 
 
 def trips_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip summary per year and month."""
     return monthly_summary_report(cleaned_trips(spark, data_dir))
 
 
 def trips_by_hour_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trips and mean total within each year and month."""
     return by_hour_per_month_report(cleaned_trips(spark, data_dir))
 
 
 def trips_payment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment shares within each year and month."""
     return payment_share_by_month_report(cleaned_trips(spark, data_dir))
 
 
 def trips_top_k_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dearest trips of each year and month."""
     return top_k_per_month_report(cleaned_trips(spark, data_dir, extra=["pulocationid"]))
 
 
 def trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per pickup zone, with names."""
     trips = cleaned_trips(spark, data_dir, extra=["pulocationid"])
     return by_pickup_zone_report(trips, taxi_zones(spark, data_dir))
 
 
 def trips_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty busiest zone-to-zone routes."""
     trips = cleaned_trips(spark, data_dir, extra=["pulocationid", "dolocationid"])
     return top_routes_report(trips, taxi_zones(spark, data_dir))
 
 
 def trips_borough_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean total per pickup borough and hour."""
     trips = cleaned_trips(spark, data_dir, extra=["pulocationid"])
     return borough_hourly_report(trips, taxi_zones(spark, data_dir))
 
 
 def trips_duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean plausible trip duration per pickup hour."""
     return duration_by_hour_report(cleaned_trips(spark, data_dir))
 
 
 def trips_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup date."""
     return daily_revenue_report(cleaned_trips(spark, data_dir))
 
 
 def trips_rolling_7day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day trips and revenue per date."""
     return rolling_7day_revenue_report(cleaned_trips(spark, data_dir))
 
 
 def trips_outside_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips picked up outside October 2025 to March 2026."""
     return outside_span_report(cleaned_trips(spark, data_dir))
 
 
 def trips_speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips averaging more than 100 miles per hour."""
     return speed_outliers_report(cleaned_trips(spark, data_dir))
 
 
 def trips_vendor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per vendor."""
     return vendor_summary_report(cleaned_trips(spark, data_dir))
 
 
 def trips_passenger_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips per passenger count."""
     return passenger_distribution_report(cleaned_trips(spark, data_dir))
 
 
 def trips_tip_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean card tip percent per pickup hour."""
     trips = cleaned_trips(spark, data_dir, extra=["fare_amount", "tip_amount"])
     return tip_rate_by_hour_report(trips)
 
 
 def trips_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per weekday and pickup hour."""
     return weekday_hour_report(cleaned_trips(spark, data_dir))
 
 
 def trips_approx_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile total per hour."""
     return approx_percentiles_by_hour_report(cleaned_trips(spark, data_dir))
 
 
 def trips_median_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median total and distance per hour."""
     return median_by_hour_report(cleaned_trips(spark, data_dir))
 
 
 def trips_fare_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose total differs from the sum of its components."""
     return fare_component_check(raw_trips(spark, data_dir))
 
 
 def trips_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with exact repeats removed."""
     return dedup_raw(raw_trips(spark, data_dir))
 
 
 def trips_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows failing each cleaning rule, repeated rows and rows kept."""
     return quality_report(raw_trips(spark, data_dir))
 
 
 def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows cleaning rejects, with the first rule each fails."""
     return quarantine_rows(raw_trips(spark, data_dir))
 
 

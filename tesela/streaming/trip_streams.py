@@ -116,6 +116,7 @@ def trips_stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``trip_records`` files of ``data_dir`` into hourly windows."""
     root = work_dir(spark, "stream-hourly")
     query = hourly_windows_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="trip_records*.parquet")
     query.awaitTermination()
@@ -125,6 +126,7 @@ def trips_stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def trips_stream_sliding_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream ``trip_records`` files of ``data_dir`` into sliding zone windows."""
     root = work_dir(spark, "stream-sliding")
     query = sliding_zone_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="trip_records*.parquet")
     query.awaitTermination()
