@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tesela.session import cut_lineage
+
 # MinHash signature length, split into BANDS bands of ROWS values each. A pair
 # with Jaccard similarity 0.8 shares a band with probability about 0.9998.
 BANDS = 16
@@ -37,7 +39,7 @@ def similar_pairs(shingles: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``shingles`` holds distinct ``doc, sh`` rows (``sh`` a 64-bit hash).
     Returns ``doc_a, doc_b, similarity`` with ``doc_a < doc_b``.
     """
-    prints = _set_fingerprints(shingles)
+    prints = cut_lineage(_set_fingerprints(shingles))
     reps = prints.groupBy("fp").agg(F.min("doc").alias("rep"), F.first("size").alias("size"))
     members = prints.join(reps.select("fp", "rep"), "fp").select("doc", "rep")
     rep_shingles = shingles.join(reps.select(F.col("rep").alias("doc")), "doc", "left_semi")

@@ -129,8 +129,15 @@ def word_bigrams_job(lines: DataFrame) -> DataFrame:
 
 
 def tfidf_top_terms_job(lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most distinctive words of each doc: tf * ln(N / df)."""
-    tf = doc_term_counts(lines)
+    """The ``k`` most distinctive words of each doc: tf * ln(N / df).
+
+    The term counts feed three branches (scores, document frequencies and the
+    document count), so they are written once to the shared checkpoint folder
+    rather than tokenizing the corpus three times.
+    """
+    from tesela.session import cut_lineage
+
+    tf = cut_lineage(doc_term_counts(lines))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select(F.count_distinct("doc")).scalar()
     scored = tf.join(df, "word").select(
@@ -630,8 +637,11 @@ def file_shingles(lines: DataFrame, size: int = 3, block: int = 10_000) -> DataF
 def near_duplicate_files_job(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of files whose word-triple sets have Jaccard similarity >= threshold."""
     from tesela.operators.similarity import similar_pairs
+    from tesela.session import cut_lineage
 
-    pairs = similar_pairs(file_shingles(lines), threshold)
+    # The shingle set feeds every later step; it is written once to the shared
+    # checkpoint folder instead of re-tokenizing the corpus for each branch.
+    pairs = similar_pairs(cut_lineage(file_shingles(lines)), threshold)
     return pairs.select(F.col("doc_a").alias("path_a"), F.col("doc_b").alias("path_b"), "similarity")
 
 
