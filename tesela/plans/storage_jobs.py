@@ -12,17 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.plans.text_jobs import (
-    _DOC,
-    _SPANISH_WORDS,
+    DOC_NAME_SQL,
+    SPANISH_WORDS_SQL,
     WORDCOUNT_SPANISH_SQL,
     corpus_lines,
     inverted_index_spanish_job,
     wordcount_spanish_job,
 )
 from tesela.plans.trip_jobs import (
-    _AVG,
-    _CLEAN_CTE,
-    _R2,
+    EXACT_AVG_SQL,
+    CLEANED_TRIPS_CTE,
+    ROUND2_SQL,
     TRIPS_BY_HOUR_SQL,
     TRIPS_CLEAN_SQL,
     by_hour_report,
@@ -136,7 +136,7 @@ INSERT_OVERWRITE_TABLE_SQL = WORDCOUNT_SPANISH_SQL
 
 WRITE_TSV_LINES_SQL = f"""
 SELECT w || chr(9) || CAST(count(*) AS VARCHAR) AS line
-FROM (SELECT unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY w
 """
 
@@ -151,13 +151,13 @@ _QUOTED = (
 WRITE_POSTING_LINES_SQL = f"""
 SELECT w || ': [' || array_to_string(list_transform(list_sort(list(DISTINCT doc)), lambda d: {_QUOTED}), ', ') || ']'
        AS line
-FROM (SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY w
 """
 
 EXPORT_RESULTS_SQL = f"""
-WITH {_CLEAN_CTE}, g AS (
-  SELECT pickup_hour, count(*) AS trips, {_R2.format(x=_AVG.format(x='total_amount'))} AS avg_amount
+WITH {CLEANED_TRIPS_CTE}, g AS (
+  SELECT pickup_hour, count(*) AS trips, {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='total_amount'))} AS avg_amount
   FROM t GROUP BY pickup_hour
 )
 SELECT coalesce(CAST(pickup_hour AS VARCHAR), chr(92) || 'N') || chr(9) || CAST(trips AS VARCHAR) || chr(9)

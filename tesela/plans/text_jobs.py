@@ -411,16 +411,16 @@ def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB lower-cases İ to a plain i; Java (and so Spark) gives i plus a
 # combining dot above, which then ends a word. The replace restores that.
 _LOWER = "lower(replace({x}, 'İ', 'i' || chr(775)))"
-_SPANISH_WORDS = (
+SPANISH_WORDS_SQL = (
     "list_filter(regexp_extract_all(translate(" + _LOWER + ", 'áéíóúü', 'aeiouu'), '[\\p{{L}}\\p{{N}}_]+'), "
     "lambda w: regexp_full_match(w, '[a-zñ]+'))"
 )
 _ALNUM_WORDS = "regexp_extract_all(" + _LOWER + ", '[a-z0-9]+')"
 _LETTER_WORDS = "list_transform(regexp_extract_all({x}, '[a-zñA-ZÑ]+'), lambda w: lower(w))"
 _LOWER_LETTER_WORDS = "regexp_extract_all(" + _LOWER + ", '[a-zñ]+')"
-_DOC = "regexp_extract(path, '([^/]*)$', 1)"
+DOC_NAME_SQL = "regexp_extract(path, '([^/]*)$', 1)"
 
-TOKENIZE_SPANISH_SQL = f"SELECT path, line_no, {_SPANISH_WORDS.format(x='line')} AS words FROM corpus_lines"
+TOKENIZE_SPANISH_SQL = f"SELECT path, line_no, {SPANISH_WORDS_SQL.format(x='line')} AS words FROM corpus_lines"
 TOKENIZE_ALNUM_SQL = f"SELECT path, line_no, {_ALNUM_WORDS.format(x='line')} AS words FROM corpus_lines"
 TOKENIZE_LETTERS_SQL = f"SELECT path, line_no, {_LETTER_WORDS.format(x='line')} AS words FROM corpus_lines"
 TOKENIZE_LOWER_LETTERS_SQL = (
@@ -429,7 +429,7 @@ TOKENIZE_LOWER_LETTERS_SQL = (
 
 WORDCOUNT_SPANISH_SQL = f"""
 SELECT w AS word, CAST(count(*) AS BIGINT) AS total
-FROM (SELECT unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY w
 """
 
@@ -447,31 +447,31 @@ GROUP BY w ORDER BY total DESC, word
 
 INVERTED_INDEX_SPANISH_SQL = f"""
 SELECT w AS word, list_sort(list(DISTINCT doc)) AS docs
-FROM (SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY w
 """
 
 INVERTED_INDEX_LETTERS_SQL = f"""
 SELECT w AS word, array_to_string(list_sort(list(DISTINCT doc)), ', ') AS docs
-FROM (SELECT {_DOC} AS doc, unnest({_LOWER_LETTER_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT {DOC_NAME_SQL} AS doc, unnest({_LOWER_LETTER_WORDS.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY w ORDER BY word
 """
 
 DOC_WORD_COUNTS_SQL = f"""
 SELECT doc, w AS word, CAST(count(*) AS BIGINT) AS count
-FROM (SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY doc, w
 """
 
 DOCUMENT_FREQUENCY_SQL = f"""
 SELECT w AS word, CAST(count(DISTINCT doc) AS BIGINT) AS docs
-FROM (SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines)
+FROM (SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines)
 GROUP BY w
 """
 
 TFIDF_TOP_TERMS_SQL = f"""
 WITH occ AS (
-  SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS word FROM corpus_lines
+  SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS word FROM corpus_lines
 ), tf AS (
   SELECT doc, word, count(*) AS tf FROM occ GROUP BY doc, word
 ), df AS (
@@ -491,7 +491,7 @@ FROM ranked WHERE rank <= 10
 TOP_WORDS_PER_DOC_SQL = f"""
 WITH tf AS (
   SELECT doc, word, count(*) AS count
-  FROM (SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS word FROM corpus_lines)
+  FROM (SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS word FROM corpus_lines)
   GROUP BY doc, word
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY doc ORDER BY count DESC, word) AS rank FROM tf
@@ -502,13 +502,13 @@ FROM ranked WHERE rank <= 5
 
 WORDCOUNT_BY_COLLECTION_SQL = f"""
 SELECT collection, w AS word, CAST(count(*) AS BIGINT) AS total
-FROM (SELECT split_part(path, '/', 3) AS collection, unnest({_SPANISH_WORDS.format(x='line')}) AS w
+FROM (SELECT split_part(path, '/', 3) AS collection, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w
       FROM corpus_lines)
 GROUP BY collection, w
 """
 
 WORD_BIGRAMS_SQL = f"""
-WITH lw AS (SELECT {_SPANISH_WORDS.format(x='line')} AS w FROM corpus_lines),
+WITH lw AS (SELECT {SPANISH_WORDS_SQL.format(x='line')} AS w FROM corpus_lines),
 pairs AS (
   SELECT unnest(list_transform(range(1, len(w)), lambda i: {{'first': w[i], 'second': w[i + 1]}})) AS p
   FROM lw
@@ -519,7 +519,7 @@ FROM pairs GROUP BY 1, 2
 
 CORPUS_FILE_STATS_SQL = f"""
 WITH u AS (SELECT DISTINCT path, line_no, line FROM corpus_lines),
-w AS (SELECT path, {_SPANISH_WORDS.format(x='line')} AS words, line FROM u),
+w AS (SELECT path, {SPANISH_WORDS_SQL.format(x='line')} AS words, line FROM u),
 sizes AS (
   SELECT path, count(*) AS lines,
          count(*) FILTER (WHERE regexp_full_match(line, '[ \\t\\n\\r\\f\\v]*')) AS blank_lines,
@@ -554,9 +554,9 @@ SELECT c.path, g.group_first, CAST(g.files AS BIGINT) AS files FROM content c JO
 """
 
 BOOLEAN_SEARCH_SQL = f"""
-WITH terms AS (SELECT DISTINCT unnest({_SPANISH_WORDS.format(x="'Canción niño'")}) AS t),
+WITH terms AS (SELECT DISTINCT unnest({SPANISH_WORDS_SQL.format(x="'Canción niño'")}) AS t),
 occ AS (
-  SELECT {_DOC} AS doc, unnest({_SPANISH_WORDS.format(x='line')}) AS w FROM corpus_lines
+  SELECT {DOC_NAME_SQL} AS doc, unnest({SPANISH_WORDS_SQL.format(x='line')}) AS w FROM corpus_lines
 )
 SELECT doc, CAST(count(*) AS BIGINT) AS matches
 FROM occ WHERE w IN (SELECT t FROM terms)

@@ -592,12 +592,12 @@ _TEN_DIGIT = (
 )
 # Spark rounds the decimal text of a double half away from zero; DuckDB
 # rounds the binary value. Rounding the decimal text makes DuckDB agree.
-_R2 = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
+ROUND2_SQL = "CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)"
 # Sums of two-decimal amounts, computed exactly.
-_SUM = "CAST(sum(CAST({x} AS DECIMAL(18, 2))) AS DOUBLE)"
-_AVG = "(CAST(sum(CAST({x} AS DECIMAL(18, 2))) AS DOUBLE) / count({x}))"
+EXACT_SUM_SQL = "CAST(sum(CAST({x} AS DECIMAL(18, 2))) AS DOUBLE)"
+EXACT_AVG_SQL = "(CAST(sum(CAST({x} AS DECIMAL(18, 2))) AS DOUBLE) / count({x}))"
 
-_CLEAN_CTE = f"""
+CLEANED_TRIPS_CTE = f"""
 c AS (
   SELECT vendorid AS vendor_id,
          {_TEN_DIGIT.format(x='tpep_pickup_datetime')} AS pickup_ts,
@@ -613,7 +613,7 @@ c AS (
 )"""
 
 TRIPS_CLEAN_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_distance, payment_type, total_amount,
        pickup_hour, year, month
 FROM t
@@ -645,32 +645,32 @@ FROM c WHERE pickup_ts IS NOT NULL
 """
 
 TRIPS_SUMMARY_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_AVG.format(x='trip_distance'))} AS avg_distance,
-       {_R2.format(x=_AVG.format(x='total_amount'))} AS avg_amount,
-       {_R2.format(x=_SUM.format(x='total_amount'))} AS revenue
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='trip_distance'))} AS avg_distance,
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='total_amount'))} AS avg_amount,
+       {ROUND2_SQL.format(x=EXACT_SUM_SQL.format(x='total_amount'))} AS revenue
 FROM t
 """
 
 TRIPS_BY_HOUR_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_AVG.format(x='total_amount'))} AS avg_amount
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='total_amount'))} AS avg_amount
 FROM t GROUP BY pickup_hour ORDER BY trips DESC, pickup_hour NULLS LAST
 """
 
 TRIPS_PAYMENT_SHARE_SQL = f"""
-WITH {_CLEAN_CTE}, g AS (SELECT payment_type, count(*) AS trips FROM t GROUP BY payment_type)
+WITH {CLEANED_TRIPS_CTE}, g AS (SELECT payment_type, count(*) AS trips FROM t GROUP BY payment_type)
 SELECT payment_type, CAST(trips AS BIGINT) AS trips,
-       {_R2.format(x='trips * 100.0 / (SELECT count(*) FROM t)')} AS pct
+       {ROUND2_SQL.format(x='trips * 100.0 / (SELECT count(*) FROM t)')} AS pct
 FROM g ORDER BY trips DESC, payment_type NULLS LAST
 """
 
 TRIPS_MOST_EXPENSIVE_SQL = f"""
-WITH {_CLEAN_CTE}
-SELECT pickup_ts, dropoff_ts, passenger_count, {_R2.format(x='trip_distance')} AS distance_miles,
-       {_R2.format(x='total_amount')} AS total_usd
+WITH {CLEANED_TRIPS_CTE}
+SELECT pickup_ts, dropoff_ts, passenger_count, {ROUND2_SQL.format(x='trip_distance')} AS distance_miles,
+       {ROUND2_SQL.format(x='total_amount')} AS total_usd
 FROM t
 ORDER BY total_amount DESC, pickup_ts NULLS LAST, dropoff_ts NULLS LAST, passenger_count NULLS LAST,
          trip_distance NULLS LAST
@@ -678,36 +678,36 @@ LIMIT 10
 """
 
 TRIPS_YEAR_HOURLY_AVG_SQL = f"""
-WITH {_CLEAN_CTE}
-SELECT pickup_hour, {_AVG.format(x='total_amount')} AS avg_amount
+WITH {CLEANED_TRIPS_CTE}
+SELECT pickup_hour, {EXACT_AVG_SQL.format(x='total_amount')} AS avg_amount
 FROM t WHERE year = '2026' GROUP BY pickup_hour
 """
 
 TRIPS_MONTHLY_SUMMARY_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT year, month, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_AVG.format(x='trip_distance'))} AS avg_distance,
-       {_R2.format(x=_AVG.format(x='total_amount'))} AS avg_amount,
-       {_R2.format(x=_SUM.format(x='total_amount'))} AS revenue
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='trip_distance'))} AS avg_distance,
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='total_amount'))} AS avg_amount,
+       {ROUND2_SQL.format(x=EXACT_SUM_SQL.format(x='total_amount'))} AS revenue
 FROM t GROUP BY year, month
 """
 
 TRIPS_BY_HOUR_PER_MONTH_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT year, month, pickup_hour, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_AVG.format(x='total_amount'))} AS avg_amount
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='total_amount'))} AS avg_amount
 FROM t GROUP BY year, month, pickup_hour
 """
 
 TRIPS_PAYMENT_SHARE_BY_MONTH_SQL = f"""
-WITH {_CLEAN_CTE}, g AS (SELECT year, month, payment_type, count(*) AS trips FROM t GROUP BY ALL)
+WITH {CLEANED_TRIPS_CTE}, g AS (SELECT year, month, payment_type, count(*) AS trips FROM t GROUP BY ALL)
 SELECT year, month, payment_type, CAST(trips AS BIGINT) AS trips,
-       {_R2.format(x='trips * 100.0 / sum(trips) OVER (PARTITION BY year, month)')} AS pct
+       {ROUND2_SQL.format(x='trips * 100.0 / sum(trips) OVER (PARTITION BY year, month)')} AS pct
 FROM g
 """
 
 TRIPS_TOP_K_PER_MONTH_SQL = f"""
-WITH {_CLEAN_CTE}, r AS (
+WITH {CLEANED_TRIPS_CTE}, r AS (
   SELECT year, month, row_number() OVER (PARTITION BY year, month
                                          ORDER BY total_amount DESC, pickup_ts NULLS LAST) AS rank,
          pickup_ts, pulocationid, total_amount
@@ -717,10 +717,10 @@ SELECT year, month, CAST(rank AS INTEGER) AS rank, pickup_ts, pulocationid, tota
 """
 
 TRIPS_BY_PICKUP_ZONE_SQL = f"""
-WITH {_CLEAN_CTE}, g AS (
+WITH {CLEANED_TRIPS_CTE}, g AS (
   SELECT pulocationid AS location_id, count(*) AS trips,
-         {_R2.format(x=_SUM.format(x='total_amount'))} AS revenue,
-         {_R2.format(x=_AVG.format(x='trip_distance'))} AS avg_distance
+         {ROUND2_SQL.format(x=EXACT_SUM_SQL.format(x='total_amount'))} AS revenue,
+         {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='trip_distance'))} AS avg_distance
   FROM t GROUP BY pulocationid
 )
 SELECT g.location_id, z.borough, z.zone, CAST(g.trips AS BIGINT) AS trips, g.revenue, g.avg_distance
@@ -728,9 +728,9 @@ FROM g LEFT JOIN taxi_zones z ON z.location_id = g.location_id
 """
 
 TRIPS_TOP_ROUTES_SQL = f"""
-WITH {_CLEAN_CTE}, g AS (
+WITH {CLEANED_TRIPS_CTE}, g AS (
   SELECT pulocationid AS pu_location_id, dolocationid AS do_location_id, count(*) AS trips,
-         {_R2.format(x=_AVG.format(x='total_amount'))} AS avg_amount
+         {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='total_amount'))} AS avg_amount
   FROM t GROUP BY 1, 2
   ORDER BY trips DESC, pu_location_id NULLS LAST, do_location_id NULLS LAST LIMIT 20
 )
@@ -741,49 +741,49 @@ FROM g LEFT JOIN taxi_zones p ON p.location_id = g.pu_location_id
 """
 
 TRIPS_BOROUGH_HOURLY_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT z.borough, t.pickup_hour, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_AVG.format(x='t.total_amount'))} AS avg_amount
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='t.total_amount'))} AS avg_amount
 FROM t LEFT JOIN taxi_zones z ON z.location_id = t.pulocationid
 GROUP BY z.borough, t.pickup_hour
 """
 
 TRIPS_DURATION_BY_HOUR_SQL = f"""
-WITH {_CLEAN_CTE}, d AS (
+WITH {CLEANED_TRIPS_CTE}, d AS (
   SELECT pickup_hour, epoch_us(dropoff_ts - pickup_ts) / 60000000.0 AS minutes FROM t
   WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL
 )
-SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips, {_R2.format(x='avg(minutes)')} AS avg_minutes
+SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips, {ROUND2_SQL.format(x='avg(minutes)')} AS avg_minutes
 FROM d WHERE minutes > 0 AND minutes <= 180 GROUP BY pickup_hour
 """
 
 TRIPS_DAILY_REVENUE_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT CAST(pickup_ts AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_SUM.format(x='total_amount'))} AS revenue
+       {ROUND2_SQL.format(x=EXACT_SUM_SQL.format(x='total_amount'))} AS revenue
 FROM t GROUP BY 1
 """
 
 TRIPS_ROLLING_7DAY_REVENUE_SQL = f"""
-WITH {_CLEAN_CTE}, d AS (
+WITH {CLEANED_TRIPS_CTE}, d AS (
   SELECT CAST(pickup_ts AS DATE) AS day, count(*) AS n, sum(CAST(total_amount AS DECIMAL(18, 2))) AS s
   FROM t WHERE pickup_ts IS NOT NULL GROUP BY 1
 )
 SELECT a.day AS pickup_date, CAST(sum(b.n) AS BIGINT) AS trips_7d,
-       {_R2.format(x='CAST(sum(b.s) AS DOUBLE)')} AS revenue_7d
+       {ROUND2_SQL.format(x='CAST(sum(b.s) AS DOUBLE)')} AS revenue_7d
 FROM d a JOIN d b ON b.day BETWEEN a.day - 6 AND a.day
 GROUP BY a.day
 """
 
 TRIPS_OUTSIDE_SPAN_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT year, month, CAST(count(*) AS BIGINT) AS trips, min(pickup_ts) AS first_pickup, max(pickup_ts) AS last_pickup
 FROM t WHERE pickup_ts IS NOT NULL AND (year || '-' || month < '2025-10' OR year || '-' || month > '2026-03')
 GROUP BY year, month
 """
 
 TRIPS_SPEED_OUTLIERS_SQL = f"""
-WITH {_CLEAN_CTE}, s AS (
+WITH {CLEANED_TRIPS_CTE}, s AS (
   SELECT pickup_ts, dropoff_ts, trip_distance, total_amount,
          trip_distance / (epoch_us(dropoff_ts - pickup_ts) / 3600000000.0) AS mph
   FROM t WHERE pickup_ts IS NOT NULL AND dropoff_ts IS NOT NULL AND dropoff_ts > pickup_ts
@@ -792,35 +792,35 @@ SELECT * FROM s WHERE mph > 100
 """
 
 TRIPS_VENDOR_SUMMARY_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT vendor_id, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_SUM.format(x='total_amount'))} AS revenue,
-       {_R2.format(x=_AVG.format(x='trip_distance'))} AS avg_distance
+       {ROUND2_SQL.format(x=EXACT_SUM_SQL.format(x='total_amount'))} AS revenue,
+       {ROUND2_SQL.format(x=EXACT_AVG_SQL.format(x='trip_distance'))} AS avg_distance
 FROM t GROUP BY vendor_id
 """
 
 TRIPS_PASSENGER_DISTRIBUTION_SQL = f"""
-WITH {_CLEAN_CTE}, g AS (SELECT passenger_count, count(*) AS trips FROM t GROUP BY passenger_count)
+WITH {CLEANED_TRIPS_CTE}, g AS (SELECT passenger_count, count(*) AS trips FROM t GROUP BY passenger_count)
 SELECT passenger_count, CAST(trips AS BIGINT) AS trips,
-       {_R2.format(x='trips * 100.0 / (SELECT count(*) FROM t)')} AS pct
+       {ROUND2_SQL.format(x='trips * 100.0 / (SELECT count(*) FROM t)')} AS pct
 FROM g
 """
 
 TRIPS_TIP_RATE_BY_HOUR_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x='avg(tip_amount * 100.0 / fare_amount)')} AS avg_tip_pct
+       {ROUND2_SQL.format(x='avg(tip_amount * 100.0 / fare_amount)')} AS avg_tip_pct
 FROM t WHERE payment_type = 1 AND fare_amount > 0 GROUP BY pickup_hour
 """
 
 TRIPS_WEEKDAY_HOUR_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT CAST(isodow(pickup_ts) AS INTEGER) AS weekday, pickup_hour, CAST(count(*) AS BIGINT) AS trips
 FROM t WHERE pickup_ts IS NOT NULL GROUP BY 1, 2
 """
 
 TRIPS_MEDIAN_BY_HOUR_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT pickup_hour, CAST(count(*) AS BIGINT) AS trips, median(total_amount) AS median_amount,
        median(trip_distance) AS median_distance
 FROM t GROUP BY pickup_hour
@@ -829,9 +829,9 @@ FROM t GROUP BY pickup_hour
 TRIPS_FARE_COMPONENT_CHECK_SQL = f"""
 WITH s AS (
   SELECT vendorid, tpep_pickup_datetime, total_amount,
-         {_R2.format(x='(coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0))')} AS component_sum
+         {ROUND2_SQL.format(x='(coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0) + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0) + coalesce(congestion_surcharge, 0))')} AS component_sum
   FROM trip_records WHERE total_amount IS NOT NULL
-), d AS (SELECT *, {_R2.format(x='total_amount - component_sum')} AS diff FROM s)
+), d AS (SELECT *, {ROUND2_SQL.format(x='total_amount - component_sum')} AS diff FROM s)
 SELECT * FROM d WHERE diff <> 0
 """
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tesela.plans.trip_jobs import (
-    _CLEAN_CTE,
+    CLEANED_TRIPS_CTE,
     by_hour_report,
     clean_trips,
     most_expensive_report,
@@ -187,7 +187,7 @@ def raw_schema() -> str:
 # DuckDB SQL for the expected result: row counts of the six tables the whole run stores.
 
 TRIPS_REPORTS_RUN_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT 'trips_clean' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM t
 UNION ALL SELECT 'trips_summary', CAST(1 AS BIGINT)
 UNION ALL SELECT 'trips_by_hour', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT pickup_hour FROM t)

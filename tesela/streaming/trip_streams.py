@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tesela.functions.trips import exact_sum
 from tesela.operators.incremental import VersionedTable
-from tesela.plans.trip_jobs import _CLEAN_CTE, _R2, _SUM, clean_trips
+from tesela.plans.trip_jobs import CLEANED_TRIPS_CTE, ROUND2_SQL, EXACT_SUM_SQL, clean_trips
 from tesela.plans.trip_pipeline import read_clean_trips
 from tesela.session import work_dir
 from tesela.sources.trips import PARTITION_COLUMNS, RAW_SCHEMA
@@ -139,16 +139,16 @@ def trips_stream_sliding_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB SQL for the expected final results of the windowed streams.
 
 TRIPS_STREAM_HOURLY_WINDOWS_SQL = f"""
-WITH {_CLEAN_CTE}
+WITH {CLEANED_TRIPS_CTE}
 SELECT date_trunc('hour', pickup_ts) AS window_start,
        date_trunc('hour', pickup_ts) + INTERVAL 1 HOUR AS window_end,
        CAST(count(*) AS BIGINT) AS trips,
-       {_R2.format(x=_SUM.format(x='total_amount'))} AS revenue
+       {ROUND2_SQL.format(x=EXACT_SUM_SQL.format(x='total_amount'))} AS revenue
 FROM t WHERE pickup_ts IS NOT NULL GROUP BY 1, 2
 """
 
 TRIPS_STREAM_SLIDING_ZONE_SQL = f"""
-WITH {_CLEAN_CTE}, q AS (
+WITH {CLEANED_TRIPS_CTE}, q AS (
   SELECT date_trunc('hour', pickup_ts) + to_minutes(CAST(floor(minute(pickup_ts) / 15) * 15 AS BIGINT)) AS q15,
          pulocationid
   FROM t WHERE pickup_ts IS NOT NULL
