@@ -91,3 +91,35 @@ def test_python_and_spark_spanish_tokenizers_agree(spark, sf001):
 def test_unknown_tokenizer_rejected(spark):
     with pytest.raises(ValueError):
         tokenize(F.col("line"), "klingon")
+
+
+# Characters the corpus mixes: ASCII, accented and decomposed vowels, ñ, ü,
+# other Latin letters, the Kelvin sign, İ, a ligature, digits, underscore,
+# superscripts, punctuation and blanks.
+ALPHABET = (
+    "abcnoxyzABCNOXYZáéíóúüÁÉÍÓÚÜñÑçßø019_"
+    "\u212a"  # Kelvin sign
+    "\u0130"  # capital I with dot above
+    "\ufb01"  # fi ligature
+    "\u0301\u0303"  # combining acute accent and tilde
+    "\u00b2\u00b9"  # superscript two and one
+    " .,;:!?¡¿«»'\"-()\t"
+)
+
+
+def test_spark_and_python_spanish_tokenizers_agree_on_random_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=400, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.text(alphabet=ALPHABET, max_size=40))
+    def collect(text):
+        texts.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    got = [r.w for r in df.select(tokenize("line", "spanish").alias("w")).collect()]
+    for text, words in zip(texts, got):
+        assert words == spanish_words(text), repr(text)
