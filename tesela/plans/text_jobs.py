@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from tesela.functions.text import base_name, is_blank, path_segment, tokenize
 from tesela.operators.relational import top_n_per_group
-from tesela.session import spread
-from tesela.sources.tables import read_table
+from tesela.operators.similarity import similar_pairs
+from tesela.session import cut_lineage, spread
+from tesela.sources.sinks import tsv_record, write_postings, write_sorted_shards, write_tsv
+from tesela.sources.tables import read_table, store_table
+from tesela.sources.text import integer_value, parse_key_value
 
 # ---------------------------------------------------------------------------
 # Building blocks
@@ -135,8 +138,6 @@ def tfidf_top_terms_job(lines: DataFrame, k: int = 10) -> DataFrame:
     document count), so they are written once to the shared checkpoint folder
     rather than tokenizing the corpus three times.
     """
-    from tesela.session import cut_lineage
-
     tf = cut_lineage(doc_term_counts(lines))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = tf.select(F.count_distinct("doc")).scalar()
@@ -265,15 +266,11 @@ def approx_top_words_job(lines: DataFrame, k: int = 100) -> DataFrame:
 
 def scan_key_value_job(shards: DataFrame) -> DataFrame:
     """Parsed ``shard, key, value`` records of count shards."""
-    from tesela.sources.text import parse_key_value
-
     return parse_key_value(shards, record="record", keep=["shard"])
 
 
 def merge_partial_counts_job(shards: DataFrame) -> DataFrame:
     """Sum well-formed partial counts per exact key across all shards."""
-    from tesela.sources.text import integer_value, parse_key_value
-
     parsed = parse_key_value(shards, record="record").select("key", integer_value("value").alias("n"))
     valid = parsed.where(F.col("n").isNotNull())
     return valid.groupBy("key").agg(F.sum("n").cast("bigint").alias("total"))
@@ -636,9 +633,6 @@ def file_shingles(lines: DataFrame, size: int = 3, block: int = 10_000) -> DataF
 
 def near_duplicate_files_job(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of files whose word-triple sets have Jaccard similarity >= threshold."""
-    from tesela.operators.similarity import similar_pairs
-    from tesela.session import cut_lineage
-
     # The shingle set feeds every later step; it is written once to the shared
     # checkpoint folder instead of re-tokenizing the corpus for each branch.
     pairs = similar_pairs(cut_lineage(file_shingles(lines)), threshold)
@@ -659,8 +653,6 @@ def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_wordcount_spanish(lines: DataFrame, destination: str, files: int = 3) -> DataFrame:
     """Write Spanish word counts as ``word<TAB>total`` lines in ``files``
     files whose keys are disjoint and byte-sorted within each file."""
-    from tesela.sources.sinks import write_sorted_shards
-
     counts = wordcount_spanish_job(lines)
     write_sorted_shards(counts, "word", destination, files)
     return counts
@@ -668,8 +660,6 @@ def write_wordcount_spanish(lines: DataFrame, destination: str, files: int = 3)
 
 def write_inverted_index_spanish(lines: DataFrame, destination: str) -> DataFrame:
     """Write the Spanish index as one ``word: ['a.txt', 'b.txt']`` line per word."""
-    from tesela.sources.sinks import write_postings
-
     index = inverted_index_spanish_job(lines)
     write_postings(index, destination)
     return index
@@ -680,9 +670,6 @@ def store_text_table(
 ) -> DataFrame:
     """Drop and rebuild table ``name`` at ``location``; optionally export it
     as tab-separated text to ``export_to``. Counts stay 64-bit integers."""
-    from tesela.sources.sinks import write_tsv
-    from tesela.sources.tables import store_table
-
     stored = store_table(result, name, location)
     if export_to:
         write_tsv(stored, export_to)
@@ -691,8 +678,6 @@ def store_text_table(
 
 def write_merged_counts(shards: DataFrame, destination: str) -> DataFrame:
     """Merge partial counts and write ``key<TAB>total`` text sorted by key."""
-    from tesela.sources.sinks import tsv_record
-
     totals = merge_partial_counts_job(shards)
     ordered = totals.orderBy("key")
     ordered.select(tsv_record(ordered).alias("value")).write.mode("overwrite").text(destination)

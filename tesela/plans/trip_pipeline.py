@@ -25,7 +25,7 @@ from tesela.plans.trip_jobs import (
     year_hourly_avg_report,
 )
 from tesela.session import work_dir
-from tesela.sources.sinks import export_tables, write_tsv
+from tesela.sources.sinks import export_tables, tsv_record, write_tsv
 from tesela.sources.tables import create_external_table, drop_table, store_table, table_path
 from tesela.sources.trips import (
     CLEAN_COLUMNS,
@@ -76,8 +76,6 @@ def load_trip_batch(raw_batch: DataFrame, location: str, fmt: str = "parquet") -
     """
     cleaned = clean_trips(raw_batch)
     if fmt == "tsv":
-        from tesela.sources.sinks import tsv_record
-
         data_cols = [n for n, _ in CLEAN_COLUMNS if n not in PARTITION_COLUMNS]
         out = cleaned.select(tsv_record(cleaned, data_cols).alias("value"), *PARTITION_COLUMNS)
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
