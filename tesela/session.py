@@ -1,13 +1,15 @@
 """Session helpers: a local session for command-line use and a work folder.
 
 Jobs that store tables, checkpoints or models need a folder every executor can
-reach. They take it from the session's ``spark.checkpoint.dir`` (the shared
-folder the cluster names for checkpoints), never from a machine-local
-temporary directory.
+reach. On a cluster they take it from the session's ``spark.checkpoint.dir``
+(the shared folder the cluster names for checkpoints) and fail without it;
+only a local session, whose tasks all share one disk, falls back to a fresh
+folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +28,18 @@ def local_session(cores: int | str = "*", app: str = "tesela") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A local session (one machine, so every task sees its disk) without the
+    setting gets a fresh folder of its own; on a cluster the setting is
+    required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tesela-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
@@ -57,7 +67,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder to cut its lineage."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/tesela-rdd")
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        root = checkpoint_root(df.sparkSession)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(f"{root}/tesela-rdd")
     return df.checkpoint(eager=True)
