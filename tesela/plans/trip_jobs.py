@@ -176,9 +176,16 @@ def payment_share_by_month_report(trips: DataFrame) -> DataFrame:
 
 
 def top_k_per_month_report(trips: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` highest-total trips of each year and month, ranked."""
+    """The ``k`` highest-total trips of each year and month, ranked.
+
+    Ties on total fall to the earlier pickup, then the lower pickup zone, so
+    ranks are reproducible.
+    """
     ranked = top_n_per_group(
-        trips, ["year", "month"], [F.desc("total_amount"), F.asc_nulls_last("pickup_ts")], k
+        trips,
+        ["year", "month"],
+        [F.desc("total_amount"), F.asc_nulls_last("pickup_ts"), F.asc_nulls_last("pulocationid")],
+        k,
     )
     return ranked.select(
         "year", "month", F.col("rank").cast("int"), "pickup_ts", "pulocationid", "total_amount"
@@ -709,7 +716,8 @@ FROM g
 TRIPS_TOP_K_PER_MONTH_SQL = f"""
 WITH {CLEANED_TRIPS_CTE}, r AS (
   SELECT year, month, row_number() OVER (PARTITION BY year, month
-                                         ORDER BY total_amount DESC, pickup_ts NULLS LAST) AS rank,
+                                         ORDER BY total_amount DESC, pickup_ts NULLS LAST,
+                                                  pulocationid NULLS LAST) AS rank,
          pickup_ts, pulocationid, total_amount
   FROM t
 )
