@@ -46,18 +46,30 @@ REPORT_TABLES = [
 ]
 
 
+def by_partition(trips: DataFrame) -> DataFrame:
+    """Group rows by year and month before a partitioned write.
+
+    The rebalance hint lets adaptive execution gather each month's rows into
+    few tasks and split a month that is much larger than the others by size,
+    so every folder gets a handful of well-sized files instead of one small
+    file per input task.
+    """
+    return trips.hint("rebalance", *PARTITION_COLUMNS)
+
+
 def write_clean_trips(trips: DataFrame, location: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Store cleaned trips partitioned by year and month (zero-padded month).
 
     ``fmt`` is ``parquet`` or ``tsv`` (tab-separated text, NULL as ``\\N``).
     ``mode='overwrite'`` replaces all earlier contents.
     """
+    if fmt not in ("tsv", "parquet"):
+        raise ValueError(f"unknown format {fmt!r}")
+    grouped = by_partition(trips)
     if fmt == "tsv":
-        write_tsv(trips, location, partition_by=PARTITION_COLUMNS, mode=mode)
-    elif fmt == "parquet":
-        trips.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(location)
+        write_tsv(grouped, location, partition_by=PARTITION_COLUMNS, mode=mode)
     else:
-        raise ValueError(f"unknown format {fmt!r}")
+        grouped.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(location)
 
 
 def read_clean_trips(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
@@ -74,7 +86,7 @@ def load_trip_batch(raw_batch: DataFrame, location: str, fmt: str = "parquet") -
     Other partitions are left as they are, so batches load in any order and
     reloading a batch after a stop leaves the table unchanged.
     """
-    cleaned = clean_trips(raw_batch)
+    cleaned = by_partition(clean_trips(raw_batch))
     if fmt == "tsv":
         data_cols = [n for n, _ in CLEAN_COLUMNS if n not in PARTITION_COLUMNS]
         out = cleaned.select(tsv_record(cleaned, data_cols).alias("value"), *PARTITION_COLUMNS)
