@@ -20,9 +20,11 @@ from tesela.session import work_dir
 LINES_SCHEMA = "path string, line_no int, line string"
 
 
-def read_line_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream corpus-line Parquet files as they appear in ``source``."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(LINES_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
@@ -51,7 +53,7 @@ def word_count_stream(
     table_root: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming Spanish word count; returns the running query."""
@@ -71,7 +73,7 @@ def inverted_index_stream(
     table_root: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming Spanish inverted index; returns the running query."""

@@ -22,9 +22,11 @@ from tesela.sources.trips import PARTITION_COLUMNS, RAW_SCHEMA
 from tesela.streaming.text_streams import _run
 
 
-def read_trip_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_trip_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream raw trip Parquet files under the declared raw schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
@@ -36,7 +38,7 @@ def clean_append_stream(
     table: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Clean streamed trips and append them to a year/month partitioned table."""
@@ -57,7 +59,7 @@ def hourly_windows_stream(
     table_root: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Trips and revenue per tumbling pickup hour, over streamed trips."""
@@ -85,7 +87,7 @@ def sliding_zone_stream(
     table_root: str,
     checkpoint: str,
     glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Pickups per zone in one-hour windows sliding every fifteen minutes."""
