@@ -33,6 +33,9 @@ LOWER_LETTER_RUN = r"[a-zñ]+"
 
 TOKENIZERS = ("spanish", "alnum", "letters", "lower_letters")
 
+# Document name given to lines whose source file is unknown ("unknown document").
+UNKNOWN_DOC = "documento_desconocido"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

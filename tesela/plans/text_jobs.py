@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tesela.functions.text import base_name, is_blank, path_segment, tokenize
+from tesela.functions.text import UNKNOWN_DOC, base_name, is_blank, path_segment, tokenize
 from tesela.operators.relational import top_n_per_group
 from tesela.operators.similarity import similar_pairs
 from tesela.session import cut_lineage, spread
@@ -49,8 +49,8 @@ def most_frequent_first(counts: DataFrame) -> DataFrame:
 
 
 def with_doc(lines: DataFrame) -> DataFrame:
-    """Add ``doc``, the base name of ``path``."""
-    return lines.withColumn("doc", base_name("path"))
+    """Add ``doc``, the base name of ``path`` (``UNKNOWN_DOC`` without a path)."""
+    return lines.withColumn("doc", base_name("path", UNKNOWN_DOC))
 
 
 def postings(lines: DataFrame, tokenizer: str = "spanish") -> DataFrame:

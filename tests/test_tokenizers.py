@@ -123,3 +123,12 @@ def test_spark_and_python_spanish_tokenizers_agree_on_random_text(spark):
     got = [r.w for r in df.select(tokenize("line", "spanish").alias("w")).collect()]
     for text, words in zip(texts, got):
         assert words == spanish_words(text), repr(text)
+
+
+def test_lines_without_a_path_get_the_unknown_document(spark):
+    from tesela.functions.text import UNKNOWN_DOC
+    from tesela.plans.text_jobs import build_inverted_index
+
+    lines = spark.createDataFrame([(None, 1, "hola mundo")], "path string, line_no int, line string")
+    docs = {r.word: r.docs for r in build_inverted_index(lines).collect()}
+    assert docs == {"hola": [UNKNOWN_DOC], "mundo": [UNKNOWN_DOC]}
