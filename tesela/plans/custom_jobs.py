@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesela.functions.text import base_name
+from tesela.functions.text import UNKNOWN_DOC, base_name
 from tesela.operators.mapreduce import (
     custom_reduce,
     custom_map,
@@ -51,7 +51,7 @@ def word_doc_map(line: str, doc: str) -> Iterable[tuple[str, str]]:
 
 
 def _with_doc(lines: DataFrame) -> DataFrame:
-    return lines.select("line", base_name("path").alias("doc"))
+    return lines.select("line", base_name("path", UNKNOWN_DOC).alias("doc"))
 
 
 def map_reduce_wordcount(lines: DataFrame, mapper=word_one_map, reducer=sum_values) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesela.functions.text import base_name, tokenize
+from tesela.functions.text import UNKNOWN_DOC, base_name, tokenize
 from tesela.operators.incremental import VersionedTable
 from tesela.session import work_dir
 
@@ -78,7 +78,7 @@ def inverted_index_stream(
 ):
     """Start the streaming Spanish inverted index; returns the running query."""
     lines = read_line_stream(spark, source, glob, files_per_batch)
-    pairs = lines.select(base_name("path").alias("doc"), F.explode(tokenize("line", "spanish")).alias("word"))
+    pairs = lines.select(base_name("path", UNKNOWN_DOC).alias("doc"), F.explode(tokenize("line", "spanish")).alias("word"))
     index = pairs.groupBy("word").agg(F.array_sort(F.collect_set("doc")).alias("docs"))
     table = VersionedTable(spark, table_root, "word string, docs array<string>")
     return _run(index, table, checkpoint, available_now)
