@@ -35,8 +35,9 @@ def main() -> None:
     parser.add_argument("--out")
     parser.add_argument("--cores", default="*")
     args = parser.parse_args()
+    job = find_job(args.job)
     spark = local_session(args.cores)
-    result = find_job(args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
