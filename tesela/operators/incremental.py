@@ -1,6 +1,6 @@
 """Idempotent batch merges into a stored table.
 
-A stored table lives in a folder holding numbered snapshots and a ledger.
+A stored table lives in a folder holding rotating snapshots and a ledger.
 Merging a batch writes the next snapshot (old rows merged with the batch)
 and then records ``(batch_id, version)`` in the ledger. A batch already in the
 ledger is skipped, so re-merging after a stop changes nothing; a stop between
@@ -24,12 +24,21 @@ LEDGER_SCHEMA = "batch_id string, version bigint"
 
 
 class VersionedTable:
-    """A folder of snapshots plus a ledger of merged batches."""
+    """A folder of snapshots plus a ledger of merged batches.
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    Snapshots rotate through ``slots`` folders (version modulo ``slots``), so
+    storage stays bounded however many batches arrive: the current snapshot is
+    never the one being written, and a stop mid-write only leaves an
+    unrecorded slot that the retry rewrites.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, slots: int = 2):
+        if slots < 2:
+            raise ValueError("at least two snapshot slots are needed")
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.slots = slots
 
     @property
     def ledger_path(self) -> str:
@@ -37,8 +46,8 @@ class VersionedTable:
         return f"{self.root}/ledger"
 
     def snapshot_path(self, version: int) -> str:
-        """Folder of snapshot ``version``."""
-        return f"{self.root}/snapshots/{version:08d}"
+        """Folder holding snapshot ``version``."""
+        return f"{self.root}/snapshots/slot-{version % self.slots}"
 
     def ledger(self) -> DataFrame:
         """The ledger rows, empty for a new table."""

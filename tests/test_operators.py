@@ -140,3 +140,21 @@ def test_shingles_do_not_depend_on_block_size(spark, sf001):
     small = file_shingles(lines, block=7)
     large = file_shingles(lines, block=1_000_000)
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def test_versioned_table_keeps_two_snapshots(spark, scratch):
+    import os
+
+    from tesela.operators.incremental import VersionedTable, add_counts
+
+    table = VersionedTable(spark, scratch + "/t", "word string, total bigint")
+    for i in range(5):
+        batch = spark.createDataFrame([("a", 1), (f"w{i}", 2)], "word string, total bigint")
+        assert table.merge(f"b{i}", batch, add_counts)
+    assert not table.merge("b3", spark.createDataFrame([("a", 9)], "word string, total bigint"), add_counts)
+    got = {r.word: r.total for r in table.read().collect()}
+    assert got == {"a": 5, "w0": 2, "w1": 2, "w2": 2, "w3": 2, "w4": 2}
+    assert sorted(os.listdir(scratch + "/t/snapshots")) == ["slot-0", "slot-1"]
+    table.put(6, spark.createDataFrame([("z", 1)], "word string, total bigint"))
+    table.put(6, spark.createDataFrame([("z", 1)], "word string, total bigint"))
+    assert [tuple(r) for r in table.read().collect()] == [("z", 1)]
