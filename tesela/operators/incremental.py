@@ -1,11 +1,17 @@
 """Idempotent batch merges into a stored table.
 
-A stored table lives in a folder holding rotating snapshots and a ledger.
-Merging a batch writes the next snapshot (old rows merged with the batch)
-and then records ``(batch_id, version)`` in the ledger. A batch already in the
-ledger is skipped, so re-merging after a stop changes nothing; a stop between
-the two writes leaves an unrecorded snapshot that the retry overwrites.
-Readers always take the snapshot the ledger names last.
+A stored table lives in a folder of snapshot slots. Each slot holds a full
+snapshot of the table and a small ledger of the batches merged into it, with
+the snapshot's version. Versions rotate through the slots (version modulo
+the slot count), so storage stays at a fixed number of copies however many
+batches arrive, and the current snapshot is never the one being written.
+
+Writing version ``v`` into its slot happens in three steps: clear the slot's
+ledger, write the snapshot, write the ledger (previous entries plus the new
+batch). A stop at any point leaves that slot unrecorded, so readers keep using
+the slot with the highest recorded version, and the retry rewrites the slot.
+A batch already in the ledger is skipped, so re-merging after a stop changes
+nothing.
 
 Each merge rewrites the table from its previous snapshot read back from
 storage, so lineage never grows across batches.
@@ -15,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +31,7 @@ LEDGER_SCHEMA = "batch_id string, version bigint"
 
 
 class VersionedTable:
-    """A folder of snapshots plus a ledger of merged batches.
-
-    Snapshots rotate through ``slots`` folders (version modulo ``slots``), so
-    storage stays bounded however many batches arrive: the current snapshot is
-    never the one being written, and a stop mid-write only leaves an
-    unrecorded slot that the retry rewrites.
-    """
+    """A table kept as rotating snapshots, each with the ledger of its batches."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, slots: int = 2):
         if slots < 2:
@@ -40,27 +41,41 @@ class VersionedTable:
         self.schema = schema
         self.slots = slots
 
-    @property
-    def ledger_path(self) -> str:
-        """Folder of the ledger of merged batches."""
-        return f"{self.root}/ledger"
+    def _slot(self, version: int) -> str:
+        return f"{self.root}/slot-{version % self.slots}"
 
     def snapshot_path(self, version: int) -> str:
-        """Folder holding snapshot ``version``."""
-        return f"{self.root}/snapshots/slot-{version % self.slots}"
+        """Folder holding the snapshot of ``version``."""
+        return f"{self._slot(version)}/data"
 
-    def ledger(self) -> DataFrame:
-        """The ledger rows, empty for a new table."""
+    def _ledger_path(self, version: int) -> str:
+        return f"{self._slot(version)}/ledger"
+
+    def _slot_entries(self, slot: int) -> list[tuple[str, int]]:
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        except Exception as exc:  # missing ledger folder: a new table
+            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path(slot)).collect()
+        except AnalysisException as exc:  # a slot never written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], LEDGER_SCHEMA)
+                return []
             raise
+        return [(r.batch_id, r.version) for r in rows]
 
-    def _state(self) -> tuple[int, set[str]]:
-        rows = self.ledger().agg(F.max("version"), F.collect_set("batch_id")).first()
-        return (rows[0] or 0), set(rows[1] or [])
+    def _write_entries(self, version: int, entries: list[tuple[str, int]]) -> None:
+        ledger = self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1)
+        ledger.write.mode("overwrite").parquet(self._ledger_path(version))
+
+    def _state(self) -> tuple[int, list[tuple[str, int]]]:
+        best: tuple[int, list[tuple[str, int]]] = (0, [])
+        for slot in range(self.slots):
+            entries = self._slot_entries(slot)
+            version = max((v for _, v in entries), default=0)
+            if version > best[0]:
+                best = (version, entries)
+        return best
+
+    def ledger(self) -> DataFrame:
+        """Batches merged into the current snapshot, with their versions."""
+        return self.spark.createDataFrame(self._state()[1], LEDGER_SCHEMA)
 
     def current_version(self) -> int:
         """The latest recorded snapshot version (0 before the first merge)."""
@@ -73,19 +88,22 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
 
+    def _store(self, version: int, rows: DataFrame, entries: list[tuple[str, int]]) -> None:
+        self._write_entries(version, [])
+        rows.write.mode("overwrite").parquet(self.snapshot_path(version))
+        self._write_entries(version, entries)
+
     def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
         """Merge ``batch`` unless ``batch_id`` was merged before.
 
         ``combine(current, batch)`` returns the new full table. Returns True
         when the batch was merged, False when it was already recorded.
         """
-        version, merged = self._state()
-        if batch_id in merged:
+        version, entries = self._state()
+        if batch_id in {b for b, _ in entries}:
             return False
         current = self.read()
-        combine(current, batch).write.mode("overwrite").parquet(self.snapshot_path(version + 1))
-        entry = self.spark.createDataFrame([(batch_id, version + 1)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._store(version + 1, combine(current, batch), entries + [(batch_id, version + 1)])
         return True
 
     def put(self, version: int, rows: DataFrame) -> None:
@@ -94,9 +112,7 @@ class VersionedTable:
         Writing the same version again (a replayed micro-batch) replaces the
         snapshot with the same rows, so replays are harmless.
         """
-        rows.write.mode("overwrite").parquet(self.snapshot_path(version))
-        entry = self.spark.createDataFrame([(f"v{version}", version)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.ledger_path)
+        self._store(version, rows, [(f"v{version}", version)])
 
 
 def add_counts(current: DataFrame, batch: DataFrame, key: str = "word", value: str = "total") -> DataFrame:

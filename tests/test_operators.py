@@ -154,7 +154,25 @@ def test_versioned_table_keeps_two_snapshots(spark, scratch):
     assert not table.merge("b3", spark.createDataFrame([("a", 9)], "word string, total bigint"), add_counts)
     got = {r.word: r.total for r in table.read().collect()}
     assert got == {"a": 5, "w0": 2, "w1": 2, "w2": 2, "w3": 2, "w4": 2}
-    assert sorted(os.listdir(scratch + "/t/snapshots")) == ["slot-0", "slot-1"]
+    assert sorted(os.listdir(scratch + "/t")) == ["slot-0", "slot-1"]
     table.put(6, spark.createDataFrame([("z", 1)], "word string, total bigint"))
     table.put(6, spark.createDataFrame([("z", 1)], "word string, total bigint"))
     assert [tuple(r) for r in table.read().collect()] == [("z", 1)]
+
+
+def test_versioned_table_survives_a_stop_mid_merge(spark, scratch):
+    from tesela.operators.incremental import VersionedTable, add_counts
+
+    table = VersionedTable(spark, scratch + "/t", "word string, total bigint")
+    table.merge("b1", spark.createDataFrame([("a", 1)], "word string, total bigint"), add_counts)
+    table.merge("b2", spark.createDataFrame([("a", 2)], "word string, total bigint"), add_counts)
+    # A stop while version 3 was half written: its slot's ledger is cleared and
+    # the slot holds made-up rows.
+    table._write_entries(3, [])
+    spark.createDataFrame([("junk", 99)], "word string, total bigint").write.mode("overwrite").parquet(
+        table.snapshot_path(3)
+    )
+    assert table.current_version() == 2
+    assert [tuple(r) for r in table.read().collect()] == [("a", 3)]
+    assert table.merge("b3", spark.createDataFrame([("b", 1)], "word string, total bigint"), add_counts)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 1)]
