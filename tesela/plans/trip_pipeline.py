@@ -31,21 +31,11 @@ from tesela.sources.trips import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
     PARTITION_COLUMNS,
-    RAW_SCHEMA,
     bind_positional,
     read_partitioned_tsv,
     read_trips_positional,
 )
 
-REPORT_TABLES = [
-    "trips_summary",
-    "trips_by_hour",
-    "trips_payment_share",
-    "trips_most_expensive",
-    "trips_year_hourly_avg",
-]
-
-
 def by_partition(trips: DataFrame) -> DataFrame:
     """Group rows by year and month before a partitioned write.
 
@@ -148,7 +138,6 @@ def run_trip_reports(
     clean_location = f"{output.rstrip('/')}/trips_clean"
     raw = read_trips_positional(spark, raw_path)
     write_clean_trips(clean_trips(raw), clean_location, fmt)
-    drop_table(spark, "trips_clean")
     if fmt == "tsv":
         stored = declare_clean_tsv_table(spark, "trips_clean", clean_location)
     else:
@@ -189,11 +178,6 @@ def trips_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_schema() -> str:
-    """The declared 18-column raw trip schema as DDL."""
-    return RAW_SCHEMA
-
-
 # DuckDB SQL for the expected result: row counts of the six tables the whole run stores.
 
 TRIPS_REPORTS_RUN_SQL = f"""
