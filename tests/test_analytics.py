@@ -89,3 +89,25 @@ def test_saved_fare_model_scores_new_trips(spark, sf001, scratch):
     model = trip_analytics.load_fare_model(path)
     scored = model.transform(trip_analytics.usable_fares(trips))
     assert scored.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_approx_percentiles_land_near_their_ranks(spark, sf001):
+    import bisect
+    import math
+
+    from tesela.plans.trip_jobs import approx_percentiles_by_hour_report
+
+    trips = cleaned_trips(spark, sf001)
+    totals = {}
+    for r in trips.select("pickup_hour", "total_amount").collect():
+        totals.setdefault(r.pickup_hour, []).append(r.total_amount)
+    for row in approx_percentiles_by_hour_report(trips).collect():
+        values = sorted(totals[row.pickup_hour])
+        n = len(values)
+        assert row.trips == n
+        for p, got in ((0.5, row.p50), (0.9, row.p90)):
+            target = math.ceil(p * n)
+            low = bisect.bisect_left(values, got) + 1
+            high = bisect.bisect_right(values, got)
+            assert low <= high, "reported value is not one of the hour's totals"
+            assert low - 0.01 * n <= target <= high + 0.01 * n
