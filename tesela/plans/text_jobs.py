@@ -281,7 +281,12 @@ def merge_partial_counts_job(shards: DataFrame) -> DataFrame:
 
 
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus lines of ``data_dir``, spread over the cluster for tokenizing."""
+    """The corpus lines of ``data_dir``, spread over the cluster for tokenizing.
+
+    Tokenizing is the costly step, so a scan that arrives in fewer splits
+    than there are cores is spread first; parsing count shards is cheap and
+    reads them as they come.
+    """
     return spread(read_table(spark, data_dir, "corpus_lines"))
 
 
@@ -392,12 +397,12 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed ``key<TAB>value`` records of the count shards."""
-    return scan_key_value_job(spread(read_table(spark, data_dir, "count_shards")))
+    return scan_key_value_job(read_table(spark, data_dir, "count_shards"))
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total per key of the partial counts left in earlier output shards."""
-    return merge_partial_counts_job(spread(read_table(spark, data_dir, "count_shards")))
+    return merge_partial_counts_job(read_table(spark, data_dir, "count_shards"))
 
 
 
