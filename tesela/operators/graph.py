@@ -1,23 +1,23 @@
 """PageRank over a weighted directed graph held as DataFrames.
 
 Edges are aggregated ``(src, dst, w)`` rows turned into transition
-probabilities ``w / out(src)``. Rank held by nodes without outgoing weight
-(the dangling mass) is routed through one virtual sink node: every dangling
-node sends its rank to the sink, and in the next step the sink hands it out
-evenly to all nodes. The sink's edges are scaled so the fixed point is
-exactly the usual one,
+probabilities ``w / out(src)``. The usual ranks solve
 
-    rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v)/out(u) + dangling/N),
+    rank = (1-d)/N + d * (P' rank + dangling/N),
 
-and an iteration is then a single join of the transitions with the ranks and
-one aggregation per destination, with no global sum. Every real node also
-has a zero-weight edge to itself so it keeps a row even with no incoming
-weight.
+where ``dangling`` is the total rank of nodes without outgoing weight. The
+dangling term is the same for every node, so by linearity ``rank`` is a
+multiple of the solution ``y`` of ``y = (1-d)/N + d * P' y`` (in which the
+dangling rank simply leaks away). The job therefore iterates that simpler
+equation, which converges at rate ``d`` and needs no global sum per
+iteration, and divides by ``sum(y)`` once at the end.
 
-The rank vector is broadcast to the join only when the node count is under a
-checked bound; beyond it the join shuffles. Lineage is cut with a checkpoint
-in the shared checkpoint folder every ``check_every`` iterations, where
-convergence is tested.
+Each iteration is one join of the transitions with the current ranks and one
+aggregation per destination. Every node has a zero-weight edge to itself so
+it keeps a row even with no incoming weight. The rank vector is broadcast to
+the join only when the node count is under a checked bound; beyond it the
+join shuffles. Lineage is cut with a checkpoint in the shared checkpoint
+folder every ``check_every`` iterations, where convergence is tested.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ BROADCAST_NODES = 2_000_000
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-13,
+    tol: float = 1e-12,
     max_iter: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
@@ -42,65 +42,39 @@ def pagerank(
     weighted = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out = weighted.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out"))
     nodes = cut_lineage(
-        weighted.select(F.col("src").alias("node"))
-        .union(weighted.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out, "node", "left")
-        .select("node", F.coalesce("out", F.lit(0.0)).alias("out"))
+        weighted.select(F.col("src").alias("node")).union(weighted.select(F.col("dst").alias("node"))).distinct()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    node_type = nodes.schema["node"].dataType
-    sink = F.lit(None).cast(node_type)
-
-    def edge(src_sink, src, dst_sink, dst, p):
-        return [
-            F.lit(src_sink).alias("src_sink"),
-            src.alias("src"),
-            F.lit(dst_sink).alias("dst_sink"),
-            dst.alias("dst"),
-            p.alias("p"),
-        ]
-
     moves = weighted.join(out.withColumnRenamed("node", "src"), "src").select(
-        *edge(False, F.col("src"), False, F.col("dst"), F.col("w") / F.col("out"))
+        "src", "dst", (F.col("w") / F.col("out")).alias("p")
     )
-    keep = nodes.select(*edge(False, F.col("node"), False, F.col("node"), F.lit(0.0)))
-    into_sink = nodes.where(F.col("out") == 0).select(*edge(False, F.col("node"), True, sink, F.lit(1.0)))
-    from_sink = nodes.select(*edge(True, sink, False, F.col("node"), F.lit(1.0 / (n * damping))))
-    sink_keep = nodes.limit(1).select(*edge(True, sink, True, sink, F.lit(0.0)))
-    transitions = cut_lineage(moves.unionByName(keep).unionByName(into_sink).unionByName(from_sink).unionByName(sink_keep))
+    keep = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
+    transitions = cut_lineage(moves.unionByName(keep))
 
     side_of = F.broadcast if n <= BROADCAST_NODES else (lambda df: df)
-    key = ["src_sink", "src"]
-    ranks = nodes.select(F.lit(False).alias("sink"), "node", F.lit(1.0 / n).alias("rank")).unionByName(
-        nodes.limit(1).select(F.lit(True).alias("sink"), sink.alias("node"), F.lit(0.0).alias("rank"))
-    )
+    base = (1.0 - damping) / n
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     last = ranks
     for done in range(1, max_iter + 1):
-        current = side_of(ranks.select(F.col("sink").alias("src_sink"), F.col("node").alias("src"), "rank"))
-        flows = transitions.join(current, [transitions[k].eqNullSafe(current[k]) for k in key]).select(
-            transitions["dst_sink"], transitions["dst"], (F.col("rank") * F.col("p")).alias("flow")
-        )
-        incoming = flows.groupBy("dst_sink", "dst").agg(F.sum("flow").alias("incoming"))
-        ranks = incoming.select(
-            F.col("dst_sink").alias("sink"),
-            F.col("dst").alias("node"),
-            F.when(F.col("dst_sink"), F.lit(damping) * F.col("incoming"))
-            .otherwise(F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("incoming"))
-            .alias("rank"),
+        current = side_of(ranks.withColumnRenamed("node", "src"))
+        incoming = (
+            transitions.join(current, "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("incoming"))
         )
+        ranks = incoming.select("node", (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
         if done % check_every == 0 or done == max_iter:
             ranks = cut_lineage(ranks)
             change = (
                 ranks.alias("a")
-                .join(last.alias("b"), (F.col("a.sink") == F.col("b.sink")) & F.col("a.node").eqNullSafe(F.col("b.node")))
-                .where(~F.col("a.sink"))
+                .join(last.alias("b"), "node")
                 .select(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))))
                 .first()[0]
             )
             last = ranks
             if change is not None and change < tol:
                 break
-    return ranks.where(~F.col("sink")).select("node", "rank")
+    total = ranks.select(F.sum("rank")).scalar()
+    return ranks.select("node", (F.col("rank") / total).alias("rank"))
