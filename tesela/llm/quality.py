@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesela.llm.tables import read_documents, stored
+from tesela.llm.tables import kth_largest, read_documents, stored
 
 # Buckets for hashed four-byte n-grams.
 BUCKET_BITS = 14
@@ -95,25 +95,6 @@ def gumbel(key: Column) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def kth_largest(values: DataFrame, column: str, k: int) -> float:
-    """The ``k``-th largest value, by counting rows in ever narrower ranges."""
-    low, high = values.agg(F.min(column), F.max(column)).first()
-    inside = values.where(F.col(column).isNotNull())
-    while low < high:
-        step = (high - low) / 1000
-        if low + step == low:
-            break
-        ranges = inside.groupBy(F.least(F.floor((F.col(column) - low) / step), F.lit(999)).alias("range"))
-        found = ranges.agg(F.count("*"), F.min(column), F.max(column)).orderBy(F.desc("range")).collect()
-        for _, count, least, most in found:
-            if k <= count:
-                low, high = least, most
-                break
-            k -= count
-        inside = inside.where(F.col(column).between(low, high))
-    return low
-
-
 class Resampler:
     """Importance weights for a table of documents and the draw from them.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tesela.llm import quality
+from tesela.llm.tables import kth_largest
 
 
 def test_held_out_labels_are_told_apart(spark, data_root):
@@ -26,7 +27,7 @@ def test_held_out_labels_are_told_apart(spark, data_root):
 def test_kth_largest_is_exact(table, k):
     rnd = random.Random(k)
     values = [rnd.choice([rnd.random(), rnd.gauss(0, 1e6), 3.0]) for _ in range(2000)] + [3.0] * 5
-    assert quality.kth_largest(table([(v,) for v in values], "v double"), "v", k) == sorted(values, reverse=True)[k - 1]
+    assert kth_largest(table([(v,) for v in values], "v double"), "v", k) == sorted(values, reverse=True)[k - 1]
 
 
 def test_odd_rows_and_extra_columns_survive(table):
