@@ -43,7 +43,9 @@ BEFORE = LENGTH - GRAM
 KEY = LENGTH + BEFORE
 # Text sorted into one run, and text per merging task, in bytes.
 RUN_BYTES = 12_000_000
-MERGE_BYTES = 16_000_000
+MERGE_BYTES = 8_000_000
+# Text whose anchors are found at a time, in bytes.
+ANCHORED_BYTES = 1_000_000
 # Suffixes whose windows are compared at a time, at least.
 COMPARED = 100_000
 
@@ -69,9 +71,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def gram_hashes(octets: np.ndarray) -> np.ndarray:
     """Hash of the ``GRAM`` bytes from each place on."""
-    words = [octets[i : len(octets) - GRAM + 1 + i].astype(np.uint64) for i in range(GRAM)]
-    low = sum((w << np.uint64(8 * i) for i, w in enumerate(words[:8])), np.zeros(len(words[0]), np.uint64))
-    high = sum((w << np.uint64(8 * i) for i, w in enumerate(words[8:])), np.zeros(len(words[0]), np.uint64))
+    size = len(octets) - GRAM + 1
+    low = np.ndarray(size, "<u8", octets, 0, (1,))
+    high = np.ndarray(size, "<u4", octets, 8, (1,)).astype(np.uint64)
     return mixed(low + high * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -274,15 +276,15 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     parts = 1 + octets // MERGE_BYTES
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts, ids in text_groups(batches):
-            part, found, settled = sort_run(anchored_suffixes(texts, ids), parts)
+        for suffixes in suffixes_of_runs(batches):
+            part, found, settled = sort_run(suffixes, parts)
             places = spans(settled.doc, settled.at - settled.before, settled.at + settled.behind)
             edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
             pieces = [write_part(found.take(slice(a, b))) for a, b in zip(edges, [*edges[1:], len(part)])]
             some = len(places[0]) > 0
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([*part[edges].tolist(), *[int(ids[0]) % parts] * some], pa.int64()),
+                    pa.array([*part[edges].tolist(), *[int(places[0][:1].sum()) % parts] * some], pa.int64()),
                     pa.array([*pieces, *[None] * some], pa.binary()),
                     pa.array([*[None] * len(pieces), *[zstandard.compress(np.stack(places).tobytes())] * some], pa.binary()),
                 ],
@@ -311,19 +313,25 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     return sent.groupBy("part").applyInPandas(merged, "doc_id long, start long, end long")
 
 
-def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Texts as bytes with their ids, in groups of about ``RUN_BYTES`` or one text."""
-    texts, ids, size = [], [], 0
+def suffixes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+    """Anchored suffixes of about ``RUN_BYTES`` of text, or of one longer text, at a time."""
+    texts, ids, size, run, run_size = [], [], 0, [], 0
     for batch in batches:
         for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             texts.append(text.as_buffer().to_pybytes())
             ids.append(doc)
             size += len(texts[-1])
-            if size > RUN_BYTES:
-                yield texts, np.array(ids, np.int64)
+            if size > ANCHORED_BYTES:
+                run.append(anchored_suffixes(texts, np.array(ids, np.int64)))
+                run_size += size
                 texts, ids, size = [], [], 0
+            if run_size > RUN_BYTES:
+                yield Suffixes(*map(np.concatenate, zip(*run)))
+                run, run_size = [], 0
     if texts:
-        yield texts, np.array(ids, np.int64)
+        run.append(anchored_suffixes(texts, np.array(ids, np.int64)))
+    if run:
+        yield Suffixes(*map(np.concatenate, zip(*run)))
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:

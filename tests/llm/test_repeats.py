@@ -44,11 +44,12 @@ def odd_texts():
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("run_bytes, merge_bytes", [(500, 3000), (12_000_000, 16_000_000)])
+@pytest.mark.parametrize("run_bytes, merge_bytes", [(500, 3000), (12_000_000, 8_000_000)])
 def test_cut_bytes_equal_brute_force(table, monkeypatch, run_bytes, merge_bytes):
     monkeypatch.setattr(repeats, "RUN_BYTES", run_bytes)
     monkeypatch.setattr(repeats, "MERGE_BYTES", merge_bytes)
     monkeypatch.setattr(repeats, "COMPARED", 100)
+    monkeypatch.setattr(repeats, "ANCHORED_BYTES", run_bytes // 3)
     texts = odd_texts()
     got = repeats.repeat_digests(table([(*r, 1) for r in texts], "doc_id long, text string, start int")).collect()
     assert {r.doc_id: tuple(r)[1:] for r in got} == plain(texts) and len(got) == len(texts)
