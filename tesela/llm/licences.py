@@ -9,6 +9,9 @@ when it is a licence and when it carries a licence notice.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,18 +114,29 @@ EQUIVALENT = [
     ("copyright owner", "copyright holder"),
     ("non commercial", "noncommercial"),
     ("share alike", "sharealike"),
-    (" v ", " version "),
 ]
-_COPYRIGHT_LINE = r"(?im)^\W*(copyright\s*(\(c\)|©|\d{4}|by\b)|\(c\)|©|all rights reserved\W*$).*$"
+_COPYRIGHT_LINE = r"(?m)^\W*(copyright\s*(\(c\)|©|\d{4}|by\b)|\(c\)|©|all rights reserved\W*$).*$"
+_COPYRIGHT_SIGNS = ("copyright", "(c)", "©", "all rights reserved")
 
 
-def canonical(text: Column) -> Column:
-    """Canonical form of a text; empty if nothing but copyright lines and punctuation is left."""
-    out = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), _COPYRIGHT_LINE, " "))
-    out = F.concat(F.lit(" "), F.regexp_replace(F.replace(out, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+def _respelled(words: Column) -> Column:
     for spelling, same in EQUIVALENT:
-        out = F.replace(out, F.lit(spelling), F.lit(same))
-    return F.trim(F.regexp_replace(out, " +", " "))
+        words = F.replace(words, F.lit(spelling), F.lit(same))
+    return words
+
+
+def canonical_lines(text: Column) -> Column:
+    """Canonical form of each line of a text that has letters or digits besides copyright lines."""
+    low = F.lower(F.coalesce(text, F.lit("")))
+    has_sign = reduce(or_, (F.contains(low, F.lit(s)) for s in _COPYRIGHT_SIGNS))
+    low = F.when(has_sign, F.regexp_replace(low, _COPYRIGHT_LINE, "")).otherwise(low)
+    words = F.regexp_replace(F.replace(low, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}\n]+", " ")
+    return F.array_remove(F.transform(F.split(_respelled(words), "\n"), lambda line: F.trim(line)), "")
+
+
+def canonical(lines: Column) -> Column:
+    """Canonical form of an entire text from that of its lines."""
+    return _respelled(F.array_join(lines, " "))
 
 
 def known_texts() -> list[tuple[str, str]]:
@@ -139,7 +153,7 @@ def known_texts() -> list[tuple[str, str]]:
 def licence_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """``digest, licence`` of ``(licence, text)`` rows, by default those known here."""
     rows = spark.createDataFrame(texts or known_texts(), "licence string, text string")
-    return rows.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence").distinct()
+    return rows.select(F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("digest"), "licence").distinct()
 
 
 def scan_licences(docs: DataFrame, digests: DataFrame) -> DataFrame:
@@ -151,10 +165,10 @@ def scan_licences(docs: DataFrame, digests: DataFrame) -> DataFrame:
     empty texts match nothing. Rows that share a ``doc_id`` share their result;
     a row with a NULL ``doc_id`` gets an empty one.
     """
-    entire = F.struct(F.lit(True).alias("entire"), F.col("text").alias("part"))
-    lines = F.transform(F.split("text", "[\r\n]+"), lambda line: F.struct(F.lit(False).alias("entire"), line.alias("part")))
-    parts = docs.select("doc_id", F.explode(F.concat(F.array(entire), lines)).alias("p")).select("doc_id", "p.*")
-    digested = parts.select("doc_id", "entire", canonical(F.col("part")).alias("form")).where("form != ''")
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where("size(lines) > 0")
+    entire = F.struct(F.lit(True).alias("entire"), canonical(F.col("lines")).alias("form"))
+    each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("entire"), line.alias("form")))
+    digested = lines.select("doc_id", F.explode(F.concat(F.array(entire), each)).alias("part")).select("doc_id", "part.*")
     found = (
         digested.select("doc_id", "entire", F.sha2("form", 256).alias("digest"))
         .join(F.broadcast(digests), "digest")  # a fixed list of licences
