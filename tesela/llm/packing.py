@@ -16,6 +16,8 @@ branch whose waste rules out a better total.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,29 +37,44 @@ SEARCH_STEPS = 20_000
 # Parts in which the pieces of one length are ranked.
 RANK_PARTS = 256
 # Words whose ids a task keeps.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 
 
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers, filled as words turn up.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in turn.
+    text's ids are those of its words in turn. Nor does it join letters, digits
+    and signs, so plain ASCII words are put together from such parts.
     """
 
+    _PARTS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
+        self._parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        found = self._parts.get(part)
+        if found is None:
+            found = self._parts[part] = array("I", [t.id for t in self._model.tokenize(part)]).tobytes()
+        return found
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable() and "'" not in word:  # an apostrophe may start an ending like 's
+            found = b"".join(map(self._part, self._PARTS.findall(word.lower())))
+        else:
+            found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > KEPT_WORDS:
+        if len(self) > KEPT_WORDS:
             self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+            self._parts.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -72,7 +89,6 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
     last = np.array([end_id], "<u4").tobytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         words = WordIds(shipped.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
