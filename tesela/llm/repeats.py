@@ -42,7 +42,7 @@ GRAM = 12
 BEFORE = LENGTH - GRAM
 KEY = LENGTH + BEFORE
 # Text sorted into one run, and text per merging task, in bytes.
-RUN_BYTES = 12_000_000
+RUN_BYTES = 8_000_000
 MERGE_BYTES = 8_000_000
 # Text whose anchors are found at a time, in bytes.
 ANCHORED_BYTES = 1_000_000
@@ -69,12 +69,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def gram_hashes(octets: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` bytes from each place on."""
-    size = len(octets) - GRAM + 1
-    low = np.ndarray(size, "<u8", octets, 0, (1,))
-    high = np.ndarray(size, "<u4", octets, 8, (1,)).astype(np.uint64)
-    return mixed(low + high * np.uint64(0x9E3779B97F4A7C15))
+def gram_hash(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Hash of ``GRAM`` bytes given as eight and four."""
+    return mixed(low + high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def anchored_suffixes(texts: list[bytes], docs: np.ndarray) -> Suffixes:
@@ -83,7 +80,9 @@ def anchored_suffixes(texts: list[bytes], docs: np.ndarray) -> Suffixes:
     octets = np.frombuffer(room + room.join(texts) + room, np.uint8)
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     start = LENGTH + np.concatenate([[0], np.cumsum(size + LENGTH)[:-1]])
-    least = gram_hashes(octets) & np.uint64(0xFFFFFFFF << 32) | np.arange(len(octets) - GRAM + 1, dtype=np.uint64)
+    places = len(octets) - GRAM + 1
+    hashes = gram_hash(np.ndarray(places, "<u8", octets, 0, (1,)), np.ndarray(places, "<u4", octets, 8, (1,)))
+    least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(places, dtype=np.uint64)
     span = 1
     while span < BEFORE + 1:  # minimum over ever longer spans of places
         step = min(span, BEFORE + 1 - span)
@@ -119,7 +118,8 @@ def sort_run(found: Suffixes, parts: int) -> tuple[np.ndarray, Suffixes, Suffixe
     A suffix is settled, as wholly repeated, if the run holds an equal one of a
     smaller document.
     """
-    part = (gram_hashes(found.keys[:, :GRAM].ravel())[::GRAM] % np.uint64(parts)).astype(np.int64)
+    low, high = (np.ascontiguousarray(found.keys[:, at]) for at in (slice(8), slice(8, GRAM)))
+    part = (gram_hash(low.view("<u8").ravel(), high.view("<u4").ravel()) % np.uint64(parts)).astype(np.int64)
     order = np.lexsort((found.doc, found.keys.view(f"S{KEY}").ravel()))
     order = order[np.argsort(part[order], kind="stable")]
     part, found = part[order], found.take(order)
