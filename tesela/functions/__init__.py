@@ -1,43 +1 @@
-"""Reusable ``Column`` builders for text and trip data."""
-
-from tesela.functions.text import (
-    base_name,
-    decode_file_name,
-    fold_accents,
-    posting_line,
-    strip_blanks,
-    strip_line_end,
-    tokenize,
-    tokenize_alnum,
-    tokenize_letters,
-    tokenize_lower_letters,
-    tokenize_spanish,
-)
-from tesela.functions.trips import (
-    epoch_seconds_prefix,
-    month_key,
-    parse_trip_time,
-    percent_of,
-    round2,
-    year_key,
-)
-
-__all__ = [
-    "base_name",
-    "decode_file_name",
-    "epoch_seconds_prefix",
-    "fold_accents",
-    "month_key",
-    "parse_trip_time",
-    "percent_of",
-    "posting_line",
-    "round2",
-    "strip_blanks",
-    "strip_line_end",
-    "tokenize",
-    "tokenize_alnum",
-    "tokenize_letters",
-    "tokenize_lower_letters",
-    "tokenize_spanish",
-    "year_key",
-]
+"""``Column`` builders for text and trip data."""

@@ -76,5 +76,7 @@ def pagerank(
             last = ranks
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} iterations")
     total = ranks.select(F.sum("rank")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("rank"))

@@ -9,7 +9,7 @@ in memory whole and cannot fail the job for size. An optional ``combiner``
 runs the same streaming fold inside each map partition before the shuffle,
 so a hot key crosses the network once per map task.
 
-Both steps use Arrow-batched ``mapInPandas``; the per-row work is the user's
+Both steps use Arrow-batched ``mapInArrow``; the per-row work is the user's
 function, which is the point of this operator.
 """
 
@@ -20,10 +20,11 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Task code defined in this package is shipped with each task by value, so
 # executors run it without having the package installed.
@@ -35,14 +36,15 @@ Reducer = Callable[[Any, Iterator[Any]], Iterable[tuple]]
 _BATCH_ROWS = 8192
 
 
-def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
-    """Group an iterator of tuples into pandas batches."""
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Group an iterator of tuples into Arrow batches; unlike pandas, they keep integers exact beside NULLs."""
     it = iter(rows)
     while True:
         chunk = list(itertools.islice(it, _BATCH_ROWS))
         if not chunk:
             return
-        yield pd.DataFrame.from_records(chunk, columns=columns)
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 def _schema(spec: str | T.StructType) -> T.StructType:
@@ -64,38 +66,40 @@ def custom_map(
         ]
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records():
-            for pdf in batches:
-                cols = [pdf[c].tolist() for c in inputs]
+            for batch in batches:
+                cols = [column.to_pylist() for column in batch.columns]
                 for values in zip(*cols):
                     yield from mapper(*values)
 
-        yield from _frames(records(), ["key", "value"])
+        yield from _batches(records(), arrow_schema)
 
-    return df.select(*inputs).mapInPandas(run, out_schema)
+    return df.select(*inputs).mapInArrow(run, out_schema)
 
 
-def _stream_groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Any, Iterator[Any]]]:
+def _stream_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Any, Iterator[Any]]]:
     """Yield ``(key, values)`` for consecutive equal keys across batches."""
 
     def pairs():
-        for pdf in batches:
-            yield from zip(pdf["key"].tolist(), pdf["value"].tolist())
+        for batch in batches:
+            yield from zip(batch["key"].to_pylist(), batch["value"].to_pylist())
 
     for key, group in itertools.groupby(pairs(), key=lambda kv: kv[0]):
         yield key, (v for _, v in group)
 
 
-def _fold(reducer: Reducer, schema: T.StructType) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    names = schema.fieldNames()
+def _fold(reducer: Reducer, schema: T.StructType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for key, values in _stream_groups(batches):
                 yield from reducer(key, values)
 
-        yield from _frames(rows(), names)
+        yield from _batches(rows(), arrow_schema)
 
     return run
 
@@ -117,9 +121,9 @@ def custom_reduce(
     spark = pairs.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if combiner is not None:
-        pairs = pairs.sortWithinPartitions("key").mapInPandas(_fold(combiner, pairs.schema), pairs.schema)
+        pairs = pairs.sortWithinPartitions("key").mapInArrow(_fold(combiner, pairs.schema), pairs.schema)
     ordered = pairs.repartition(n, "key").sortWithinPartitions("key")
-    return ordered.mapInPandas(_fold(reducer, schema), schema)
+    return ordered.mapInArrow(_fold(reducer, schema), schema)
 
 
 def map_reduce(

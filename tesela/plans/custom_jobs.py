@@ -21,7 +21,6 @@ from tesela.operators.mapreduce import (
     distinct_values,
     sum_values,
 )
-from tesela.sources.sinks import write_postings
 from tesela.plans.text_jobs import corpus_lines
 
 # Runs of Unicode letters, digits and underscores, and the Spanish words among them.
@@ -68,11 +67,6 @@ def map_reduce_postings(lines: DataFrame, mapper=word_doc_map, reducer=distinct_
     return index.select(F.col("key").alias("word"), "docs")
 
 
-def postings_to_text(index: DataFrame, path: str) -> None:
-    """Write the index as ``word: ['a.txt', 'b.txt']`` lines."""
-    write_postings(index, path)
-
-
 def custom_map_reduce_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spanish word count computed by user map and reduce steps."""
     return map_reduce_wordcount(corpus_lines(spark, data_dir))

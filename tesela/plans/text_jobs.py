@@ -134,13 +134,13 @@ def word_bigrams_job(lines: DataFrame) -> DataFrame:
 def tfidf_top_terms_job(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most distinctive words of each doc: tf * ln(N / df).
 
-    The term counts feed three branches (scores, document frequencies and the
-    document count), so they are written once to the shared checkpoint folder
-    rather than tokenizing the corpus three times.
+    ``N`` counts every doc, also one without words. The term counts feed two
+    branches (scores and document frequencies), so they are written once to the
+    shared checkpoint folder rather than tokenizing the corpus twice.
     """
     tf = cut_lineage(doc_term_counts(lines))
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tf.select(F.count_distinct("doc")).scalar()
+    n_docs = lines.select(F.count_distinct(base_name("path", UNKNOWN_DOC))).scalar()
     scored = tf.join(df, "word").select(
         "doc",
         "word",
@@ -273,7 +273,7 @@ def merge_partial_counts_job(shards: DataFrame) -> DataFrame:
     """Sum well-formed partial counts per exact key across all shards."""
     parsed = parse_key_value(shards, record="record").select("key", integer_value("value").alias("n"))
     valid = parsed.where(F.col("n").isNotNull())
-    return valid.groupBy("key").agg(F.sum("n").cast("bigint").alias("total"))
+    return valid.groupBy("key").agg(F.sum(F.col("n").cast("decimal(38,0)")).cast("bigint").alias("total"))
 
 
 # ---------------------------------------------------------------------------
@@ -479,7 +479,7 @@ WITH occ AS (
 ), df AS (
   SELECT word, count(*) AS df FROM tf GROUP BY word
 ), n AS (
-  SELECT count(DISTINCT doc) AS n FROM tf
+  SELECT count(DISTINCT {DOC_NAME_SQL}) AS n FROM corpus_lines
 ), scored AS (
   SELECT tf.doc, tf.word, tf.tf, tf.tf * ln(CAST(n.n AS DOUBLE) / df.df) AS score
   FROM tf JOIN df USING (word), n

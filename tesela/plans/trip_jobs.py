@@ -228,7 +228,7 @@ def top_routes_report(trips: DataFrame, zones: DataFrame, k: int = 20) -> DataFr
     )
     pu = zones.select(F.col("location_id").alias("pu_location_id"), F.col("zone").alias("pu_zone"))
     do = zones.select(F.col("location_id").alias("do_location_id"), F.col("zone").alias("do_zone"))
-    named = top.join(F.broadcast(pu), "pu_location_id", "left").join(F.broadcast(do), "do_location_id", "left")
+    named = top.join(pu, "pu_location_id", "left").join(do, "do_location_id", "left")
     return named.select("pu_location_id", "do_location_id", "pu_zone", "do_zone", "trips", "avg_amount")
 
 

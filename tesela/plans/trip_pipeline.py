@@ -59,7 +59,8 @@ def write_clean_trips(trips: DataFrame, location: str, fmt: str = "parquet", mod
     if fmt == "tsv":
         write_tsv(grouped, location, partition_by=PARTITION_COLUMNS, mode=mode)
     else:
-        grouped.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(location)
+        writer = grouped.write.mode(mode).option("partitionOverwriteMode", "static")
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(location)
 
 
 def read_clean_trips(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:

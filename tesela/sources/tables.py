@@ -43,7 +43,7 @@ def store_table(
     """
     spark = df.sparkSession
     drop_table(spark, name)
-    writer = df.write.mode("overwrite").format(fmt).option("path", location)
+    writer = df.write.mode("overwrite").format(fmt).option("path", location).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -84,10 +84,18 @@ def inverted_index_stream(
     return _run(index, table, checkpoint, available_now)
 
 
+def table_files(data_dir: str, table: str) -> str:
+    """Pattern for a stored table, be it one file or a folder of part files.
+
+    A stream accepts a plain path only if it is a folder; a pattern can be both.
+    """
+    return f"{data_dir}/{table}.parque[t]"
+
+
 def streaming_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``corpus_lines`` files of ``data_dir`` and return the final counts."""
     root = work_dir(spark, "stream-wordcount")
-    query = word_count_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="corpus_lines*.parquet")
+    query = word_count_stream(spark, table_files(data_dir, "corpus_lines"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return VersionedTable(spark, f"{root}/table", "word string, total bigint").read()
 
@@ -96,7 +104,7 @@ def streaming_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``corpus_lines`` files of ``data_dir`` and return the final index."""
     root = work_dir(spark, "stream-index")
     query = inverted_index_stream(
-        spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="corpus_lines*.parquet"
+        spark, table_files(data_dir, "corpus_lines"), f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
     return VersionedTable(spark, f"{root}/table", "word string, docs array<string>").read()

@@ -18,18 +18,23 @@ from tesela.operators.incremental import VersionedTable
 from tesela.plans.trip_jobs import CLEANED_TRIPS_CTE, ROUND2_SQL, EXACT_SUM_SQL, clean_trips
 from tesela.plans.trip_pipeline import read_clean_trips
 from tesela.session import work_dir
-from tesela.sources.trips import PARTITION_COLUMNS, RAW_SCHEMA
-from tesela.streaming.text_streams import _run
+from tesela.sources.trips import PARTITION_COLUMNS, bind_positional
+from tesela.streaming.text_streams import _run, table_files
 
 
 def read_trip_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream raw trip Parquet files under the declared raw schema."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """Stream raw trip Parquet files under the declared raw schema, bound by position.
+
+    The files present at the start show the stored column names; later files
+    must use the same ones.
+    """
+    stored = spark.read.option("pathGlobFilter", glob) if glob else spark.read
+    reader = spark.readStream.schema(stored.parquet(source).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source)
+    return bind_positional(reader.parquet(source))
 
 
 def clean_append_stream(
@@ -112,7 +117,7 @@ def sliding_zone_stream(
 def trips_stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``trip_records`` files of ``data_dir`` into a cleaned table."""
     root = work_dir(spark, "stream-clean")
-    query = clean_append_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="trip_records*.parquet")
+    query = clean_append_stream(spark, table_files(data_dir, "trip_records"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return read_clean_trips(spark, f"{root}/table")
 
@@ -120,7 +125,7 @@ def trips_stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``trip_records`` files of ``data_dir`` into hourly windows."""
     root = work_dir(spark, "stream-hourly")
-    query = hourly_windows_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="trip_records*.parquet")
+    query = hourly_windows_stream(spark, table_files(data_dir, "trip_records"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return VersionedTable(
         spark, f"{root}/table", "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double"
@@ -130,7 +135,7 @@ def trips_stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame
 def trips_stream_sliding_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``trip_records`` files of ``data_dir`` into sliding zone windows."""
     root = work_dir(spark, "stream-sliding")
-    query = sliding_zone_stream(spark, data_dir, f"{root}/table", f"{root}/checkpoint", glob="trip_records*.parquet")
+    query = sliding_zone_stream(spark, table_files(data_dir, "trip_records"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return VersionedTable(
         spark, f"{root}/table", "window_start timestamp_ntz, window_end timestamp_ntz, pulocationid int, trips bigint"
