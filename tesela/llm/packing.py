@@ -37,7 +37,7 @@ SEARCH_STEPS = 20_000
 # Parts in which the pieces of one length are ranked.
 RANK_PARTS = 256
 # Words whose ids a task keeps.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 
 
 class WordIds(dict):

@@ -42,12 +42,12 @@ GRAM = 12
 BEFORE = LENGTH - GRAM
 KEY = LENGTH + BEFORE
 # Text sorted into one run, and text per merging task, in bytes.
-RUN_BYTES = 8_000_000
-MERGE_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
+MERGE_BYTES = 4_000_000
 # Text whose anchors are found at a time, in bytes.
 ANCHORED_BYTES = 1_000_000
 # Suffixes whose windows are compared at a time, at least.
-COMPARED = 100_000
+COMPARED = 20_000
 
 
 class Suffixes(NamedTuple):
@@ -300,6 +300,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             rows = np.empty(len(order), np.int64)
             rows[np.argsort(order, kind="stable")] = np.arange(len(order))
             found = Suffixes(*map(np.concatenate, zip(*(f for _, f in read)))).take(rows)
+            read.clear()
             edges = np.flatnonzero(shared < GRAM)  # windows on either side differ
             edges = np.append(edges[np.searchsorted(edges, np.arange(0, len(order), COMPARED))[:-1]] if len(order) > COMPARED else [0], len(order))
             for a, b in zip(edges[:-1], edges[1:]):

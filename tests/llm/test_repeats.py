@@ -44,7 +44,7 @@ def odd_texts():
     return list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("run_bytes, merge_bytes", [(500, 3000), (12_000_000, 8_000_000)])
+@pytest.mark.parametrize("run_bytes, merge_bytes", [(500, 3000), (4_000_000, 4_000_000)])
 def test_cut_bytes_equal_brute_force(table, monkeypatch, run_bytes, merge_bytes):
     monkeypatch.setattr(repeats, "RUN_BYTES", run_bytes)
     monkeypatch.setattr(repeats, "MERGE_BYTES", merge_bytes)
