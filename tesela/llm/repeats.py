@@ -214,16 +214,17 @@ def merge(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[in
     while known[winner] >= 0:
         order.append(winner)
         prefixes.append(known[winner])
-        key[winner], known[winner] = next(sources[winner], ended)
+        key[winner], own = next(sources[winner], ended)
+        known[winner] = own
         node = (winner + leaves) // 2
         while node:
             other = losers[node]
-            if known[winner] > known[other]:
-                pass
-            elif known[winner] < known[other]:
-                winner, losers[node] = other, winner
-            else:
+            theirs = known[other]
+            if own < theirs:
+                losers[node], winner, own = winner, other, theirs
+            elif own == theirs:
                 winner, losers[node] = play(winner, other)
+                own = known[winner]
             node //= 2
     return order, prefixes
 
