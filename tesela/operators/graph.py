@@ -39,7 +39,7 @@ def pagerank(
     check_every: int = 10,
 ) -> DataFrame:
     """Rank nodes of ``edges(src, dst, w)``; returns ``node, rank`` summing to 1."""
-    weighted = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
+    weighted = cut_lineage(edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w")))
     out = weighted.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out"))
     nodes = cut_lineage(
         weighted.select(F.col("src").alias("node")).union(weighted.select(F.col("dst").alias("node"))).distinct()

@@ -12,17 +12,22 @@ partial row per map task rather than one row per occurrence.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesela.functions.text import UNKNOWN_DOC, base_name, is_blank, path_segment, tokenize
 from tesela.operators.relational import top_n_per_group
 from tesela.operators.similarity import similar_pairs
-from tesela.session import cut_lineage, spread
+from tesela.session import cut_lineage, spread, work_dir
 from tesela.sources.sinks import tsv_record, write_postings, write_sorted_shards, write_tsv
 from tesela.sources.tables import read_table, store_table
 from tesela.sources.text import integer_value, parse_key_value
 
+# Parts in which the documents of one word are joined with its document frequency.
+JOIN_PARTS = 16
+
 # ---------------------------------------------------------------------------
 # Building blocks
 
@@ -139,9 +144,11 @@ def tfidf_top_terms_job(lines: DataFrame, k: int = 10) -> DataFrame:
     shared checkpoint folder rather than tokenizing the corpus twice.
     """
     tf = cut_lineage(doc_term_counts(lines))
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Every document holds the commonest words, so each word is joined in several parts.
+    part = F.pmod(F.xxhash64("doc"), F.lit(JOIN_PARTS)).alias("part")
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
     n_docs = lines.select(F.count_distinct(base_name("path", UNKNOWN_DOC))).scalar()
-    scored = tf.join(df, "word").select(
+    scored = tf.select("*", part).join(df, ["word", "part"]).select(
         "doc",
         "word",
         F.col("count").alias("tf"),
@@ -165,32 +172,31 @@ def top_words_per_doc_job(lines: DataFrame, k: int = 5) -> DataFrame:
 def corpus_file_stats_job(lines: DataFrame) -> DataFrame:
     """Per-file line, blank-line, character and word statistics.
 
-    A file loaded twice is counted once: each (path, line_no) counts once.
+    A file loaded twice is counted once: each (path, line_no) counts once. Every
+    line gives one row without a word, which carries its own figures, and one
+    per word; both are added up per file and word in a single pass.
     """
-    unique = lines.dropDuplicates(["path", "line_no"]).select(
-        "path", "line", tokenize("line", "spanish").alias("words")
-    )
-    sizes = unique.groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_blank("line")).alias("blank_lines"),
-        F.sum(F.length("line")).cast("bigint").alias("chars"),
-        F.max(F.length("line")).cast("int").alias("max_line_chars"),
-        F.sum(F.size("words")).cast("bigint").alias("words"),
+    words = F.coalesce(tokenize("line", "spanish"), F.array().cast("array<string>"))
+    entries = lines.dropDuplicates(["path", "line_no"]).select(
+        "path",
+        is_blank("line").alias("blank"),
+        F.length("line").alias("size"),
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), words)).alias("word"),
     )
-    vocab = (
-        unique.select("path", F.explode("words").alias("word"))
-        .distinct()
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    per_word = entries.groupBy("path", "word").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("blank").alias("blank"),
+        F.sum("size").alias("chars"),
+        F.max("size").alias("longest"),
     )
-    return sizes.join(vocab, "path", "left").select(
-        "path",
-        "lines",
-        "blank_lines",
-        "chars",
-        "max_line_chars",
-        "words",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+    of_lines, of_words = F.col("word").isNull(), F.col("word").isNotNull()
+    return per_word.groupBy("path").agg(
+        F.sum(F.when(of_lines, F.col("n"))).alias("lines"),
+        F.sum(F.when(of_lines, F.col("blank"))).alias("blank_lines"),
+        F.sum(F.when(of_lines, F.col("chars"))).alias("chars"),
+        F.max(F.when(of_lines, F.col("longest"))).alias("max_line_chars"),
+        F.sum(F.when(of_words, F.col("n")).otherwise(0)).alias("words"),
+        F.count_if(of_words).alias("distinct_words"),
     )
 
 
@@ -681,6 +687,41 @@ def store_text_table(
     return stored
 
 
+def run_text_reports(lines: DataFrame, destination: str) -> DataFrame:
+    """Build the word counts and indexes of a corpus and export each as text.
+
+    Every report gets its own folder below ``destination``; the two over plain
+    letters are also stored as tables there. All are replaced on each run.
+    Returns the exported lines as ``job, line``.
+    """
+    root = destination.rstrip("/")
+    write_wordcount_spanish(lines, f"{root}/wordcount_spanish")
+    write_inverted_index_spanish(lines, f"{root}/inverted_index_spanish")
+    counts = store_table(wordcount_letters_job(lines), "wordcount_letters", f"{root}/tables/wordcount_letters")
+    write_tsv(most_frequent_first(counts), f"{root}/wordcount_letters")
+    index = store_table(inverted_index_letters_job(lines), "inverted_index_letters", f"{root}/tables/inverted_index_letters")
+    write_tsv(index.orderBy("word"), f"{root}/inverted_index_letters")
+    names = ["wordcount_spanish", "wordcount_letters", "inverted_index_spanish", "inverted_index_letters"]
+    read = lines.sparkSession.read.option("lineSep", "\n")
+    exported = [read.text(f"{root}/{name}").select(F.lit(name).alias("job"), F.col("value").alias("line")) for name in names]
+    return reduce(DataFrame.unionByName, exported)
+
+
+def text_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole text run over ``corpus_lines``, exported to a fresh work folder."""
+    return run_text_reports(corpus_lines(spark, data_dir), work_dir(spark, "text-reports"))
+
+
+TEXT_REPORTS_RUN_SQL = f"""
+SELECT 'wordcount_spanish' AS job, word || chr(9) || total AS line FROM ({WORDCOUNT_SPANISH_SQL})
+UNION ALL SELECT 'wordcount_letters', word || chr(9) || total FROM ({WORDCOUNT_LETTERS_SQL})
+UNION ALL SELECT 'inverted_index_letters', word || chr(9) || docs FROM ({INVERTED_INDEX_LETTERS_SQL})
+UNION ALL SELECT 'inverted_index_spanish',
+  word || ': [' || array_to_string(list_transform(docs, lambda d: '''' || d || ''''), ', ') || ']'
+FROM ({INVERTED_INDEX_SPANISH_SQL})
+"""
+
+
 def write_merged_counts(shards: DataFrame, destination: str) -> DataFrame:
     """Merge partial counts and write ``key<TAB>total`` text sorted by key."""
     totals = merge_partial_counts_job(shards)

@@ -9,7 +9,7 @@ pushed down, and only the columns a report uses are read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tesela.functions.trips import (
@@ -348,11 +348,63 @@ def approx_percentiles_by_hour_report(trips: DataFrame) -> DataFrame:
 
 
 def median_by_hour_report(trips: DataFrame) -> DataFrame:
-    """Exact median total and distance per pickup hour."""
-    return trips.groupBy("pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.median("total_amount").alias("median_amount"),
-        F.median("trip_distance").alias("median_distance"),
+    """Exact median total and distance per pickup hour.
+
+    Equal values are counted before the shuffle and the middle is found from
+    running counts over sorted values, which can spill to disk.
+    """
+    measures = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in ("total_amount", "trip_distance")])
+    )
+    counts = (
+        trips.select("pickup_hour", measures.alias("m"))
+        .groupBy("pickup_hour", "m.measure", "m.value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    known = Window.partitionBy("pickup_hour", "measure", F.isnull("value"))
+    ranked = counts.withColumn("upto", F.sum("n").over(known.orderBy("value"))).withColumn("of", F.sum("n").over(known))
+
+    def median(measure: str) -> Column:
+        def value_at(rank: Column) -> Column:
+            found = (F.col("measure") == measure) & (F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank)
+            return F.max(F.when(found, F.col("value")))
+
+        return (value_at(F.floor((F.col("of") + 1) / 2)) + value_at(F.floor(F.col("of") / 2) + 1)) / 2
+
+    return ranked.groupBy("pickup_hour").agg(
+        F.sum(F.when(F.col("measure") == "total_amount", F.col("n"))).alias("trips"),
+        median("total_amount").alias("median_amount"),
+        median("trip_distance").alias("median_distance"),
+    )
+
+
+def fleet_in_use_report(trips: DataFrame) -> DataFrame:
+    """Taxis under way at once, at most, and seconds driven in each clock hour.
+
+    Counts trips of more than 0 and at most 180 minutes. Each is cut at the full
+    hours and leaves one start and one end per hour; these are added up per
+    second, so an hour never has more than 3601 rows to run through.
+    """
+    start, end = (F.unix_seconds(F.col(c).cast("timestamp")) for c in ("pickup_ts", "dropoff_ts"))
+    spans = trips.select(start.alias("start"), end.alias("end")).where("end > start AND end - start <= 180 * 60")
+    hours = F.sequence(F.expr("start - pmod(start, 3600)"), F.expr("end - 1 - pmod(end - 1, 3600)"), F.lit(3600).cast("long"))
+    edges = F.array(
+        F.struct(F.greatest("start", "hour").alias("second"), F.lit(1).alias("step")),
+        F.struct(F.least("end", F.col("hour") + 3600).alias("second"), F.lit(-1).alias("step")),
+    )
+    steps = (
+        spans.select("start", "end", F.explode(hours).alias("hour"))
+        .select("hour", F.explode(edges).alias("edge"))
+        .groupBy("hour", "edge.second")
+        .agg(F.sum("edge.step").alias("step"))
+    )
+    running = F.sum("step").over(Window.partitionBy("hour").orderBy("second"))
+    hour_start = F.timestamp_add("SECOND", F.col("hour"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return (
+        steps.withColumn("under_way", running)
+        .groupBy("hour")
+        .agg(F.max("under_way").alias("peak_trips"), (-F.sum(F.col("step") * (F.col("second") - F.col("hour")))).alias("busy_seconds"))
+        .select(hour_start.alias("hour_start"), "peak_trips", "busy_seconds")
     )
 
 
@@ -563,6 +615,11 @@ def trips_approx_percentiles_by_hour(spark: SparkSession, data_dir: str) -> Data
     return approx_percentiles_by_hour_report(cleaned_trips(spark, data_dir))
 
 
+def trips_fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak number of trips under way and busy seconds per clock hour."""
+    return fleet_in_use_report(cleaned_trips(spark, data_dir))
+
+
 def trips_median_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median total and distance per hour."""
     return median_by_hour_report(cleaned_trips(spark, data_dir))
@@ -619,6 +676,25 @@ c AS (
   FROM c
 )"""
 
+TRIPS_FLEET_IN_USE_SQL = f"""
+WITH {CLEANED_TRIPS_CTE},
+s AS (
+  SELECT CAST(epoch(pickup_ts) AS BIGINT) AS b, CAST(epoch(dropoff_ts) AS BIGINT) AS e FROM t
+  WHERE dropoff_ts > pickup_ts AND epoch(dropoff_ts) - epoch(pickup_ts) <= 10800
+), h AS (
+  SELECT hour, greatest(b, hour) AS b, least(e, hour + 3600) AS e
+  FROM (SELECT b, e, unnest(range(b // 3600 * 3600, e, 3600)) AS hour FROM s)
+), steps AS (
+  SELECT hour, moment, sum(step) AS step
+  FROM (SELECT hour, b AS moment, 1 AS step FROM h UNION ALL SELECT hour, e, -1 FROM h) GROUP BY hour, moment
+), peaks AS (
+  SELECT hour, max(n) AS peak FROM (SELECT hour, sum(step) OVER (PARTITION BY hour ORDER BY moment) AS n FROM steps) GROUP BY hour
+)
+SELECT make_timestamp(hour * 1000000) AS hour_start, CAST(any_value(peak) AS BIGINT) AS peak_trips,
+       CAST(sum(e - b) AS BIGINT) AS busy_seconds
+FROM h JOIN peaks USING (hour) GROUP BY hour
+"""
+
 TRIPS_CLEAN_SQL = f"""
 WITH {CLEANED_TRIPS_CTE}
 SELECT vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_distance, payment_type, total_amount,

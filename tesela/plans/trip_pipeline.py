@@ -26,11 +26,12 @@ from tesela.plans.trip_jobs import (
 )
 from tesela.session import work_dir
 from tesela.sources.sinks import export_tables, tsv_record, write_tsv
-from tesela.sources.tables import create_external_table, drop_table, store_table, table_path
+from tesela.sources.tables import create_external_table, quote_name, store_table, table_path
 from tesela.sources.trips import (
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
     PARTITION_COLUMNS,
+    RAW_COLUMNS,
     bind_positional,
     read_partitioned_tsv,
     read_trips_positional,
@@ -88,14 +89,22 @@ def load_trip_batch(raw_batch: DataFrame, location: str, fmt: str = "parquet") -
         writer.partitionBy(*PARTITION_COLUMNS).parquet(location)
 
 
-def declare_raw_trips(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Declare an external table over raw trip files; dropping it keeps them.
+def declare_raw_trips(spark: SparkSession, name: str, *locations: str) -> DataFrame:
+    """Declare raw trip files as one catalog view with the 18 declared columns.
 
-    Columns are bound to the declared 18-column schema by position.
+    Parquet tables bind columns by name, so the view binds them by position
+    instead; SQL then works whatever the producers named or typed them. Each
+    location holds files that share one layout. Dropping the view keeps them.
     """
-    drop_table(spark, name)
-    spark.catalog.createTable(name, path=location, source="parquet")
-    return bind_positional(spark.table(name))
+    parts = []
+    for location in locations:
+        files = spark.read.parquet(location)
+        bind_positional(files)  # fails if columns are missing
+        quoted = ["`" + column.replace("`", "``") + "`" for column in files.columns]
+        columns = ", ".join(f"CAST({column} AS {kind}) AS {declared}" for column, (declared, kind) in zip(quoted, RAW_COLUMNS))
+        parts.append(f"SELECT {columns} FROM parquet.`{location}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {' UNION ALL '.join(parts)}")
+    return spark.table(name)
 
 
 def declare_clean_tsv_table(spark: SparkSession, name: str, location: str) -> DataFrame:

@@ -20,13 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
+    """A table name, possibly with its database, quoted for SQL."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table's catalog entry if present; its files are kept."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
 
 def store_table(
@@ -67,11 +68,11 @@ def create_external_table(
         opts = f" OPTIONS ({pairs})"
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
-        f"CREATE TABLE {_quote(name)} ({schema}) USING {fmt}{opts}{parts} "
+        f"CREATE TABLE {quote_name(name)} ({schema}) USING {fmt}{opts}{parts} "
         f"LOCATION '{_escape(location)}'"
     )
     if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")
     return spark.table(name)
 
 

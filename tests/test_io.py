@@ -237,14 +237,19 @@ def test_quarantine_and_clean_written_in_one_run(spark, scratch, sf001):
 
 def test_declared_raw_table_binds_by_position_and_keeps_files(spark, scratch, sf001):
     from tesela.plans.trip_pipeline import declare_raw_trips
-    from tesela.sources.tables import drop_table
 
     raw = read_table(spark, sf001, "trip_records")
     path = os.path.join(scratch, "raw")
-    raw.toDF(*[c.upper() for c in raw.columns]).write.parquet(path)
+    raw.toDF(*[f"field {i}" for i in range(len(raw.columns))]).write.parquet(path)
     table = declare_raw_trips(spark, "tesela_test_raw", path)
     assert table.columns == RAW_NAMES and table.count() == raw.count()
-    drop_table(spark, "tesela_test_raw")
+    paid = spark.sql("SELECT count(*) FROM tesela_test_raw WHERE total_amount > 0").first()[0]
+    assert paid == raw.where("total_amount > 0").count()
+    spark.sql("DROP VIEW tesela_test_raw")
+    with pytest.raises(ValueError):
+        few = os.path.join(scratch, "few")
+        raw.select("vendorid").write.parquet(few)
+        declare_raw_trips(spark, "tesela_test_raw", path, few)
     assert spark.read.parquet(path).count() == raw.count()
 
 
