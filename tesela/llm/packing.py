@@ -265,33 +265,32 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, steps: int = SEARCH_STEPS)
         .select(*pieces.columns, "rank")
     )
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = places.value
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        table, length, rank = places.value, length.to_numpy(), rank.to_numpy()
         keys = table["length"].to_numpy() << 48 | table["first"].to_numpy()
-        for frame in frames:
-            rank, length = frame.pop("rank").to_numpy(), frame["length"].to_numpy()
-            row = table.iloc[np.searchsorted(keys, length << 48 | rank, "right") - 1]
-            turn, slot = np.divmod(rank - row["first"].to_numpy(), row["uses"].to_numpy())
-            yield frame.assign(
-                sequence_id=row["sequence"].to_numpy() + turn, offset=row["offset"].to_numpy() + slot * length
-            )
+        row = table.iloc[np.searchsorted(keys, length << 48 | rank, "right") - 1]
+        turn, slot = np.divmod(rank - row["first"].to_numpy(), row["uses"].to_numpy())
+        return pd.DataFrame({"sequence_id": row["sequence"].to_numpy() + turn, "offset": row["offset"].to_numpy() + slot * length})
 
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, f"{names}, sequence_id long, offset long")
+    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Pack the token pieces of ``docs``; see :func:`cut_into_pieces` and :func:`pack`.
 
-    Instead of its ids a piece carries their unsigned CRC-32, ``ids_crc32``.
-    ``tokenizer_file`` is a path on the machine that plans the job.
+    A piece keeps its ``ids``, so a sequence is the ids of its pieces in the order
+    of ``offset``. ``tokenizer_file`` is a path on the machine that plans the job.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer = f.read()
-    pieces = cut_into_pieces(docs, tokenizer, capacity)
-    return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), capacity)
+    return pack(stored(cut_into_pieces(docs, tokenizer, capacity), "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4096 tokens of the public 49k word vocabulary."""
-    return pack_documents(read_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """All documents packed into sequences of 4096 tokens of the public 49k word vocabulary.
+
+    Instead of its ids a piece carries their unsigned CRC-32, ``ids_crc32``.
+    """
+    packed = pack_documents(read_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -25,6 +25,7 @@ def test_each_stage_takes_effect_and_packing_holds_what_is_left(spark, data_root
     assert changed.count() > 0 and docs.where("n_chars <> length(text)").count() == 0
     packed = corpus_pipeline.run(spark, data_dir)
     assert packed.where("piece = 0").count() == sizes[-1]
+    assert packed.where("length(ids) = 4 * length").count() == packed.count()
 
 
 def test_empty_documents_pass_through(spark, data_root):

@@ -72,8 +72,8 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(table, tokenizer_fi
         ids = whole.encode(text or "", add_special_tokens=False).ids + [1]
         for k in range(0, len(ids), 64):
             part = ids[k : k + 64]
-            want[i, k // 64] = (k, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in got} == want and len(got) == len(want)
+            want[i, k // 64] = (k, len(part), np.array(part, "<u4").tobytes())
+    assert {(r.doc_id, r.piece): (r.start, r.length, bytes(r.ids)) for r in got} == want and len(got) == len(want)
 
     sequences = defaultdict(list)
     for r in got:
@@ -87,5 +87,13 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(table, tokenizer_fi
     assert len(sequences) <= -(-sum(length for _, length, _ in want.values()) // 64) + 1
 
 
+def test_digests_are_those_of_the_packed_ids(spark, data_root, tokenizer_file):
+    data_dir = os.path.join(data_root, "odd")
+    packed = packing.pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file).collect()
+    assert all(len(r.ids) == 4 * r.length for r in packed)
+    want = Counter((r.doc_id, r.piece, r.length, zlib.crc32(r.ids)) for r in packed)
+    assert Counter((r.doc_id, r.piece, r.length, r.ids_crc32) for r in packing.packed_documents(spark, data_dir).collect()) == want
+
+
 def test_empty_table_gives_no_rows(table, tokenizer_file):
     assert packing.pack_documents(table([], "doc_id long, text string"), tokenizer_file).collect() == []
