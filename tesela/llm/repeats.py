@@ -302,8 +302,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             rows[np.argsort(order, kind="stable")] = np.arange(len(order))
             found = Suffixes(*map(np.concatenate, zip(*(f for _, f in read)))).take(rows)
             read.clear()
-            edges = np.flatnonzero(shared < GRAM)  # windows on either side differ
-            edges = np.append(edges[np.searchsorted(edges, np.arange(0, len(order), COMPARED))[:-1]] if len(order) > COMPARED else [0], len(order))
+            edges = np.append(np.flatnonzero(shared < GRAM), len(order))  # windows on either side differ
+            starts = np.arange(0, max(len(order) - COMPARED, 0) + 1, COMPARED)
+            edges = np.unique(np.append(edges[np.searchsorted(edges, starts)], len(order)))
             for a, b in zip(edges[:-1], edges[1:]):
                 doc, start = repeated_windows(found.take(slice(a, b)), np.concatenate([[0], shared[a + 1 : b]]))
                 out.append(np.stack(spans(doc, start, start + LENGTH)))

@@ -61,6 +61,12 @@ def test_sample_documents_equal_brute_force(spark, data_root):
     assert got == plain([(r.doc_id, r.text) for r in docs.collect()])
 
 
+def test_one_long_run_of_equal_characters(table):
+    texts = [(1, "x" * 60_000), (2, "a" * 60 + "x" * 60)]
+    got = repeats.repeat_digests(table(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == plain(texts)
+
+
 def test_loser_tree_merges_runs_and_finds_common_prefixes():
     rnd = random.Random(5)
     for count in (1, 2, 3, 7, 16):
