@@ -39,6 +39,8 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr br".split()
 )
 BOILERPLATE_TAGS = frozenset("nav aside header footer form".split())
+# Elements that are no article whatever they hold.
+_NEVER_ARTICLE = frozenset("nav aside header footer".split())
 # Class, id and role words of parts that are not the article.
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
@@ -77,10 +79,47 @@ def _open(parent: Container, tag: str, attributes: str) -> Container:
     words = set(_WORD.findall(" ".join([*classes, next(filter(None, role.groups()), "") if role else ""]).lower()))
     article = tag in ("article", "main") or bool(words & ARTICLE_WORDS)
     inner_header = tag == "header" and parent.article  # the heading of an article, not of the site
-    boilerplate = tag in BOILERPLATE_TAGS and not inner_header or bool(words & BOILERPLATE_WORDS) and tag != "body"
+    boilerplate = tag in BOILERPLATE_TAGS and not inner_header or bool(words & BOILERPLATE_WORDS) and tag not in ("body", "article", "main")
     return Container(tag, f"{parent.path}/{label}", boilerplate, article)
 
 
+def _keep_wrappers(found: list[Block]) -> list[Block]:
+    """``found`` with forms and marked containers around the article no longer boilerplate.
+
+    Some layouts put the whole page into a form or name a wrapper after the
+    sidebar in it. Such a container holds most of the page's unlinked text. So may
+    a long list of comments, but then the article stands outside.
+    """
+    sizes = [max(len(b.text) - b.linked, 0) for b in found]
+    held: dict[int, int] = {}
+    for block, size in zip(found, sizes):
+        for c in block.containers:
+            if c.boilerplate and c.tag not in _NEVER_ARTICLE:
+                held[id(c)] = held.get(id(c), 0) + size
+    kept: dict[int, Container] = {}
+    for key, size in held.items():  # outer containers come first
+        if 2 * size <= sum(sizes):
+            continue
+        around: set[int] = set()
+        marked_inside = marked_outside = False
+        outside = 0
+        for block in found:
+            ids = [*map(id, block.containers)]
+            if key in ids:
+                at = ids.index(key)
+                around.update(ids[:at])
+                marked_inside |= any(c.article for c in block.containers[at:]) and not any(c.boilerplate for c in block.containers[at + 1 :])
+        for block, own in zip(found, sizes):
+            if not any(id(c) == key or c.boilerplate and id(c) not in kept for c in block.containers):
+                outside += own
+                marked_outside |= own > 0 and any(c.article and id(c) not in around for c in block.containers)
+        if not marked_outside and (marked_inside or 10 * outside < size):
+            kept[key] = next(c for b in found for c in b.containers if id(c) == key)._replace(boilerplate=False)
+    if not kept:
+        return found
+    return [b._replace(containers=tuple(kept.get(id(c), c) for c in b.containers)) for b in found]
+
+
 def blocks(page: str | None) -> list[Block]:
     """Text blocks of a page in order; white space inside a block is one blank."""
     page = page or ""
@@ -119,7 +158,7 @@ def blocks(page: str | None) -> list[Block]:
                 pass
     parts.append(page[at:])
     flush()
-    return found
+    return _keep_wrappers(found)
 
 
 def votes(found: list[Block]) -> dict[str, float]:

@@ -35,6 +35,23 @@ def test_article_without_what_surrounds_it(table):
     assert [got[i].text for i in (20, 21, 22, 23)] == ["", "", f"just text\n{TEXT.strip()}", ""]
 
 
+def test_articles_inside_forms_and_wrappers_named_after_other_parts():
+    article = f"<h1>Title</h1><p>{TEXT * 5}</p>"
+    menu, side = "<div class=menu><a href='/'>Start</a> here</div>", f"<div class=sidebar><p>{TEXT}</p></div>"
+    comments = f"<div id=comments><p>{TEXT * 20}</p></div>"
+    layouts = [
+        f"<form id=aspnetForm>{menu}<div class=x>{article}</div>{side}</form>",
+        f"<form id=aspnetForm>{menu}<div class=story>{article}</div>{comments}</form>",
+        f"{menu}<div class='content-sidebar-wrap'><main>{article}</main>{side}</div>",
+        f"{menu}<div class='has-sidebar'><div class=x>{article}</div>{side}</div>",
+        f"{menu}<article class='post category-social'>{article}</article>{comments}",
+        f"{menu}<div class=x>{article}</div>{comments}",
+    ]
+    for body in layouts:
+        page_text = f"<html><body>{body}<footer>{TEXT}</footer></body></html>"
+        assert html_text.extract(page_text, None) == f"Title\n{(TEXT * 5).strip()}", body
+
+
 def test_a_page_with_little_text_follows_its_host(table):
     long = f"<p>{TEXT * 5}</p>"
     extra = "<div class=box-{0}><p>" + TEXT + "</p></div>"
