@@ -2,14 +2,16 @@
 
 A text and a known licence are the same if they have the same canonical form:
 letter case, punctuation, spacing and copyright lines are dropped and equivalent
-spellings made one. Canonical forms are compared by digest in a hash join. Both
-a whole document and each of its lines are looked up, so a document is found
-when it is a licence and when it carries a licence notice.
+spellings made one. Canonical forms are compared by digest in a hash join. A
+whole document, each of its paragraphs and each of its lines are looked up, so a
+document is found when it is a licence and when it carries a licence notice, on
+one line or as the header of a file.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tesela.llm.tables import read_documents
 
-# Full licence texts by SPDX identifier.
+# Full licence texts by SPDX identifier; longer ones are in the folder licence_texts.
 LICENCE_TEXTS = {
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -84,6 +86,49 @@ LICENCE_TEXTS["BSD-3-Clause"] = LICENCE_TEXTS["BSD-2-Clause"].replace(
     1,
 )
 
+LONG_TEXTS = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+# Licences are also passed on without what follows this line, the advice on how to apply them.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# Paragraphs that state the licence in the usual header of a file.
+_APACHE_HEADER = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+    "License. You may obtain a copy of the License at"
+)
+_APACHE_ADDRESS = "://www.apache.org/licenses/LICENSE-2.0"
+_APACHE_REST = (
+    'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" '
+    "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+    "governing permissions and limitations under the License."
+)
+HEADERS = [("Apache-2.0", _APACHE_HEADER)]
+for _scheme in ("http", "https"):
+    HEADERS += [("Apache-2.0", f"{_APACHE_HEADER} {_scheme}{_APACHE_ADDRESS}{rest}") for rest in ("", f" {_APACHE_REST}")]
+HEADERS += [
+    (
+        licence,
+        f"{subject} is free software{sign} you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+        f"as published by the Free Software Foundation{terms}",
+    )
+    for licence, kind, version in [("GPL-2.0", "General", 2), ("GPL-3.0", "General", 3), ("LGPL-3.0", "Lesser General", 3)]
+    for subject in ("This program", "This file", "This software", "This library")
+    for sign in (":", ";")
+    for terms in (
+        f", either version {version} of the License, or (at your option) any later version.",
+        f"; either version {version} of the License, or (at your option) any later version.",
+        f", version {version}.",
+        f"; version {version} of the License.",
+    )
+]
+HEADERS += [
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+        f"with this file, You can obtain one at {scheme}://mozilla.org/MPL/2.0/.",
+    )
+    for scheme in ("http", "https")
+]
+
 # Names under which notices mention a licence.
 LICENCE_NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -125,13 +170,24 @@ def _respelled(words: Column) -> Column:
     return words
 
 
-def canonical_lines(text: Column) -> Column:
-    """Canonical form of each line of a text that has letters or digits besides copyright lines."""
+def _all_lines(text: Column) -> Column:
+    """Canonical form of each line of a text; empty for lines without letters or digits and copyright lines."""
     low = F.lower(F.coalesce(text, F.lit("")))
     has_sign = reduce(or_, (F.contains(low, F.lit(s)) for s in _COPYRIGHT_SIGNS))
     low = F.when(has_sign, F.regexp_replace(low, _COPYRIGHT_LINE, "")).otherwise(low)
     words = F.regexp_replace(F.replace(low, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}\n]+", " ")
-    return F.array_remove(F.transform(F.split(_respelled(words), "\n"), lambda line: F.trim(line)), "")
+    return F.transform(F.split(_respelled(words), "\n"), lambda line: F.trim(line))
+
+
+def canonical_lines(text: Column) -> Column:
+    """Canonical form of each line of a text that has letters or digits besides copyright lines."""
+    return F.array_remove(_all_lines(text), "")
+
+
+def _paragraphs(lines: Column) -> Column:
+    """Canonical form of each run of two or more lines between empty ones."""
+    runs = F.filter(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda run: F.contains(F.trim(run, F.lit("\n")), F.lit("\n")))
+    return F.transform(runs, lambda run: _respelled(F.replace(F.trim(run, F.lit("\n")), F.lit("\n"), F.lit(" "))))
 
 
 def canonical(lines: Column) -> Column:
@@ -140,8 +196,12 @@ def canonical(lines: Column) -> Column:
 
 
 def known_texts() -> list[tuple[str, str]]:
-    """``(licence, text)`` of all full texts, with and without their title, and of common notices."""
-    out = []
+    """``(licence, text)`` of all full texts, with and without their title, and of common notices and headers."""
+    out = [*HEADERS]
+    for licence in LONG_TEXTS:
+        text = resources.files(__package__).joinpath("licence_texts", f"{licence}.txt").read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        out += [(licence, text), (licence, terms), (licence, terms + end)]
     for licence, text in LICENCE_TEXTS.items():
         out += [(licence, text)] + [(licence, f"{title}\n{text}") for name in LICENCE_NAMES[licence] for title in (name, f"The {name}")]
     for licence, names in LICENCE_NAMES.items():
@@ -159,15 +219,17 @@ def licence_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = N
 def scan_licences(docs: DataFrame, digests: DataFrame) -> DataFrame:
     """``doc_id, licences, is_licence`` of every row of ``docs(doc_id, text)``.
 
-    ``licences`` lists the licences that the text, or a line of it, is equal to
-    in canonical form, in order and once each; ``is_licence`` says whether the
+    ``licences`` lists the licences that the text, or a paragraph or line of it, is
+    equal to in canonical form, in order and once each; ``is_licence`` says whether the
     entire text is. ``digests`` comes from :func:`licence_digests`. NULL and
     empty texts match nothing. Rows that share a ``doc_id`` share their result;
     a row with a NULL ``doc_id`` gets an empty one.
     """
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines")).where("size(lines) > 0")
+    every = docs.select("doc_id", _all_lines(F.col("text")).alias("every"))
+    lines = every.select("doc_id", "every", F.array_remove("every", "").alias("lines")).where("size(lines) > 0")
     entire = F.struct(F.lit(True).alias("entire"), canonical(F.col("lines")).alias("form"))
-    each = F.transform("lines", lambda line: F.struct(F.lit(False).alias("entire"), line.alias("form")))
+    parts = F.concat("lines", _paragraphs(F.col("every")))
+    each = F.transform(parts, lambda part: F.struct(F.lit(False).alias("entire"), part.alias("form")))
     digested = lines.select("doc_id", F.explode(F.concat(F.array(entire), each)).alias("part")).select("doc_id", "part.*")
     found = (
         digested.select("doc_id", "entire", F.sha2("form", 256).alias("digest"))
