@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-# A sketch keeps one hash in 2 ** KEEP_BITS.
-KEEP_BITS = 3
+# A sketch keeps one hash in 2 ** KEEP_BITS; with fewer, texts of a dozen words often share none.
+KEEP_BITS = 1
 
 
 def _let(value: Column, body) -> Column:

@@ -46,4 +46,12 @@ def test_merging_gives_the_sketch_of_all_shingles(table):
 def test_a_sketch_keeps_the_stated_fraction(table):
     text = " ".join(str(i) for i in range(40_000))
     size = table([(text,)], "text string").select(F.size(sketches.sketch(F.col("text")))).first()[0]
-    assert abs(size / 40_000 - 1 / 8) < 0.01
+    assert abs(size / 40_000 - 1 / 2) < 0.01
+
+
+def test_short_texts_meet_their_edited_copies(table):
+    rnd = random.Random(10)
+    texts = [[f"w{rnd.randrange(9000)}" for _ in range(12)] for _ in range(400)]
+    rows = table([(" ".join(t), " ".join([*t[:-1], "edited"])) for t in texts], "a string, b string")
+    near = rows.where(sketches.likeness(sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))) > 0)
+    assert near.count() > 0.95 * len(texts)
