@@ -10,6 +10,9 @@
 * ``repeats``: repeated passages cut by a distributed suffix sort
 * ``simhash``: near-duplicate documents by SimHash
 * ``sketches``: mergeable document fingerprints
+* ``divergence``: how far sources differ in their words, and by which ones
+* ``url_filter``: URLs allowed or blocked by rules and a character model
+* ``manifest``: one digest for a whole dataset, with a proof for every row
 """
 
 import sys
