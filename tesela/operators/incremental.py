@@ -1,153 +1,41 @@
-"""Idempotent batch merges into a stored table.
+"""Results kept current batch by batch.
 
-A stored table lives in a folder of snapshot slots. Each slot holds a full
-snapshot of the table and a small ledger of the batches merged into it, with
-the snapshot's version. Versions rotate through the slots (version modulo
-the slot count), so storage stays at a fixed number of copies however many
-batches arrive, and the current snapshot is never the one being written.
+A stored result is a folder with one partition per batch, which holds that
+batch's part of the result, its word counts or its postings. Merging a batch
+writes its own part only, and readers add the parts up.
 
-Writing version ``v`` into its slot happens in three steps: clear the slot's
-ledger, write the snapshot, write the ledger (previous entries plus the new
-batch). A stop at any point leaves that slot unrecorded, so readers keep using
-the slot with the highest recorded version, and the retry rewrites the slot.
-A batch already in the ledger is skipped, so re-merging after a stop changes
-nothing.
-
-Each merge rewrites the table from its previous snapshot read back from
-storage, so lineage never grows across batches.
+The parts of many small batches can be replaced by one: write the added-up
+result to a new folder as its first batch and go on from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesela.plans.text_jobs import build_inverted_index, count_words
-
-LEDGER_SCHEMA = "batch_id string, version bigint"
-
-
-class VersionedTable:
-    """A table kept as rotating snapshots, each with the ledger of its batches."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, slots: int = 2):
-        if slots < 2:
-            raise ValueError("at least two snapshot slots are needed")
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.slots = slots
-
-    def _slot(self, version: int) -> str:
-        return f"{self.root}/slot-{version % self.slots}"
-
-    def snapshot_path(self, version: int) -> str:
-        """Folder holding the snapshot of ``version``."""
-        return f"{self._slot(version)}/data"
-
-    def _ledger_path(self, version: int) -> str:
-        return f"{self._slot(version)}/ledger"
-
-    def _slot_entries(self, slot: int) -> list[tuple[str, int]]:
-        try:
-            rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger_path(slot)).collect()
-        except AnalysisException as exc:  # a slot never written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [(r.batch_id, r.version) for r in rows]
-
-    def _write_entries(self, version: int, entries: list[tuple[str, int]]) -> None:
-        ledger = self.spark.createDataFrame(entries, LEDGER_SCHEMA).coalesce(1)
-        ledger.write.mode("overwrite").parquet(self._ledger_path(version))
-
-    def _state(self) -> tuple[int, list[tuple[str, int]]]:
-        best: tuple[int, list[tuple[str, int]]] = (0, [])
-        for slot in range(self.slots):
-            entries = self._slot_entries(slot)
-            version = max((v for _, v in entries), default=0)
-            if version > best[0]:
-                best = (version, entries)
-        return best
-
-    def ledger(self) -> DataFrame:
-        """Batches merged into the current snapshot, with their versions."""
-        return self.spark.createDataFrame(self._state()[1], LEDGER_SCHEMA)
-
-    def current_version(self) -> int:
-        """The latest recorded snapshot version (0 before the first merge)."""
-        return self._state()[0]
-
-    def read(self) -> DataFrame:
-        """The latest recorded snapshot (empty before the first merge)."""
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
-
-    def _store(self, version: int, rows: DataFrame, entries: list[tuple[str, int]]) -> None:
-        self._write_entries(version, [])
-        rows.write.mode("overwrite").parquet(self.snapshot_path(version))
-        self._write_entries(version, entries)
-
-    def merge(self, batch_id: str, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge ``batch`` unless ``batch_id`` was merged before.
-
-        ``combine(current, batch)`` returns the new full table. Returns True
-        when the batch was merged, False when it was already recorded.
-        """
-        version, entries = self._state()
-        if batch_id in {b for b, _ in entries}:
-            return False
-        current = self.read()
-        self._store(version + 1, combine(current, batch), entries + [(batch_id, version + 1)])
-        return True
-
-    def put(self, version: int, rows: DataFrame) -> None:
-        """Store ``rows`` as snapshot ``version`` (version >= 1) and record it.
-
-        Writing the same version again (a replayed micro-batch) replaces the
-        snapshot with the same rows, so replays are harmless.
-        """
-        self._store(version, rows, [(f"v{version}", version)])
-
-
-def add_counts(current: DataFrame, batch: DataFrame, key: str = "word", value: str = "total") -> DataFrame:
-    """Upsert counts: new keys inserted, known keys increased by the batch."""
-    b = batch.groupBy(key).agg(F.sum(value).alias("_b"))
-    joined = current.join(b, key, "full_outer")
-    return joined.select(
-        key, (F.coalesce(F.col(value), F.lit(0)) + F.coalesce(F.col("_b"), F.lit(0))).cast("bigint").alias(value)
-    )
-
+from tesela.plans.text_jobs import count_words, postings
+from tesela.sources.batches import put_batch, read_batches
 
-def add_postings(current: DataFrame, batch: DataFrame, key: str = "word", docs: str = "docs") -> DataFrame:
-    """Upsert postings: new words inserted, new docs added, never a doc twice."""
-    b = batch.select(key, F.col(docs).alias("_b"))
-    joined = current.join(b, key, "full_outer")
-    empty = F.array().cast("array<string>")
-    merged = F.array_sort(F.array_union(F.coalesce(F.col(docs), empty), F.coalesce(F.col("_b"), empty)))
-    return joined.select(key, merged.alias(docs))
+COUNTS = "word string, total bigint"
+POSTINGS = "word string, doc string"
 
 
-def wordcount_table(spark: SparkSession, root: str) -> VersionedTable:
-    """A versioned word-count table at ``root``."""
-    return VersionedTable(spark, root, "word string, total bigint")
+def merge_wordcount_batch(lines: DataFrame, batch: str, location: str) -> None:
+    """Count a batch of corpus lines into the word counts stored at ``location``."""
+    put_batch(count_words(lines, "spanish"), batch, location)
 
 
-def index_table(spark: SparkSession, root: str) -> VersionedTable:
-    """A versioned inverted-index table at ``root``."""
-    return VersionedTable(spark, root, "word string, docs array<string>")
+def read_wordcounts(spark: SparkSession, location: str) -> DataFrame:
+    """``word, total`` over all merged batches."""
+    return read_batches(spark, location, COUNTS).groupBy("word").agg(F.sum("total").alias("total"))
 
 
-def merge_wordcount_batch(table: VersionedTable, batch_id: str, lines: DataFrame) -> bool:
-    """Count a batch of corpus lines and merge the counts into ``table``."""
-    return table.merge(batch_id, count_words(lines, "spanish"), add_counts)
+def merge_index_batch(lines: DataFrame, batch: str, location: str) -> None:
+    """Index a batch of corpus lines into the inverted index stored at ``location``."""
+    put_batch(postings(lines, "spanish"), batch, location)
 
 
-def merge_index_batch(table: VersionedTable, batch_id: str, lines: DataFrame) -> bool:
-    """Index a batch of corpus lines and merge its postings into ``table``."""
-    return table.merge(batch_id, build_inverted_index(lines, "spanish"), add_postings)
+def read_index(spark: SparkSession, location: str) -> DataFrame:
+    """``word, docs`` over all merged batches, each document once."""
+    pairs = read_batches(spark, location, POSTINGS).select("word", "doc").distinct()
+    return pairs.groupBy("word").agg(F.array_sort(F.collect_list("doc")).alias("docs"))

@@ -24,8 +24,8 @@ from tesela.functions.trips import (
     year_key,
 )
 from tesela.operators.relational import share_of_total, share_within, top_k, top_n_per_group
-from tesela.sources.tables import read_table
-from tesela.sources.trips import RAW_NAMES, bind_positional
+from tesela.sources.tables import read_table, table_path
+from tesela.sources.trips import RAW_NAMES, read_trips_positional
 
 # Reasons a raw row is rejected, in the order they are checked.
 REJECT_RULES = ["missing_pickup", "nonpositive_distance", "nonpositive_total"]
@@ -121,16 +121,20 @@ def payment_share_report(trips: DataFrame) -> DataFrame:
     return share_of_total(counts).orderBy(F.desc("trips"), F.asc_nulls_last("payment_type"))
 
 
-def most_expensive_report(trips: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` dearest trips by unrounded total, shown rounded."""
-    order = [
+def dearest_first() -> list[Column]:
+    """Order of trips by unrounded total, ties by their other columns."""
+    return [
         F.desc("total_amount"),
         F.asc_nulls_last("pickup_ts"),
         F.asc_nulls_last("dropoff_ts"),
         F.asc_nulls_last("passenger_count"),
         F.asc_nulls_last("trip_distance"),
     ]
-    return top_k(trips, order, k).select(
+
+
+def most_expensive_report(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` dearest trips by unrounded total, shown rounded."""
+    return top_k(trips, dearest_first(), k).select(
         "pickup_ts",
         "dropoff_ts",
         "passenger_count",
@@ -385,7 +389,8 @@ def fleet_in_use_report(trips: DataFrame) -> DataFrame:
     hours and leaves one start and one end per hour; these are added up per
     second, so an hour never has more than 3601 rows to run through.
     """
-    start, end = (F.unix_seconds(F.col(c).cast("timestamp")) for c in ("pickup_ts", "dropoff_ts"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    start, end = (F.timestamp_diff("SECOND", epoch, F.col(c)) for c in ("pickup_ts", "dropoff_ts"))
     spans = trips.select(start.alias("start"), end.alias("end")).where("end > start AND end - start <= 180 * 60")
     hours = F.sequence(F.expr("start - pmod(start, 3600)"), F.expr("end - 1 - pmod(end - 1, 3600)"), F.lit(3600).cast("long"))
     edges = F.array(
@@ -399,7 +404,7 @@ def fleet_in_use_report(trips: DataFrame) -> DataFrame:
         .agg(F.sum("edge.step").alias("step"))
     )
     running = F.sum("step").over(Window.partitionBy("hour").orderBy("second"))
-    hour_start = F.timestamp_add("SECOND", F.col("hour"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    hour_start = F.timestamp_add("SECOND", F.col("hour"), epoch)
     return (
         steps.withColumn("under_way", running)
         .groupBy("hour")
@@ -478,7 +483,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trip records bound to the declared schema by position."""
-    return bind_positional(read_table(spark, data_dir, "trip_records"))
+    return read_trips_positional(spark, table_path(data_dir, "trip_records"))
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:

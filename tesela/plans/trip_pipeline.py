@@ -9,6 +9,7 @@ and store each report as its own table, all dropped and rebuilt on every run.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from tesela.sources.trips import (
     RAW_COLUMNS,
     bind_positional,
     read_partitioned_tsv,
+    read_by_layout,
     read_trips_positional,
 )
 
@@ -93,16 +95,18 @@ def declare_raw_trips(spark: SparkSession, name: str, *locations: str) -> DataFr
     """Declare raw trip files as one catalog view with the 18 declared columns.
 
     Parquet tables bind columns by name, so the view binds them by position
-    instead; SQL then works whatever the producers named or typed them. Each
-    location holds files that share one layout. Dropping the view keeps them.
+    instead; SQL then works whatever the producers named or typed them, also
+    for files of several layouts in one location. Dropping the view keeps them.
     """
     parts = []
     for location in locations:
-        files = spark.read.parquet(location)
-        bind_positional(files)  # fails if columns are missing
-        quoted = ["`" + column.replace("`", "``") + "`" for column in files.columns]
-        columns = ", ".join(f"CAST({column} AS {kind}) AS {declared}" for column, (declared, kind) in zip(quoted, RAW_COLUMNS))
-        parts.append(f"SELECT {columns} FROM parquet.`{location}`")
+        layouts = read_by_layout(spark, location)
+        for files in layouts:
+            bind_positional(files)  # fails if columns are missing
+            quoted = ["`" + column.replace("`", "``") + "`" for column in files.columns]
+            columns = ", ".join(f"CAST({column} AS {kind}) AS {declared}" for column, (declared, kind) in zip(quoted, RAW_COLUMNS))
+            paths = [location] if len(layouts) == 1 else map(unquote, files.inputFiles())
+            parts += [f"SELECT {columns} FROM parquet.`{path}`" for path in paths]
     spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {' UNION ALL '.join(parts)}")
     return spark.table(name)
 

@@ -77,8 +77,18 @@ def create_external_table(
 
 
 def insert_overwrite(df: DataFrame, name: str) -> None:
-    """Replace the rows of an existing table with ``df`` (by column position)."""
-    df.write.insertInto(name, overwrite=True)
+    """Replace all rows of an existing table with ``df`` (by column position).
+
+    The session's partition overwrite mode is static while the job runs, so
+    partitions that ``df`` does not touch are emptied too.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key)
+    conf.set(key, "static")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        conf.set(key, before)
 
 
 def _escape(text: str) -> str:

@@ -8,10 +8,24 @@ fail on type mismatches and silently give NULLs on name mismatches).
 
 from __future__ import annotations
 
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import reduce
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Task code defined in this package is shipped with each task by value, so
+# executors run it without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 # The declared raw trip schema, in file order: (name, type).
 RAW_COLUMNS = [
     ("vendorid", "int"),
@@ -80,9 +94,48 @@ def bind_positional(df: DataFrame) -> DataFrame:
     )
 
 
+def file_layouts(spark: SparkSession, files: list[str]) -> list[list[str]]:
+    """Group Parquet files, named by their encoded URIs, by their own column names and types.
+
+    Tasks read the files' footers. In a store that only Spark's readers can
+    open, Spark reads them one by one instead.
+    """
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch["file"].to_pylist():
+                store, path = FileSystem.from_uri(uri)
+                found.append(str(pq.read_schema(path, filesystem=store).remove_metadata()))
+            yield pa.RecordBatch.from_arrays([batch["file"], pa.array(found, pa.string())], ["file", "layout"])
+
+    try:
+        FileSystem.from_uri(files[0])
+    except (pa.ArrowException, NotImplementedError, OSError):
+        found = [(f, spark.read.parquet(unquote(f)).schema.json()) for f in files]
+    else:
+        listed = spark.createDataFrame([(f,) for f in files], "file string")
+        found = listed.mapInArrow(layouts, "file string, layout string").collect()  # one row per file, as listed above
+    groups = defaultdict(list)
+    for file, layout in sorted(found):
+        groups[layout].append(file)
+    return list(groups.values())
+
+
+def read_by_layout(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Parquet files below ``path``, one table per layout, with the columns as stored.
+
+    Read as one table, columns would be matched by the names in one of the
+    files, and rows of files with other names would lose their values.
+    """
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    groups = file_layouts(spark, files) if len(files) > 1 else [files]
+    return [whole] if len(groups) == 1 else [spark.read.parquet(*map(unquote, group)) for group in groups]
+
+
 def read_trips_positional(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw trip Parquet under the declared schema, binding by position."""
-    return bind_positional(spark.read.parquet(path))
+    """Read raw trip Parquet under the declared schema, binding each file's columns by position."""
+    return reduce(DataFrame.unionAll, map(bind_positional, read_by_layout(spark, path)))
 
 
 def read_partitioned_tsv(spark: SparkSession, path: str) -> DataFrame:

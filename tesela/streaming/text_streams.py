@@ -1,20 +1,21 @@
 """Word counts and the inverted index kept current over a stream of lines.
 
 Corpus lines arrive as new Parquet files in a folder. Each query keeps its
-progress and aggregation state in a checkpoint folder, so a restart after a
-stop resumes exactly where the last committed micro-batch ended: no row is
-lost or counted twice. After every micro-batch the complete result is stored
-as a new snapshot of a versioned table; a replayed micro-batch rewrites the
-same snapshot.
+progress in a checkpoint folder, so a restart after a stop resumes where the
+last committed micro-batch ended. Every micro-batch writes its own part of the
+result, and readers add the parts up: a replayed micro-batch replaces its part,
+so no row is lost or counted twice, and neither memory nor the work per
+micro-batch grows with what came before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tesela.functions.text import UNKNOWN_DOC, base_name, tokenize
-from tesela.operators.incremental import VersionedTable
+from tesela.operators.incremental import merge_index_batch, merge_wordcount_batch, read_index, read_wordcounts
 from tesela.session import work_dir
 
 LINES_SCHEMA = "path string, line_no int, line string"
@@ -30,18 +31,10 @@ def read_line_stream(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def _snapshot_sink(table: VersionedTable):
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.put(batch_id + 1, batch)
-
-    return store
-
-
-def _run(result: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True):
-    writer = (
-        result.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_sink(table))
+def store_parts(stream: DataFrame, merge: Callable[[DataFrame, str, str], None], location: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a query that passes each micro-batch to ``merge(rows, batch, location)``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda rows, number: merge(rows, f"{number:012d}", location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -55,16 +48,10 @@ def word_count_stream(
     glob: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
-):
+) -> StreamingQuery:
     """Start the streaming Spanish word count; returns the running query."""
     lines = read_line_stream(spark, source, glob, files_per_batch)
-    counts = (
-        lines.select(F.explode(tokenize("line", "spanish")).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("total"))
-    )
-    table = VersionedTable(spark, table_root, "word string, total bigint")
-    return _run(counts, table, checkpoint, available_now)
+    return store_parts(lines, merge_wordcount_batch, table_root, checkpoint, available_now)
 
 
 def inverted_index_stream(
@@ -75,13 +62,10 @@ def inverted_index_stream(
     glob: str | None = None,
     files_per_batch: int | None = None,
     available_now: bool = True,
-):
+) -> StreamingQuery:
     """Start the streaming Spanish inverted index; returns the running query."""
     lines = read_line_stream(spark, source, glob, files_per_batch)
-    pairs = lines.select(base_name("path", UNKNOWN_DOC).alias("doc"), F.explode(tokenize("line", "spanish")).alias("word"))
-    index = pairs.groupBy("word").agg(F.array_sort(F.collect_set("doc")).alias("docs"))
-    table = VersionedTable(spark, table_root, "word string, docs array<string>")
-    return _run(index, table, checkpoint, available_now)
+    return store_parts(lines, merge_index_batch, table_root, checkpoint, available_now)
 
 
 def table_files(data_dir: str, table: str) -> str:
@@ -97,7 +81,7 @@ def streaming_wordcount(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-wordcount")
     query = word_count_stream(spark, table_files(data_dir, "corpus_lines"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", "word string, total bigint").read()
+    return read_wordcounts(spark, f"{root}/table")
 
 
 def streaming_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +91,4 @@ def streaming_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_files(data_dir, "corpus_lines"), f"{root}/table", f"{root}/checkpoint"
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", "word string, docs array<string>").read()
+    return read_index(spark, f"{root}/table")

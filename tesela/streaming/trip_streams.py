@@ -2,10 +2,10 @@
 
 Raw trip files arrive in a folder and are read under the declared raw
 schema. Cleaning appends to a partitioned table through Spark's file sink,
-whose commit log makes each micro-batch land exactly once. The windowed
-counts keep all window state in the checkpoint with no watermark, so a trip
-is never discarded as late, however old; each micro-batch stores the complete
-result as a new snapshot.
+whose commit log makes each micro-batch land exactly once. For the windowed
+counts each micro-batch stores its own trips per window, and readers add these
+parts up, so a trip is never discarded as late, however old, and no window
+needs to be kept in memory for it.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesela.functions.trips import exact_sum
-from tesela.operators.incremental import VersionedTable
 from tesela.plans.trip_jobs import CLEANED_TRIPS_CTE, ROUND2_SQL, EXACT_SUM_SQL, clean_trips
 from tesela.plans.trip_pipeline import read_clean_trips
 from tesela.session import work_dir
+from tesela.sources.batches import put_batch, read_batches
 from tesela.sources.trips import PARTITION_COLUMNS, bind_positional
-from tesela.streaming.text_streams import _run, table_files
+from tesela.streaming.text_streams import store_parts, table_files
+
+WINDOW = ["window.start AS window_start", "window.end AS window_end"]
+HOURLY_PARTS = "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue decimal(38,8)"
+SLIDING_PARTS = "window_start timestamp_ntz, window_end timestamp_ntz, pulocationid int, trips bigint"
 
 
 def read_trip_stream(spark: SparkSession, source: str, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -69,21 +73,19 @@ def hourly_windows_stream(
 ):
     """Trips and revenue per tumbling pickup hour, over streamed trips."""
     cleaned = clean_trips(read_trip_stream(spark, source, glob, files_per_batch))
-    windows = (
-        cleaned.where(F.col("pickup_ts").isNotNull())
-        .groupBy(F.window("pickup_ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "trips",
-            F.round("revenue", 2).cast("double").alias("revenue"),
-        )
-    )
-    table = VersionedTable(
-        spark, table_root, "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double"
-    )
-    return _run(windows, table, checkpoint, available_now)
+
+    def merge(trips: DataFrame, batch: str, location: str) -> None:
+        windows = trips.where("pickup_ts IS NOT NULL").groupBy(F.window("pickup_ts", "1 hour"))
+        sums = windows.agg(F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue"))
+        put_batch(sums.selectExpr(*WINDOW, "trips", "revenue"), batch, location)
+
+    return store_parts(cleaned, merge, table_root, checkpoint, available_now)
+
+
+def read_hourly_windows(spark: SparkSession, location: str) -> DataFrame:
+    """Trips and revenue per pickup hour over all streamed trips."""
+    parts = read_batches(spark, location, HOURLY_PARTS).groupBy("window_start", "window_end")
+    return parts.agg(F.sum("trips").alias("trips"), F.round(F.sum("revenue"), 2).cast("double").alias("revenue"))
 
 
 def sliding_zone_stream(
@@ -97,21 +99,18 @@ def sliding_zone_stream(
 ):
     """Pickups per zone in one-hour windows sliding every fifteen minutes."""
     cleaned = clean_trips(read_trip_stream(spark, source, glob, files_per_batch), extra=["pulocationid"])
-    windows = (
-        cleaned.where(F.col("pickup_ts").isNotNull())
-        .groupBy(F.window("pickup_ts", "1 hour", "15 minutes"), "pulocationid")
-        .agg(F.count(F.lit(1)).alias("trips"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "pulocationid",
-            "trips",
-        )
-    )
-    table = VersionedTable(
-        spark, table_root, "window_start timestamp_ntz, window_end timestamp_ntz, pulocationid int, trips bigint"
-    )
-    return _run(windows, table, checkpoint, available_now)
+
+    def merge(trips: DataFrame, batch: str, location: str) -> None:
+        windows = trips.where("pickup_ts IS NOT NULL").groupBy(F.window("pickup_ts", "1 hour", "15 minutes"), "pulocationid")
+        put_batch(windows.agg(F.count(F.lit(1)).alias("trips")).selectExpr(*WINDOW, "pulocationid", "trips"), batch, location)
+
+    return store_parts(cleaned, merge, table_root, checkpoint, available_now)
+
+
+def read_sliding_zones(spark: SparkSession, location: str) -> DataFrame:
+    """Pickups per zone and sliding window over all streamed trips."""
+    parts = read_batches(spark, location, SLIDING_PARTS).groupBy("window_start", "window_end", "pulocationid")
+    return parts.agg(F.sum("trips").alias("trips"))
 
 
 def trips_stream_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +126,7 @@ def trips_stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame
     root = work_dir(spark, "stream-hourly")
     query = hourly_windows_stream(spark, table_files(data_dir, "trip_records"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return VersionedTable(
-        spark, f"{root}/table", "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double"
-    ).read()
+    return read_hourly_windows(spark, f"{root}/table")
 
 
 def trips_stream_sliding_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +134,7 @@ def trips_stream_sliding_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-sliding")
     query = sliding_zone_stream(spark, table_files(data_dir, "trip_records"), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return VersionedTable(
-        spark, f"{root}/table", "window_start timestamp_ntz, window_end timestamp_ntz, pulocationid int, trips bigint"
-    ).read()
+    return read_sliding_zones(spark, f"{root}/table")
 
 
 # ---------------------------------------------------------------------------

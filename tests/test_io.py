@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tesela.plans.trip_jobs import clean_trips
 from tesela.plans.trip_pipeline import load_trip_batch, read_clean_trips, write_clean_trips
+from tesela.sources import text
 from tesela.sources.sinks import write_postings, write_sorted_shards, write_tsv
-from tesela.sources.tables import read_table, store_table
+from tesela.sources.tables import insert_overwrite, read_table, store_table
 from tesela.sources.text import (
     ingest_corpus_batch,
     list_text_files,
@@ -68,7 +69,7 @@ def test_ingest_is_idempotent(spark, scratch):
     files = list_text_files(spark, src)
     assert ingest_corpus_batch(spark, files[:2], src, table, "one") == 2
     first = sorted(tuple(r) for r in read_corpus_table(spark, table).collect())
-    assert ingest_corpus_batch(spark, files[:2], src, table, "one") == 2
+    assert ingest_corpus_batch(spark, files[:2], src, table, "one") == 0
     assert ingest_corpus_batch(spark, files[:2], src, table, "again") == 0
     assert sorted(tuple(r) for r in read_corpus_table(spark, table).collect()) == first
     ingest_corpus_batch(spark, files, src, table, "two")
@@ -76,6 +77,46 @@ def test_ingest_is_idempotent(spark, scratch):
     assert final.count() == final.select("path", "line_no").distinct().count() == 7
 
 
+def test_a_stopped_batch_counts_once_it_is_whole(spark, scratch, monkeypatch):
+    src, table = os.path.join(scratch, "src"), os.path.join(scratch, "table")
+    make_tree(src)
+    files = list_text_files(spark, src)
+    ingest_corpus_batch(spark, files[:1], src, table, "one")
+    put, before = text.put_batch, read_corpus_table(spark, table).count()
+
+    def stop_before_listing(part, batch, location):
+        if location.endswith("/files"):
+            raise RuntimeError("stopped")
+        put(part, batch, location)
+
+    monkeypatch.setattr(text, "put_batch", stop_before_listing)
+    with pytest.raises(RuntimeError):
+        ingest_corpus_batch(spark, files, src, table, "two")
+    monkeypatch.undo()
+    assert read_corpus_table(spark, table).count() == before
+    # Some of its files arrive under another name first, then the batch runs again.
+    ingest_corpus_batch(spark, files[1:3], src, table, "three")
+    ingest_corpus_batch(spark, files, src, table, "two")
+    final = read_corpus_table(spark, table)
+    assert final.count() == final.select("path", "line_no").distinct().count() == 7
+
+
+def test_no_line_is_lost_when_the_split_size_changes(spark, scratch):
+    src = os.path.join(scratch, "big")
+    os.makedirs(src)
+    with open(os.path.join(src, "big.txt"), "w", encoding="utf-8") as fh:
+        fh.writelines(f"{i + 1}\n" for i in range(60_000))
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "40000")
+        rows = read_numbered_lines(spark, list_text_files(spark, src), src)
+        spark.conf.set(key, "100000")
+        assert rows.where(F.col("line") == F.col("line_no").cast("string")).count() == rows.count() == 60_000
+    finally:
+        spark.conf.set(key, old)
+
+
 def test_key_value_parsing(spark):
     # Made-up reducer output lines, including malformed ones.
     records = ["a\t1", "a\t2", "", "b\tx", "b\t 4 ", "c\t2.5", "d\t-3", "notab", "e\t1\t2", "  f \t7\r"]
@@ -152,6 +193,33 @@ def test_positional_read_ignores_names_and_rejects_short_files(spark, scratch, s
         read_trips_positional(spark, short)
 
 
+def test_files_of_two_layouts_keep_their_values(spark, scratch, sf001):
+    from tesela.plans.trip_pipeline import declare_raw_trips
+
+    raw = read_table(spark, sf001, "trip_records")
+    folder = os.path.join(scratch, "mixed files")
+    raw.repartition(2).write.parquet(folder)
+    other = raw.select(*[F.col(c).cast("double" if t == "int" else t).alias(f"Campo {i}") for i, (c, t) in enumerate(raw.dtypes)], F.lit(1).alias("more"))
+    other.repartition(2).write.mode("append").parquet(folder)
+    for back in (read_trips_positional(spark, folder), declare_raw_trips(spark, "tesela_test_mixed", folder)):
+        assert back.columns == RAW_NAMES and back.count() == 2 * raw.count()
+        assert back.exceptAll(raw.unionAll(raw)).count() == 0
+    spark.sql("DROP VIEW tesela_test_mixed")
+
+
+def test_an_overwritten_table_keeps_no_old_partition(spark, scratch):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    rows = spark.createDataFrame([(1, "01"), (2, "02")], "x int, month string")
+    table = store_table(rows, "tesela_test_months", os.path.join(scratch, "months"), partition_by=["month"])
+    spark.conf.set(key, "dynamic")
+    try:
+        insert_overwrite(rows.where("x = 2"), "tesela_test_months")
+        assert spark.conf.get(key).lower() == "dynamic"
+    finally:
+        spark.conf.unset(key)
+    assert [tuple(r) for r in spark.table("tesela_test_months").collect()] == [(2, "02")] and table.columns == ["x", "month"]
+
+
 def test_month_batches_replace_only_their_partitions(spark, scratch, sf001):
     raw = read_trips_positional(spark, f"{sf001}/trip_records.parquet")
     table = os.path.join(scratch, "monthly")

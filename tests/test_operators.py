@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import math
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tesela.operators.graph import pagerank
-from tesela.operators.incremental import index_table, merge_index_batch, merge_wordcount_batch, wordcount_table
+from tesela.operators.incremental import merge_index_batch, merge_wordcount_batch, read_index, read_wordcounts
 from tesela.operators.mapreduce import custom_map, custom_reduce, map_reduce, sum_values
 from tesela.operators.similarity import similar_pairs
 from tesela.plans.text_jobs import build_inverted_index, count_words, file_shingles
+from tesela.sources.batches import put_batch, read_batches
 from tesela.sources.tables import read_table
 
 
@@ -57,19 +60,31 @@ def test_map_emits_nothing_for_empty_lines(spark):
 def test_incremental_merges_equal_one_shot_and_ignore_replays(spark, sf001, scratch):
     lines = read_table(spark, sf001, "corpus_lines")
     paths = [r.path for r in lines.select("path").distinct().orderBy("path").collect()]
-    halves = [paths[::2], paths[1::2]]
-    counts = wordcount_table(spark, scratch + "/wc")
-    index = index_table(spark, scratch + "/ix")
-    for i, half in enumerate(halves + halves[:1]):
-        batch = lines.where(F.col("path").isin(half))
-        merged = merge_wordcount_batch(counts, f"b{i % 2}", batch)
-        merge_index_batch(index, f"b{i % 2}", batch)
-        assert merged == (i < 2)
+    counts, index = scratch + "/wc", scratch + "/ix"
+    for i in (0, 1, 0):
+        batch = lines.where(F.col("path").isin(paths[i::2]))
+        merge_wordcount_batch(batch, f"b{i}", counts)
+        merge_index_batch(batch, f"b{i}", index)
     want = count_words(lines)
-    assert counts.read().exceptAll(want).count() == 0 and want.exceptAll(counts.read()).count() == 0
-    got_ix = {r.word: r.docs for r in index.read().collect()}
-    want_ix = {r.word: r.docs for r in build_inverted_index(lines).collect()}
-    assert got_ix == want_ix
+    got = read_wordcounts(spark, counts)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert dict(read_index(spark, index).collect()) == dict(build_inverted_index(lines).collect())
+
+
+def test_a_merge_writes_its_own_batch_only(spark, scratch):
+    location = scratch + "/parts"
+    assert read_batches(spark, location, "word string, total bigint").collect() == []
+    for i in range(3):
+        put_batch(spark.createDataFrame([("a", i), (f"w{i}", 2)], "word string, total bigint"), f"b{i}", location)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(location + "/batch=*/*.parquet")}
+    put_batch(spark.createDataFrame([("a", 9)], "word string, total bigint"), "b1", location)
+    after = {f: os.stat(f).st_mtime_ns for f in glob.glob(location + "/batch=*/*.parquet")}
+    kept = {f: t for f, t in before.items() if "batch=b1" not in f}
+    assert kept == {f: t for f, t in after.items() if "batch=b1" not in f}
+    assert dict(read_wordcounts(spark, location).collect()) == {"a": 11, "w0": 2, "w2": 2}
+    # A batch that is empty when run again takes its earlier rows with it.
+    put_batch(spark.createDataFrame([], "word string, total bigint"), "b1", location)
+    assert dict(read_wordcounts(spark, location).collect()) == {"a": 2, "w0": 2, "w2": 2}
 
 
 def brute_pagerank(edges, d=0.85):
@@ -140,39 +155,3 @@ def test_shingles_do_not_depend_on_block_size(spark, sf001):
     small = file_shingles(lines, block=7)
     large = file_shingles(lines, block=1_000_000)
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
-
-
-def test_versioned_table_keeps_two_snapshots(spark, scratch):
-    import os
-
-    from tesela.operators.incremental import VersionedTable, add_counts
-
-    table = VersionedTable(spark, scratch + "/t", "word string, total bigint")
-    for i in range(5):
-        batch = spark.createDataFrame([("a", 1), (f"w{i}", 2)], "word string, total bigint")
-        assert table.merge(f"b{i}", batch, add_counts)
-    assert not table.merge("b3", spark.createDataFrame([("a", 9)], "word string, total bigint"), add_counts)
-    got = {r.word: r.total for r in table.read().collect()}
-    assert got == {"a": 5, "w0": 2, "w1": 2, "w2": 2, "w3": 2, "w4": 2}
-    assert sorted(os.listdir(scratch + "/t")) == ["slot-0", "slot-1"]
-    table.put(6, spark.createDataFrame([("z", 1)], "word string, total bigint"))
-    table.put(6, spark.createDataFrame([("z", 1)], "word string, total bigint"))
-    assert [tuple(r) for r in table.read().collect()] == [("z", 1)]
-
-
-def test_versioned_table_survives_a_stop_mid_merge(spark, scratch):
-    from tesela.operators.incremental import VersionedTable, add_counts
-
-    table = VersionedTable(spark, scratch + "/t", "word string, total bigint")
-    table.merge("b1", spark.createDataFrame([("a", 1)], "word string, total bigint"), add_counts)
-    table.merge("b2", spark.createDataFrame([("a", 2)], "word string, total bigint"), add_counts)
-    # A stop while version 3 was half written: its slot's ledger is cleared and
-    # the slot holds made-up rows.
-    table._write_entries(3, [])
-    spark.createDataFrame([("junk", 99)], "word string, total bigint").write.mode("overwrite").parquet(
-        table.snapshot_path(3)
-    )
-    assert table.current_version() == 2
-    assert [tuple(r) for r in table.read().collect()] == [("a", 3)]
-    assert table.merge("b3", spark.createDataFrame([("b", 1)], "word string, total bigint"), add_counts)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3), ("b", 1)]

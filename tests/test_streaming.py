@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tesela.operators.incremental import VersionedTable
+from tesela.operators.incremental import read_index, read_wordcounts
 from tesela.plans.text_jobs import build_inverted_index, count_words
 from tesela.plans.trip_jobs import clean_trips
 from tesela.plans.trip_pipeline import read_clean_trips
@@ -35,12 +35,12 @@ def test_word_count_stream_survives_restart(spark, sf001, scratch):
         if i == 1:
             index_root = os.path.join(scratch, "index")
             inverted_index_stream(spark, source, index_root, os.path.join(scratch, "ickpt")).awaitTermination()
-    got = VersionedTable(spark, table, "word string, total bigint").read()
+    got = read_wordcounts(spark, table)
     want = count_words(lines)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     partial = lines.where(F.input_file_name().isNotNull())
     assert partial.count() == lines.count()
-    idx = VersionedTable(spark, index_root, "word string, docs array<string>").read()
+    idx = read_index(spark, index_root)
     assert idx.count() > 0
 
 
@@ -66,14 +66,14 @@ def test_index_stream_equals_batch(spark, sf001, scratch):
     split_files(lines, source, 3)
     root = os.path.join(scratch, "ix")
     inverted_index_stream(spark, source, root, os.path.join(scratch, "ck"), files_per_batch=1).awaitTermination()
-    got = {r.word: r.docs for r in VersionedTable(spark, root, "word string, docs array<string>").read().collect()}
+    got = {r.word: r.docs for r in read_index(spark, root).collect()}
     want = {r.word: r.docs for r in build_inverted_index(lines).collect()}
     assert got == want
 
 
 def test_window_streams_survive_restart(spark, sf001, scratch):
     from tesela.plans.trip_jobs import clean_trips
-    from tesela.streaming.trip_streams import hourly_windows_stream, sliding_zone_stream
+    from tesela.streaming.trip_streams import hourly_windows_stream, read_hourly_windows, read_sliding_zones, sliding_zone_stream
 
     raw = bind_positional(read_table(spark, sf001, "trip_records"))
     staging = os.path.join(scratch, "staging")
@@ -86,8 +86,8 @@ def test_window_streams_survive_restart(spark, sf001, scratch):
         hourly_windows_stream(spark, source, hourly, os.path.join(scratch, "hck")).awaitTermination()
         sliding_zone_stream(spark, source, sliding, os.path.join(scratch, "sck")).awaitTermination()
     cleaned = clean_trips(raw, extra=["pulocationid"]).where(F.col("pickup_ts").isNotNull())
-    got = VersionedTable(spark, hourly, "window_start timestamp_ntz, window_end timestamp_ntz, trips bigint, revenue double").read()
+    got = read_hourly_windows(spark, hourly)
     assert got.agg(F.sum("trips")).first()[0] == cleaned.count()
     assert got.count() == cleaned.select(F.date_trunc("hour", "pickup_ts")).distinct().count()
-    slid = VersionedTable(spark, sliding, "window_start timestamp_ntz, window_end timestamp_ntz, pulocationid int, trips bigint").read()
+    slid = read_sliding_zones(spark, sliding)
     assert slid.agg(F.sum("trips")).first()[0] == 4 * cleaned.count()
