@@ -16,6 +16,8 @@ The four tokenizers answer differently on the same text, on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -127,7 +129,12 @@ def python_repr_quoted(c: Column | str) -> Column:
     return F.when(F.contains(s, F.lit("'")) & ~F.contains(s, F.lit('"')), double).otherwise(single)
 
 
-def posting_line(word: Column | str, docs: Column | str) -> Column:
+def plain_quoted(c: Column | str) -> Column:
+    """A string between single quotes, with nothing in it escaped."""
+    return F.concat(F.lit("'"), _col(c), F.lit("'"))
+
+
+def posting_line(word: Column | str, docs: Column | str, quote: Callable[[Column], Column] = python_repr_quoted) -> Column:
     """Format ``word: ['a.txt', 'b.txt']`` for one inverted-index entry."""
-    quoted = F.transform(_col(docs), python_repr_quoted)
+    quoted = F.transform(_col(docs), lambda doc: quote(doc))
     return F.concat(_col(word), F.lit(": ["), F.array_join(quoted, ", "), F.lit("]"))

@@ -110,19 +110,23 @@ def custom_reduce(
     output_schema: str | T.StructType,
     partitions: int | None = None,
     combiner: Reducer | None = None,
+    sort_values: bool = False,
 ) -> DataFrame:
     """Run ``reducer(key, values)`` once per distinct key of ``pairs``.
 
     ``pairs`` has columns ``key`` and ``value``. ``combiner``, when given,
     must emit ``(key, value)`` records of the same types and is applied to
-    each map partition's sorted records before the shuffle.
+    each map partition's sorted records before the shuffle. With
+    ``sort_values`` both get a key's values in ascending order, so they can
+    drop repeats or compare neighbours without holding the values in memory.
     """
+    order = ["key", "value"] if sort_values else ["key"]
     schema = _schema(output_schema)
     spark = pairs.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if combiner is not None:
-        pairs = pairs.sortWithinPartitions("key").mapInArrow(_fold(combiner, pairs.schema), pairs.schema)
-    ordered = pairs.repartition(n, "key").sortWithinPartitions("key")
+        pairs = pairs.sortWithinPartitions(*order).mapInArrow(_fold(combiner, pairs.schema), pairs.schema)
+    ordered = pairs.repartition(n, "key").sortWithinPartitions(*order)
     return ordered.mapInArrow(_fold(reducer, schema), schema)
 
 
@@ -151,12 +155,12 @@ def sum_values(key: Any, values: Iterator[Any]) -> Iterable[tuple]:
     yield key, sum(values)
 
 
-def distinct_sorted_values(key: Any, values: Iterator[Any]) -> Iterable[tuple]:
-    """Reduce step: the key with its distinct values sorted in byte order."""
-    yield key, sorted(set(values), key=lambda v: v.encode("utf-8"))
+def listed_once(key: Any, values: Iterator[Any]) -> Iterable[tuple]:
+    """Reduce step over sorted values: the key with the list of its distinct values."""
+    yield key, [value for value, _ in itertools.groupby(values)]
 
 
-def distinct_values(key: Any, values: Iterator[Any]) -> Iterable[tuple]:
-    """Combine step: each distinct value of the key once."""
-    for v in sorted(set(values)):
-        yield key, v
+def each_once(key: Any, values: Iterator[Any]) -> Iterable[tuple]:
+    """Reduce or combine step over sorted values: each distinct value of the key once."""
+    for value, _ in itertools.groupby(values):
+        yield key, value

@@ -17,8 +17,8 @@ from tesela.functions.text import UNKNOWN_DOC, base_name
 from tesela.operators.mapreduce import (
     custom_reduce,
     custom_map,
-    distinct_sorted_values,
-    distinct_values,
+    each_once,
+    listed_once,
     sum_values,
 )
 from tesela.plans.text_jobs import corpus_lines
@@ -60,10 +60,10 @@ def map_reduce_wordcount(lines: DataFrame, mapper=word_one_map, reducer=sum_valu
     return counted.select(F.col("key").alias("word"), "total")
 
 
-def map_reduce_postings(lines: DataFrame, mapper=word_doc_map, reducer=distinct_sorted_values) -> DataFrame:
-    """Inverted index with user steps; each map task de-duplicates its pairs."""
+def map_reduce_postings(lines: DataFrame, mapper=word_doc_map, reducer=listed_once) -> DataFrame:
+    """Inverted index with user steps; each map task drops its repeated pairs, and documents arrive in order."""
     mapped = custom_map(_with_doc(lines), mapper, ["line", "doc"], "string", "string")
-    index = custom_reduce(mapped, reducer, "key string, docs array<string>", combiner=distinct_values)
+    index = custom_reduce(mapped, reducer, "key string, docs array<string>", combiner=each_once, sort_values=True)
     return index.select(F.col("key").alias("word"), "docs")
 
 

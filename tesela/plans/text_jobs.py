@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tesela.functions.text import UNKNOWN_DOC, base_name, is_blank, path_segment, tokenize
+from tesela.functions.text import UNKNOWN_DOC, base_name, is_blank, path_segment, plain_quoted, tokenize
 from tesela.operators.relational import top_n_per_group
 from tesela.operators.similarity import similar_pairs
 from tesela.session import cut_lineage, spread, work_dir
@@ -696,7 +696,7 @@ def run_text_reports(lines: DataFrame, destination: str) -> DataFrame:
     """
     root = destination.rstrip("/")
     write_wordcount_spanish(lines, f"{root}/wordcount_spanish")
-    write_inverted_index_spanish(lines, f"{root}/inverted_index_spanish")
+    write_postings(inverted_index_spanish_job(lines), f"{root}/inverted_index_spanish", quote=plain_quoted)
     counts = store_table(wordcount_letters_job(lines), "wordcount_letters", f"{root}/tables/wordcount_letters")
     write_tsv(most_frequent_first(counts), f"{root}/wordcount_letters")
     index = store_table(inverted_index_letters_job(lines), "inverted_index_letters", f"{root}/tables/inverted_index_letters")

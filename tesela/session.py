@@ -52,8 +52,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tesela/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores, by ``keys`` if given.
 
     Large inputs already arrive in many splits, so this is a no-op for them;
     it only matters for small files with a single row group.
@@ -61,7 +61,7 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *keys)
     return df
 
 

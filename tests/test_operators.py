@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tesela.operators.graph import pagerank
 from tesela.operators.incremental import merge_index_batch, merge_wordcount_batch, read_index, read_wordcounts
-from tesela.operators.mapreduce import custom_map, custom_reduce, map_reduce, sum_values
+from tesela.operators.mapreduce import custom_map, custom_reduce, each_once, map_reduce, sum_values
 from tesela.operators.similarity import similar_pairs
 from tesela.plans.text_jobs import build_inverted_index, count_words, file_shingles
 from tesela.sources.batches import put_batch, read_batches
@@ -39,6 +39,17 @@ def test_reduce_sees_every_value_of_a_hot_key(spark):
     assert out.count() == pairs.select("key").distinct().count()
 
 
+def test_sorted_values_let_a_reducer_drop_repeats_of_a_hot_key(spark):
+    ids = F.col("id")
+    pairs = spark.range(0, 200_000).repartition(5).select(
+        F.when(ids % 10 < 7, F.lit("hot")).otherwise((ids % 100).cast("string")).alias("key"), (ids * 7919 % 1000).alias("value")
+    )
+    for combiner in (None, each_once):
+        out = custom_reduce(pairs, each_once, pairs.schema, combiner=combiner, sort_values=True)
+        want = pairs.distinct()
+        assert out.count() == want.count() and out.exceptAll(want).count() == 0
+
+
 def test_map_reduce_matches_builtin_count(spark, sf001):
     lines = read_table(spark, sf001, "corpus_lines")
 
