@@ -34,8 +34,8 @@ END_ID = 1
 # Fillings tried per sequence, and steps of the search after its first descent.
 BRANCHES = 6
 SEARCH_STEPS = 20_000
-# Parts in which the pieces of one length are ranked.
-RANK_PARTS = 256
+# Pieces of one length that are ranked together, about.
+RANKED = 100_000
 # Words whose ids a task keeps.
 KEPT_WORDS = 500_000
 
@@ -45,10 +45,16 @@ class WordIds(dict):
 
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are those of its words in turn. Nor does it join letters, digits
-    and signs, so plain ASCII words are put together from such parts.
+    and signs, so words of ASCII and common accented letters are put together
+    from such parts. An apostrophe may start an ending like 's, so words with one
+    are not.
     """
 
-    _PARTS = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+    _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]*").fullmatch
+    _PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+    # The vocabulary writes each byte as a sign: itself if it is visible in Latin-1, else one from 256 on.
+    _HIDDEN = [b for b in range(256) if b < 33 or 126 < b < 161 or b == 173]
+    _SIGNS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
@@ -59,12 +65,13 @@ class WordIds(dict):
     def _part(self, part: str) -> bytes:
         found = self._parts.get(part)
         if found is None:
-            found = self._parts[part] = array("I", [t.id for t in self._model.tokenize(part)]).tobytes()
+            signs = part if part.isascii() else part.encode().decode("latin-1").translate(self._SIGNS)
+            found = self._parts[part] = array("I", [t.id for t in self._model.tokenize(signs)]).tobytes()
         return found
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isprintable() and "'" not in word:  # an apostrophe may start an ending like 's
-            found = b"".join(map(self._part, self._PARTS.findall(word.lower())))
+        if self._PLAIN(word):
+            found = b"".join(map(self._part, self._PARTS(word.lower())))
         else:
             found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = found
@@ -246,13 +253,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, steps: int = SEARCH_STEPS)
     """``pieces`` with ``sequence_id`` and ``offset``, in as few sequences as the search finds.
 
     ``pieces`` holds ``doc_id, piece, length`` and any further columns, with
-    lengths from 1 to ``capacity``; it is read several times and should be stored.
+    lengths from 1 to ``capacity``; it is read several times and should be
+    stored. All its columns are exchanged once, so it should have few.
     """
+    spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = pieces.sparkSession.sparkContext.broadcast(slots(pack_lengths(counts, capacity, steps)))
-
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)).alias("part")
-    dealt = pieces.select("*", part)
+    # A full piece is a sequence of its own and needs no rank.
+    counts.pop(capacity, None)
+    patterns = pack_lengths(counts, capacity, steps)
+    places = spark.sparkContext.broadcast(slots(patterns))
+    shared = F.lit(sum(times for times, _ in patterns)).cast("long")
+    full = pieces.where(F.col("length") == capacity).select("*", (shared + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    if not counts:
+        return full
+
+    parts = spark.createDataFrame([(length, 1 + count // RANKED) for length, count in counts.items()], "length long, parts long")
+    part = F.pmod(F.xxhash64("doc_id", "piece"), "parts").alias("part")
+    dealt = pieces.join(F.broadcast(parts), "length").select(*pieces.columns, part)  # at most one row per length
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("length", "part").count().select(
         "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")
@@ -260,7 +277,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, steps: int = SEARCH_STEPS)
     within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
     ranked = (
         dealt.withColumn("rank", F.row_number().over(within) - 1)
-        .join(F.broadcast(offsets), ["length", "part"])  # at most capacity x RANK_PARTS rows
+        .join(offsets, ["length", "part"])
         .withColumn("rank", F.col("rank") + F.col("earlier"))
         .select(*pieces.columns, "rank")
     )
@@ -273,7 +290,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, steps: int = SEARCH_STEPS)
         turn, slot = np.divmod(rank - row["first"].to_numpy(), row["uses"].to_numpy())
         return pd.DataFrame({"sequence_id": row["sequence"].to_numpy() + turn, "offset": row["offset"].to_numpy() + slot * length})
 
-    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.*")
+    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.*").unionAll(full)
+
+
+def read_tokenizer(path: str) -> str:
+    """Content of a tokenizer file on the machine that plans the job."""
+    with open(path, encoding="utf-8") as f:
+        return f.read()
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -281,10 +304,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
 
     A piece keeps its ``ids``, so a sequence is the ids of its pieces in the order
     of ``offset``. ``tokenizer_file`` is a path on the machine that plans the job.
+    The pieces are ranked without their ids, which join their places at the end.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = f.read()
-    return pack(stored(cut_into_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+    cut = cut_into_pieces(docs, read_tokenizer(tokenizer_file), capacity)
+    pieces = stored(cut.withColumn("piece_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("piece_row", "doc_id", "piece", "length"), capacity).select("piece_row", "sequence_id", "offset")
+    return pieces.join(places, "piece_row").select(*cut.columns, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,5 +317,6 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Instead of its ids a piece carries their unsigned CRC-32, ``ids_crc32``.
     """
-    packed = pack_documents(read_documents(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    tokenizer = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = cut_into_pieces(read_documents(spark, data_dir), tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(stored(pieces, "pieces")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -6,12 +6,15 @@ input, so only anchored suffixes are sorted. The anchor of a ``LENGTH``-byte
 window is the place in it whose next ``GRAM`` bytes have the smallest hash. Equal
 windows have equal anchors, and neighbouring windows mostly share one, so a
 suffix sorted from its anchor stands for all windows around it. Its key is the
-text from the anchor on, followed by the text before it, read backwards.
+text from the anchor on, followed by the text before it, read backwards. Strings
+that fill much of the corpus, such as indentation, are anchors only of windows
+that hold nothing else, so no task gets a large share of all suffixes.
 
 Tasks sort the keys of a few megabytes of text into a run, front-code it (a key
 stores only what differs from the one before) and send it in parts, dealt by the
 hash of the first ``GRAM`` bytes. The receiving tasks merge the runs with a loser
-tree. It knows how many bytes each key shares with the last one put out, lets the
+tree, except for suffixes whose first ``GRAM`` bytes occur once and which so have
+no partner. The tree knows how many bytes each key shares with the last one put out, lets the
 longer common prefix win and compares two keys only behind a prefix that both are
 known to share. The common prefixes it finds tell which windows can have a
 partner; these are compared by a 64-bit hash of their content.
@@ -45,7 +48,12 @@ KEY = LENGTH + BEFORE
 RUN_BYTES = 4_000_000
 MERGE_BYTES = 4_000_000
 # Text whose anchors are found at a time, in bytes.
-ANCHORED_BYTES = 1_000_000
+ANCHORED_BYTES = 400_000
+# A string is frequent if it starts at one in so many places, of which every STRIDE-th is looked at.
+FREQUENT = 2000
+STRIDE = 16
+# Slots of the table of frequent strings, by hash.
+SLOTS = 1 << 16
 # Suffixes whose windows are compared at a time, at least.
 COMPARED = 20_000
 
@@ -74,15 +82,58 @@ def gram_hash(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return mixed(low + high.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def anchored_suffixes(texts: list[bytes], docs: np.ndarray) -> Suffixes:
+def place_hashes(octets: np.ndarray, stride: int = 1) -> np.ndarray:
+    """Hash of the ``GRAM`` bytes from every ``stride``-th place on."""
+    places = max((len(octets) - GRAM) // stride + 1, 0)
+    return gram_hash(np.ndarray(places, "<u8", octets, 0, (stride,)), np.ndarray(places, "<u4", octets, 8, (stride,))) if places else np.empty(0, np.uint64)
+
+
+def frequent_strings(texts: DataFrame) -> np.ndarray:
+    """Table by hash slot: whether the slot belongs to one of the corpus's most frequent strings of ``GRAM`` bytes.
+
+    It only guides the choice of anchors; the repeats found do not depend on it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for octets in joined_texts(batches):
+            found, counts = np.unique(place_hashes(octets, STRIDE), return_counts=True)
+            # What is frequent overall is so in some of these parts.
+            often = counts * 2 * FREQUENT >= counts.sum()
+            places = [pa.array([0, *found[often].view(np.int64).tolist()]), pa.array([int(counts.sum()), *counts[often].tolist()])]
+            yield pa.RecordBatch.from_arrays([pa.array([True, *[False] * int(often.sum())]), *places], ["all", "string", "count"])
+
+    counted = texts.select("text").mapInArrow(count, "all boolean, string long, count long").groupBy("all", "string").agg(F.sum("count").alias("count"))
+    counted = stored(counted, "frequent-strings")
+    total = counted.where("all").agg(F.max("count")).first()[0] or 0
+    table = np.zeros(SLOTS, bool)
+    often = counted.where(~F.col("all") & (F.col("count") * FREQUENT >= total)).select("string").collect()  # at most 2 * FREQUENT
+    table[np.array([r.string for r in often], np.int64).view(np.uint64) % np.uint64(SLOTS)] = True
+    return table
+
+
+def joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The bytes of some texts at a time."""
+    held, size = [], 0
+    for batch in batches:
+        for text in batch["text"]:
+            held.append(text.as_buffer().to_pybytes())
+            size += len(held[-1])
+            if size > RUN_BYTES:
+                yield np.frombuffer(b"".join(held), np.uint8)
+                held, size = [], 0
+    if size:
+        yield np.frombuffer(b"".join(held), np.uint8)
+
+
+def anchored_suffixes(texts: list[bytes], docs: np.ndarray, frequent: np.ndarray) -> Suffixes:
     """Anchored suffixes of all texts; texts shorter than ``LENGTH`` have none."""
     room = bytes(LENGTH)  # keeps windows from reaching into the next text
     octets = np.frombuffer(room + room.join(texts) + room, np.uint8)
     size = np.fromiter(map(len, texts), np.int64, len(texts))
     start = LENGTH + np.concatenate([[0], np.cumsum(size + LENGTH)[:-1]])
-    places = len(octets) - GRAM + 1
-    hashes = gram_hash(np.ndarray(places, "<u8", octets, 0, (1,)), np.ndarray(places, "<u4", octets, 8, (1,)))
-    least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(places, dtype=np.uint64)
+    hashes = place_hashes(octets)
+    last = frequent[hashes & np.uint64(SLOTS - 1)].astype(np.uint64) << np.uint64(63)
+    least = hashes >> np.uint64(1) & np.uint64(0x7FFFFFFF << 32) | last | np.arange(len(hashes), dtype=np.uint64)
     span = 1
     while span < BEFORE + 1:  # minimum over ever longer spans of places
         step = min(span, BEFORE + 1 - span)
@@ -167,6 +218,25 @@ def read_part(content: bytes) -> tuple[np.ndarray, Suffixes]:
     return shared, Suffixes(keys, behind, before, docs[doc], place.astype(np.int64))
 
 
+def with_partners(read: list[tuple[np.ndarray, Suffixes]]) -> list[tuple[np.ndarray, Suffixes]]:
+    """Parts of several runs without the suffixes whose first ``GRAM`` bytes occur only once in all of them."""
+    sizes = np.cumsum([len(shared) for shared, _ in read])[:-1]
+    heads = np.concatenate([np.ascontiguousarray(found.keys[:, :GRAM]) for _, found in read])
+    heads = gram_hash(np.ascontiguousarray(heads[:, :8]).view("<u8").ravel(), np.ascontiguousarray(heads[:, 8:]).view("<u4").ravel())
+    order = np.argsort(heads)
+    same = heads[order[1:]] == heads[order[:-1]]
+    paired = np.zeros(len(heads), bool)
+    paired[order[1:]] |= same
+    paired[order[:-1]] |= same
+    left = []
+    for (shared, found), kept in zip(read, np.split(paired, sizes)):
+        kept = np.flatnonzero(kept)
+        if len(kept):  # a suffix shares with the last one kept what all those between share
+            shared = np.minimum.reduceat(shared[: kept[-1] + 1], np.append(0, kept[:-1] + 1))
+            left.append((shared, found.take(kept)))
+    return left
+
+
 def merge(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[int]]:
     """Merge sorted runs of keys with known common prefixes by a loser tree.
 
@@ -277,7 +347,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     parts = 1 + octets // MERGE_BYTES
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in suffixes_of_runs(batches):
+        for suffixes in suffixes_of_runs(batches, frequent):
             part, found, settled = sort_run(suffixes, parts)
             places = spans(settled.doc, settled.at - settled.before, settled.at + settled.behind)
             edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[: len(part)])
@@ -295,6 +365,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def merged(frame: pd.DataFrame) -> pd.DataFrame:
         out = [np.frombuffer(zstandard.decompress(s), np.int64).reshape(3, -1) for s in frame["settled"].dropna()]
         read = [read_part(s) for s in frame["suffixes"].dropna()]
+        read = with_partners(read) if read else read
         if read:
             order, shared = merge([([*map(bytes, found.keys)], common.tolist()) for common, found in read])
             order, shared = np.array(order), np.array(shared)
@@ -312,11 +383,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(dict(zip(["doc_id", "start", "end"], spans(*places))))
 
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    frequent = frequent_strings(texts)
     sent = texts.mapInArrow(runs, "part long, suffixes binary, settled binary")
     return sent.groupBy("part").applyInPandas(merged, "doc_id long, start long, end long")
 
 
-def suffixes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+def suffixes_of_runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[Suffixes]:
     """Anchored suffixes of about ``RUN_BYTES`` of text, or of one longer text, at a time."""
     texts, ids, size, run, run_size = [], [], 0, [], 0
     for batch in batches:
@@ -325,14 +397,14 @@ def suffixes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
             ids.append(doc)
             size += len(texts[-1])
             if size > ANCHORED_BYTES:
-                run.append(anchored_suffixes(texts, np.array(ids, np.int64)))
+                run.append(anchored_suffixes(texts, np.array(ids, np.int64), frequent))
                 run_size += size
                 texts, ids, size = [], [], 0
             if run_size > RUN_BYTES:
                 yield Suffixes(*map(np.concatenate, zip(*run)))
                 run, run_size = [], 0
     if texts:
-        run.append(anchored_suffixes(texts, np.array(ids, np.int64)))
+        run.append(anchored_suffixes(texts, np.array(ids, np.int64), frequent))
     if run:
         yield Suffixes(*map(np.concatenate, zip(*run)))
 
@@ -340,10 +412,16 @@ def suffixes_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
 def with_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with ``repeats``: the repeated spans of its text, or NULL if it has none.
 
-    Rows with a NULL ``doc_id`` or ``text`` have none and repeat nothing. A
-    ``doc_id`` should name one text; rows that share it share their spans.
+    Rows with a NULL ``doc_id`` or ``text`` have none and repeat nothing; nor do
+    different texts under one ``doc_id``, as none of them comes first. Equal
+    rows have equal spans.
     """
-    found = stored(find_repeats(docs), "repeated-spans").withColumnRenamed("doc_id", "repeats_doc")
+    texts = docs.select("doc_id", "text")
+    hashed = texts.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("a"), F.max(F.xxhash64("text")).alias("b"))
+    unclear = stored(hashed.where("a != b").select("doc_id"), "unclear-ids")
+    if not unclear.isEmpty():
+        texts = texts.join(unclear, "doc_id", "left_anti")
+    found = stored(find_repeats(texts), "repeated-spans").withColumnRenamed("doc_id", "repeats_doc")
     lists = found.groupBy("repeats_doc").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     return docs.join(lists, F.col("doc_id") == F.col("repeats_doc"), "left").drop("repeats_doc")
 

@@ -34,3 +34,11 @@ def test_empty_documents_pass_through(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, data_dir)
         assert docs.collect() == []
+
+
+def test_one_row_stays_of_copies_with_repeated_or_missing_ids(table):
+    text, other = "a text of some length that several rows of the table hold word for word", "something else altogether, in other words"
+    rows = [(1, text), (1, text), (None, text), (2, text), (2, other), (None, other), (3, None)]
+    docs = table([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    left = corpus_pipeline.drop_near_duplicates(docs.sparkSession, docs, "")
+    assert left.columns == docs.columns and sorted(str(r.text) for r in left.collect()) == sorted(["None", text, other])

@@ -58,7 +58,9 @@ def test_many_documents_waste_little():
     assert sum(t for t, _ in found) <= -(-sum(k * n for k, n in counts.items()) // 4096) + 1
 
 
-def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(table, tokenizer_file):
+@pytest.mark.parametrize("ranked", [3, packing.RANKED])
+def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(table, tokenizer_file, monkeypatch, ranked):
+    monkeypatch.setattr(packing, "RANKED", ranked)
     rnd = random.Random(6)
     parts = ["The ", "don't", " ", "\n", "\t", "É", "é ", "\x1c", "\xa0", "42", "?! ", "ß", "<|endoftext|>", "word "]
     texts = [None, "", " ", "word " * 300] + ["".join(rnd.choices(parts, k=rnd.randrange(120))) for _ in range(80)]
@@ -87,6 +89,18 @@ def test_pieces_hold_all_ids_and_fill_sequences_without_gaps(table, tokenizer_fi
     assert len(sequences) <= -(-sum(length for _, length, _ in want.values()) // 64) + 1
 
 
+def test_words_have_the_ids_of_the_tokenizer(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    whole = Tokenizer.from_file(tokenizer_file)
+    whole.encode_special_tokens = True
+    rnd = random.Random(7)
+    signs = [chr(c) for c in range(33, 384)] + list("aeiouéñçßÀ" * 30) + ["e\u0301", "\u0301", "İ", "ǅ", "日"]
+    for _ in range(20_000):
+        word = "".join(rnd.choices(signs, k=rnd.randrange(1, 9)))
+        assert words.encode(word) == np.array(whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), ascii(word)
+
+
 def test_digests_are_those_of_the_packed_ids(spark, data_root, tokenizer_file):
     data_dir = os.path.join(data_root, "odd")
     packed = packing.pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file).collect()

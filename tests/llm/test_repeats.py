@@ -67,6 +67,19 @@ def test_one_long_run_of_equal_characters(table):
     assert {r.doc_id: tuple(r)[1:] for r in got} == plain(texts)
 
 
+def test_indentation_does_not_gather_most_suffixes(table):
+    rnd = random.Random(8)
+    lines = ["".join(rnd.choices("abcdefghij_(.", k=rnd.randrange(6, 30))) for _ in range(20_000)]
+    texts = ["\n".join(" " * 4 * rnd.randrange(2, 6) + rnd.choice(lines) for _ in range(40)).encode() for _ in range(300)]
+    frequent = repeats.frequent_strings(table([(t.decode(),) for t in texts], "text string"))
+    largest = []
+    for known in (np.zeros(repeats.SLOTS, bool), frequent):
+        found = repeats.anchored_suffixes(texts, np.arange(len(texts)), known)
+        _, counts = np.unique(found.keys[:, : repeats.GRAM], axis=0, return_counts=True)
+        largest.append(counts.max() / counts.sum())
+    assert largest[1] < 0.02 < largest[0]
+
+
 def test_loser_tree_merges_runs_and_finds_common_prefixes():
     rnd = random.Random(5)
     for count in (1, 2, 3, 7, 16):
@@ -86,5 +99,12 @@ def test_cutting_keeps_columns_and_whole_characters(table):
     assert sorted(map(tuple, got), key=str) == sorted([(1, passage, "a"), (2, "start  end", "b"), (3, None, "c"), (None, passage, "d")], key=str)
 
 
+def test_texts_under_one_id_are_left_alone(table):
+    passage, other = "the same passage in several documents " * 3, "text that occurs nowhere else at all " * 4
+    rows = [(1, passage), (2, passage + "!"), (2, passage + "!"), (3, passage + other), (3, other + passage)]
+    got = [(r.doc_id, r.n_removed) for r in repeats.repeat_digests(table(rows, "doc_id long, text string")).collect()]
+    assert sorted(got) == [(1, 0), (2, len(passage)), (2, len(passage)), (3, 0), (3, 0)]
+
+
 def test_empty_table_gives_no_rows(table):
     assert repeats.repeat_digests(table([], "doc_id long, text string")).collect() == []
