@@ -23,10 +23,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    dropped = stored(groups.where("doc_id > component_id").select("doc_id"), "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    If ids repeat or are missing, rows are told apart by a number of their own,
+    so that one row of each group stays all the same.
+    """
+    key, rows = "doc_id", docs
+    count, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if ids < count:
+        key = "row_number_of_document"
+        rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"))
+    dropped = stored(groups.where("doc_id > component_id").select(F.col("doc_id").alias(key)), "near-duplicates")
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
