@@ -31,9 +31,11 @@ _MARKUP = re.compile(
 )
 _CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ROLE = re.compile(r"""\b(?:id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_LINK = re.compile(r"\bhref\b", re.I)
 _DIGITS = re.compile(r"\d+")
 
-CONTAINERS = frozenset("body div article section main nav aside header footer form ul ol dl table figure details fieldset".split())
+CONTAINERS = frozenset("body div article section main nav aside header footer form ul ol dl table td th figure details fieldset".split())
+CELLS = frozenset(["td", "th"])
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr br".split()
@@ -124,38 +126,49 @@ def blocks(page: str | None) -> list[Block]:
     """Text blocks of a page in order; white space inside a block is one blank."""
     page = page or ""
     found: list[Block] = []
-    stack, parts, linked, in_link, at = [ROOT], [], 0, False, 0
+    stack, parts, linked, at = [ROOT], [], 0, 0
+    link = 0  # open containers where the open link started, which ends with them at the latest
+    marked: tuple[Container, ...] = ()  # the paragraph or item that holds the text, if marked as boilerplate
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(stack), text, linked))
+            found.append(Block((*stack, *marked), text, linked))
         parts.clear()
         linked = 0
 
     for markup in _MARKUP.finditer(page):
         if markup.start() > at:
             parts.append(page[at : markup.start()])
-            linked += in_link * (markup.start() - at)
+            linked += (link > 0) * (markup.start() - at)
         at = markup.end()
         if not markup[3]:
             continue
         tag, closing = markup[3].lower(), markup[2]
         if tag in INLINE:
             if tag == "a":
-                in_link = not closing
+                link = len(stack) if not closing and _LINK.search(markup[4]) else 0
             elif tag == "br":
                 parts.append(" ")
             continue
         flush()
+        marked = ()
         if tag not in CONTAINERS:
+            if markup[4] and not closing:
+                part = _open(stack[-1], tag, markup[4])
+                marked = (part,) * part.boilerplate
             continue
         if not closing:
+            if tag in CELLS:  # a cell ends where the next one starts
+                around = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in CELLS or stack[i].tag == "table"), 0)
+                if stack[around].tag in CELLS:
+                    del stack[around:]
             stack.append(_open(stack[-1], tag, markup[4]))
         elif any(c.tag == tag for c in stack):
             while stack.pop().tag != tag:
                 pass
+        link *= link <= len(stack)
     parts.append(page[at:])
     flush()
     return _keep_wrappers(found)

@@ -52,6 +52,20 @@ def test_articles_inside_forms_and_wrappers_named_after_other_parts():
         assert html_text.extract(page_text, None) == f"Title\n{(TEXT * 5).strip()}", body
 
 
+def test_unclosed_anchors_table_layouts_and_marked_paragraphs():
+    article = f"<h1>Title</h1><p>{TEXT * 5}</p>"
+    side = f"<p>{TEXT}</p>"
+    layouts = [
+        f"<a name=top><div class=x>{article}</div>",
+        f"<ul><li><a href='/'>Start</ul><div class=x>{article}</div>",
+        f"<table><tr><td class=menu>{side}<td>{article}<td class=sidebar>{side}</table>",
+        f"<table><tr><td class=menu><table><tr><td>{side}</td></tr></table></td><td class=x>{article}</td></tr></table>",
+        f"<div class=x>{article}<p class=advert>{TEXT}<ul><li class=promo>{TEXT}</ul></div>",
+    ]
+    for body in layouts:
+        assert html_text.extract(f"<html><body>{body}</body></html>", None) == f"Title\n{(TEXT * 5).strip()}", body
+
+
 def test_a_page_with_little_text_follows_its_host(table):
     long = f"<p>{TEXT * 5}</p>"
     extra = "<div class=box-{0}><p>" + TEXT + "</p></div>"
