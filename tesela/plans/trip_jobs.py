@@ -413,6 +413,25 @@ def fleet_in_use_report(trips: DataFrame) -> DataFrame:
     )
 
 
+def shareable_rides_report(raw: DataFrame, wait: int = 300) -> DataFrame:
+    """Trips per route, and how many pairs of them could have shared a taxi.
+
+    A trip sent twice counts once. Trips of one or two passengers can share if
+    they leave on the same route at most ``wait`` seconds apart, each with one
+    other. Along a route, trips whose neighbours are that close form a chain, in
+    which neighbours pair up until at most one is left. Trips are first counted
+    per second, so a busy route has no more rows to run through than seconds.
+    """
+    route = ["pu_location_id", "do_location_id"]
+    trips = clean_trips(dedup_raw(raw), extra=["pulocationid", "dolocationid"]).where("pickup_ts IS NOT NULL AND passenger_count IN (1, 2)")
+    seconds = trips.groupBy(F.col("pulocationid").alias(route[0]), F.col("dolocationid").alias(route[1]), "pickup_ts").agg(F.count(F.lit(1)).alias("trips"))
+    along = Window.partitionBy(*route).orderBy("pickup_ts")
+    apart = F.timestamp_diff("SECOND", F.lag("pickup_ts").over(along), F.col("pickup_ts"))
+    chains = seconds.withColumn("starts", (apart > wait).cast("int")).withColumn("chain", F.coalesce(F.sum("starts").over(along), F.lit(0)))
+    sizes = chains.groupBy(*route, "chain").agg(F.sum("trips").alias("trips"))
+    return sizes.groupBy(*route).agg(F.sum("trips").alias("trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shared_pairs"))
+
+
 # ---------------------------------------------------------------------------
 # Raw-row checks
 
@@ -635,6 +654,11 @@ def trips_fare_component_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_component_check(raw_trips(spark, data_dir))
 
 
+def trips_shareable_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per route and pairs of them that could have shared a taxi."""
+    return shareable_rides_report(raw_trips(spark, data_dir))
+
+
 def trips_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips with exact repeats removed."""
     return dedup_raw(raw_trips(spark, data_dir))
@@ -924,6 +948,17 @@ WITH s AS (
 SELECT * FROM d WHERE diff <> 0
 """
 
+TRIPS_SHAREABLE_RIDES_SQL = f"""
+WITH {CLEANED_TRIPS_CTE.replace('FROM trip_records', 'FROM (SELECT DISTINCT * FROM trip_records)')},
+u AS (SELECT pulocationid AS pu_location_id, dolocationid AS do_location_id, epoch(pickup_ts) AS moment, row_number() OVER () AS id
+      FROM t WHERE pickup_ts IS NOT NULL AND passenger_count IN (1, 2)),
+g AS (SELECT *, moment - lag(moment) OVER (PARTITION BY pu_location_id, do_location_id ORDER BY moment, id) > 300 AS apart FROM u),
+k AS (SELECT *, sum(CASE WHEN apart THEN 1 ELSE 0 END) OVER (PARTITION BY pu_location_id, do_location_id ORDER BY moment, id) AS chain FROM g),
+n AS (SELECT pu_location_id, do_location_id, chain, count(*) AS trips FROM k GROUP BY ALL)
+SELECT pu_location_id, do_location_id, CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(trips // 2) AS BIGINT) AS shared_pairs
+FROM n GROUP BY ALL
+"""
+
 TRIPS_DEDUP_SQL = "SELECT DISTINCT * FROM trip_records"
 
 TRIPS_QUALITY_REPORT_SQL = """
