@@ -179,4 +179,5 @@ def judge(urls: DataFrame, rules: list[tuple[str, str]] = RULES) -> DataFrame:
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by which rule, and its score."""
-    return judge(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url"))
+    judged = judge(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
