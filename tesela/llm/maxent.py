@@ -3,10 +3,15 @@
 The softmax is factored by word class. The most frequent words are classes of
 their own, other words are classed by their ending. The class of the next word
 is predicted from features of the two classes before it: each one alone (n-gram
-and skip) and both together, hashed into a table of weights. The word within its
-class follows from its count; what absolute discounting takes from the known
-words of a class is the probability of an unknown word there. The scores are
-thus proper probabilities over known words and one unknown word per class.
+and skip) and both together, hashed into a table of weights.
+
+The word within its class follows from two further softmaxes, one with pairs of the
+word and the one before it as features, one with pairs of the word and the one two
+before. Their mean is taken. A word without features there follows from its count;
+what absolute discounting takes from the known words of a class is the probability
+of an unknown word. The scores are thus proper probabilities over known words and
+one unknown word per class. The number of pairs that are features grows with the
+training texts.
 
 Everything the model knows is counted over all training texts. Counts of class
 triples, at most ``CLASSES ** 3`` of them, are dealt to tasks that update the
@@ -37,13 +42,24 @@ END = b" "
 CLASSES = 128
 # Classes that hold one frequent word each.
 SINGLE_WORDS = 47
-# Words that tasks look up themselves, and the longest such word in bytes.
+# Words that tasks look up themselves, and their length in bytes. Longer words are looked up if they are more than one
+# token in ``LONG_WORD_SHARE``; together these have at most that many times the bytes of a mean token.
 FREQUENT_WORDS = 1 << 18
 FREQUENT_BYTES = 64
+LONG_WORD_SHARE = 10_000
 WEIGHT_ROWS = 1 << 14
 ROUNDS, STEPS, BLOCKS = 4, 25, 8
 # Pull of the weights towards zero, in counts.
 PRIOR = 2
+# How far before a word its partners stand, and what the softmax of each counts for.
+PAIR_SHARES = {1: 0.7, 2: 0.3}
+# Pairs that are features: at most this many times the square root of the training tokens.
+PAIRS = 256
+# What is taken from the count of each pair, and the count of expected words added to each context.
+PAIR_DISCOUNT, PAIR_PRIOR = 0.9, 1
+# Bits of a word's number in a pair. The largest number stands for any word, those below it for rare words by class.
+WORD_BITS = 19
+ANY_WORD = (1 << WORD_BITS) - 1
 # Texts handled at a time, in characters.
 BATCH_CHARS = 2_000_000
 
@@ -102,10 +118,10 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     ).first()
-    frequent = counts.where(F.length("word") <= FREQUENT_BYTES)
+    looked_up = (F.length("word") <= FREQUENT_BYTES) | (F.col("count") * LONG_WORD_SHARE > total)
     if distinct > FREQUENT_WORDS:
-        frequent = frequent.where(F.col("count") > kth_largest(counts, "count", FREQUENT_WORDS))
-    table = frequent.toArrow()
+        looked_up &= F.col("count") > kth_largest(counts, "count", FREQUENT_WORDS)
+    table = counts.where(looked_up | (F.col("word") == F.lit(END))).toArrow()
     order = sorted(zip(table["word"].to_pylist(), table["count"].to_pylist()), key=lambda r: (r[0] != END, -r[1], r[0]))
     single = [w for w, _ in order[: 1 + SINGLE_WORDS]]
     by_ending = counts.where(~F.col("word").isin(single)).groupBy(F.expr("right(hex(word), 6)").alias("ending"))
@@ -152,6 +168,77 @@ class Reader:
         return found, starts, number, classes, earlier * CLASSES + before
 
 
+class Pairs(NamedTuple):
+    """Features of the softmaxes within classes: weights of pairs, and for each context less the log of its sum."""
+
+    keys: np.ndarray  # in order
+    weights: np.ndarray
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.weights[at], 0.0)
+
+
+def pair_keys(starts: np.ndarray, number: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Tokens that share their class with others, and their pairs at each distance: distance, partner, class, word."""
+    words = np.where(number >= 0, number, ANY_WORD - 1 - classes)
+    chosen = np.flatnonzero(classes > SINGLE_WORDS)
+    place = chosen - starts[np.searchsorted(starts, chosen, "right") - 1]
+    own = classes[chosen] << WORD_BITS | words[chosen]
+    keys = []
+    for distance in PAIR_SHARES:
+        partner = np.where(place >= distance, words[chosen - distance], 0)  # before a text stands an end
+        keys.append((distance << WORD_BITS | partner) * (CLASSES << WORD_BITS) + own)
+    return chosen, keys
+
+
+def count_pairs(docs: DataFrame, lexicon) -> DataFrame:
+    """``pair, count`` of the pairs that occur more than once, and of their contexts with any word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader(lexicon.value)
+        for _, texts in batches_of_texts(batches):
+            _, starts, number, classes, _ = reader.read(texts)
+            pairs, counts = np.unique(np.concatenate(pair_keys(starts, number, classes)[1]), return_counts=True)
+            contexts, first = np.unique(pairs | ANY_WORD, return_index=True)
+            sums = np.add.reduceat(counts, first) if len(first) else counts
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(pairs, contexts)), pa.array(np.append(counts, sums))], ["pair", "count"])
+
+    pairs = docs.select(F.col("text").cast("string")).mapInArrow(count, "pair long, count long")
+    return pairs.groupBy("pair").agg(F.sum("count").alias("count")).where("count > 1")
+
+
+def train_pairs(counts: DataFrame, lexicon: Lexicon) -> Pairs:
+    """Weights of the most frequent pairs in ``counts``, which should be stored.
+
+    The words of a context share no features, so one step from the expected
+    counts to those seen reaches the best weights.
+    """
+    word = F.col("pair").bitwiseAND(ANY_WORD)
+    pairs, most = counts.where(word < ANY_WORD - CLASSES), int(PAIRS * lexicon.total**0.5)
+    if pairs.count() > most:
+        pairs = pairs.where(F.col("count") > kth_largest(pairs, "count", most))
+    context = F.col("pair").bitwiseOR(ANY_WORD).alias("pair")
+    contexts = counts.where(word == ANY_WORD).join(pairs.select(context), "pair", "left_semi").orderBy("pair").toArrow()
+    chosen = pairs.toArrow()  # at most ``most`` rows, and no more contexts
+    (keys, seen), (among, size) = ([t[c].to_numpy() for c in ("pair", "count")] for t in (chosen, contexts))
+    by_class = (keys >> WORD_BITS) % CLASSES
+    share = (lexicon.counts[keys & ANY_WORD] - lexicon.discount) / (lexicon.class_total[by_class] + 1)
+    at, size = np.searchsorted(among, keys | ANY_WORD), size + PAIR_PRIOR
+    wanted = (seen - PAIR_DISCOUNT + PAIR_PRIOR * share) / size[at]
+    others = np.log((1 - np.bincount(at, wanted, len(among))) / (1 - np.bincount(at, share, len(among))))
+    keys, weights = np.append(keys, among), np.append(np.log(wanted / share) - others[at], others)
+    order = np.argsort(keys)
+    return Pairs(keys[order], weights[order].astype(np.float32))
+
+
+def pair_gain(pairs: Pairs, keys: list[np.ndarray]) -> np.ndarray:
+    """Log10 of how much more likely words are in their class after the words before them than by count."""
+    return np.log10(sum(share * np.exp(pairs.of(k) + pairs.of(k | ANY_WORD)) for share, k in zip(PAIR_SHARES.values(), keys)))
+
+
 def count_triples(docs: DataFrame, lexicon) -> DataFrame:
     """``context, next, count`` of class triples over all texts; ``lexicon`` is broadcast."""
 
@@ -230,6 +317,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     shared = context.broadcast(lexicon)
     weights = train(stored(count_triples(training, shared), "class-triples"))
     contexts = np.arange(CLASSES**2, dtype=np.uint64)
+    pairs = context.broadcast(train_pairs(stored(count_pairs(training, shared), "word-pairs"), lexicon))
     table = context.broadcast(log_softmax(weights[feature_rows(contexts)].sum(axis=0)).astype(np.float32).ravel() / np.float32(np.log(10)))
     discount, smallest = lexicon.discount, float(np.log10(lexicon.total + lexicon.distinct + 1))
 
@@ -241,6 +329,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             found, starts, number, classes, ahead = reader.read(texts)
             rare = np.flatnonzero(number < 0)
             by_class = table.value[ahead * CLASSES + classes] - scale[classes]
+            chosen, keys = pair_keys(starts, number, classes)
+            by_class[chosen] += pair_gain(pairs.value, keys)
             by_word = np.where(number < 0, 0.0, within[number]) if len(within) else np.zeros(len(found))
             by_count = np.where(number < 0, 0.0, base[number]) if len(base) else np.zeros(len(found))
             size = np.diff(np.append(starts, len(found)))

@@ -56,11 +56,52 @@ def test_probabilities_of_the_next_word_add_up_to_one(table):
     assert np.allclose(np.exp(maxent.log_softmax(weights[maxent.feature_rows(contexts)].sum(axis=0))).sum(axis=1), 1, atol=1e-4)
 
 
+def test_words_of_a_class_share_one_after_any_words(table):
+    rnd = random.Random(8)
+    known = [f"{rnd.randrange(10**6)}{e}" for e in ("ing", "ted") for _ in range(80)]
+    follower = dict(zip(known, rnd.sample(known, len(known))))
+    texts = []
+    for _ in range(300):
+        text = [rnd.choice(known)]
+        while len(text) < 20:
+            text.append(follower[text[-1]] if rnd.random() < 0.6 else rnd.choice(known))
+        texts.append(" ".join(text))
+    docs = table(list(enumerate(texts)), "doc_id long, text string")
+    counts = maxent.count_words(docs).cache()
+    lexicon = maxent.build_lexicon(counts)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    counted = maxent.count_pairs(docs, shared).cache()
+    reader = maxent.Reader(lexicon)
+    seen = Counter(pair for t in texts for keys in maxent.pair_keys(*reader.read([t])[1:4])[1] for pair in keys.tolist())
+    contexts = Counter()
+    for pair, count in seen.items():
+        contexts[pair | maxent.ANY_WORD] += count
+    assert {r.pair: r["count"] for r in counted.collect()} == {k: c for k, c in [*seen.items(), *contexts.items()] if c > 1}
+    pairs = maxent.train_pairs(counted, lexicon)
+    assert len(pairs.keys) > 100
+
+    def gains(first, second, words):
+        texts = [f"{first} {second} {w}" for w in words]
+        _, starts, number, classes, _ = reader.read(texts)
+        chosen, keys = maxent.pair_keys(starts, number, classes)
+        last = np.searchsorted(chosen, starts + 2)
+        return number[starts + 2], classes[starts + 2], 10 ** maxent.pair_gain(pairs, keys)[last]
+
+    for first, second in zip(known[:40], known[40:80]):
+        for ending in ("ing", "ted"):
+            words = [w for i, w in enumerate(known) if w.endswith(ending) and reader.read([w])[3][0] > maxent.SINGLE_WORDS]
+            number, classes, gain = gains(first, second, [*dict.fromkeys(words), "unseen" + ending])
+            share = (lexicon.counts[number[:-1]] - lexicon.discount) / (lexicon.class_total[classes[0]] + 1)
+            assert math.isclose(share @ gain[:-1] + (1 - share.sum()) * gain[-1], 1, rel_tol=1e-4)
+    usual = [w for w in known if reader.read([follower[w]])[3][0] > maxent.SINGLE_WORDS]
+    assert np.mean([gains(known[0], w, [follower[w]])[2][0] for w in usual]) > 5
+
+
 def test_held_out_texts_score_far_above_word_frequencies(spark, data_root):
     got = maxent.language_model_scores(spark, os.path.join(data_root, "sf0.1"))
     rows = got.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens"), F.count("*")).first()
     print("log10 per token:", rows[0] / rows[2], "by frequency:", rows[1] / rows[2])
-    assert rows[0] / rows[2] > rows[1] / rows[2] + 0.3
+    assert rows[0] / rows[2] > rows[1] / rows[2] + 0.7
     ids = {r.doc_id for r in got.where("held_out").collect()}
     assert ids and all(zlib.crc32(str(i).encode()) % 7 == 2 for i in ids)
 
