@@ -80,13 +80,13 @@ def fit_ratio(docs: DataFrame, good: DataFrame) -> np.ndarray:
 
 
 def weight(text: Column, ratio: np.ndarray) -> Column:
-    """Log importance weight of a text; zero if it is NULL or has fewer than four bytes."""
+    """Log importance weight of a text; NULL if it is NULL or has fewer than four bytes, too few to judge."""
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
         return pd.Series([float(ratio[features(t)].sum()) for t in texts], dtype="float64")
 
-    return weigh(text)
+    return F.when(F.octet_length(text) >= 4, weigh(text))
 
 
 def gumbel(key: Column) -> Column:
@@ -101,7 +101,8 @@ class Resampler:
     ``labels`` holds ``doc_id, quality, toxic``; rows with quality 1 that are not
     toxic are the target. ``share`` is the part of the documents to keep, by
     default the share of good ones among the labelled. Without any good labelled
-    text every document is kept.
+    text every document is kept. Texts too short to judge have no weight, do not
+    count in the share and are never kept.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, share: float | None = None):
@@ -111,7 +112,7 @@ class Resampler:
         self.ratio = fit_ratio(docs, sample)
         scored = self.scored(docs)
         self.draws = stored(scored.select("doc_id", "weight", "draw"), "importance")
-        rows = self.draws.count()
+        rows = self.draws.where("draw IS NOT NULL").count()
         if share is None:
             share = quality.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
         kept = rows if share is None or sample.isEmpty() else round(share * rows)
@@ -124,7 +125,7 @@ class Resampler:
 
     def decisions(self) -> DataFrame:
         """``doc_id, weight, draw, kept`` of every document; rows that tie with the last one kept are kept."""
-        return self.draws.withColumn("kept", F.col("draw") >= self.least)
+        return self.draws.withColumn("kept", F.coalesce(F.col("draw") >= self.least, F.lit(False)))
 
     def kept(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that are kept, with all their columns."""

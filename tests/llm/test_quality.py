@@ -34,12 +34,14 @@ def test_odd_rows_and_extra_columns_survive(table):
     texts = [None, "", "ab", "plain words here", "plain words here", "x" * 50_000]
     docs = table([(i, t, 1.5, "r") for i, t in enumerate(texts)] + [(None, "no id", 0.0, None)], "doc_id long, text string, weight double, row string")
     labels = table([(0, 1, 0), (3, 1, None), (4, None, 0), (5, 0, 0)], "doc_id long, quality int, toxic int")
+    long_enough = docs.where("octet_length(text) >= 4")
     everything = quality.Resampler(docs, labels, share=1.0)
-    assert sorted(map(str, everything.kept(docs).collect())) == sorted(map(str, docs.collect()))
+    assert sorted(map(str, everything.kept(docs).collect())) == sorted(map(str, long_enough.collect()))
+    assert {r.doc_id for r in everything.decisions().where("NOT kept AND weight IS NULL").collect()} == {0, 1, 2}
     half = quality.Resampler(docs, labels, share=0.5)
     chosen = {r.doc_id for r in half.decisions().where("kept").collect()}
-    assert {r.doc_id for r in half.kept(docs).collect()} == chosen and len(chosen) == 4
-    assert quality.Resampler(docs, labels.where("quality = 7")).decisions().where("kept").count() == 7
+    assert {r.doc_id for r in half.kept(docs).collect()} == chosen and len(chosen) == 2
+    assert quality.Resampler(docs, labels.where("quality = 7")).decisions().where("kept").count() == 4
 
 
 def test_empty_table_gives_no_rows(table):
