@@ -59,3 +59,24 @@ def test_a_failing_program_fails_the_job_and_one_that_stops_early_does_not(spark
                 map_lines(lines, command).collect()
         else:
             assert [tuple(r) for r in map_lines(lines, command).collect()] == [("text", None)]
+
+
+def test_many_small_files_share_one_start_of_the_interpreter(spark, scratch, program):
+    file, command = program("import atexit, os, sys\natexit.register(print, 'end')\nprint(os.getppid(), os.getpid(), os.environ['map_input_file'], sep='\t')\nsys.exit(None)\n")
+    spark.sparkContext.addFile(file)
+    lines = spark.createDataFrame([(f"/é {i:03d}", i, "x") for i in range(200)], LINES).repartition(spark.sparkContext.defaultParallelism, "path")
+    rows = map_lines(lines, command).collect()
+    runs = [(r.key, *r.value.split("\t")) for r in rows if r.value]
+    assert sorted(path for _, _, path in runs) == [f"/é {i:03d}" for i in range(200)]
+    assert [r.key for r in rows if not r.value] == ["end"] * 200
+    assert len({run for _, run, _ in runs}) == 200
+    assert len({parent for parent, _, _ in runs}) <= lines.rdd.getNumPartitions()
+
+
+def test_each_way_to_fail_is_noticed_in_any_run(spark, program):
+    lines = spark.createDataFrame([(f"/{i}", 0, "x") for i in range(5)], LINES).coalesce(1)
+    for failure, code in (("sys.exit('no')", 1), ("1 / 0", 1), ("sys.exit(7)", 7), ("os.kill(os.getpid(), 9)", -9)):
+        file, command = program(f"import os, sys\nif os.environ['map_input_file'] == '/3': {failure}\n")
+        spark.sparkContext.addFile(file)
+        with pytest.raises(Exception, match=f"exit code {code}"):
+            map_lines(lines, command).collect()
