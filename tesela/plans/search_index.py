@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tesela.functions.text import UNKNOWN_DOC, base_name, tokenize
 from tesela.plans.search_jobs import placed_words
 from tesela.plans.text_jobs import SPANISH_WORDS_SQL
-from tesela.session import cut_lineage, work_dir
+from tesela.session import work_dir
 from tesela.sources.tables import read_table
 
 # Partitions of each table, and words of a file that one row covers.
@@ -25,7 +25,7 @@ STRETCH = 4096
 AROUND = 5
 
 POSTINGS = "word string, path string, stretch bigint, positions array<int>, occurrences bigint, bucket int"
-TEXTS = "path string, stretch bigint, words array<struct<position: int, word: string, line_no: int>>, bucket int"
+TEXTS = "path string, stretch bigint, words array<struct<position: int, word: string, line_no: int, copies: bigint>>, bucket int"
 
 QUERY = "Canción niño"
 PHRASES = ["de la", "En el que", "La niña"]
@@ -43,16 +43,21 @@ def stretch(position: Column) -> Column:
 
 def store_search_index(lines: DataFrame, location: str) -> None:
     """Index the corpus ``lines(path, line_no, line)`` into the folder ``location``, replacing an earlier index."""
-    words = cut_lineage(placed_words(lines).withColumn("stretch", stretch(F.col("position"))))
-    places = words.groupBy("word", "path", "stretch").agg(
+    words = placed_words(lines).withColumn("stretch", stretch(F.col("position")))
+    row = F.struct("position", "word", "line_no", "copies")
+    store_by_bucket(words.groupBy("path", "stretch").agg(F.sort_array(F.collect_list(row)).alias("words")), f"{location}/texts", "path", "stretch")
+    # A stored row holds a whole stretch, so its words are grouped before anything is exchanged.
+    texts = lines.sparkSession.read.schema(TEXTS).parquet(f"{location}/texts").select("path", "stretch", F.inline("words"))
+    places = texts.groupBy("word", "path", "stretch").agg(
         F.sort_array(F.collect_list("position")).alias("positions"), F.sum("copies").alias("occurrences")
     )
-    texts = words.groupBy("path", "stretch").agg(F.sort_array(F.collect_list(F.struct("position", "word", "line_no"))).alias("words"))
-    for name, table, key in (("postings", places, "word"), ("texts", texts, "path")):
-        # Sorted by key across all tasks, so that a frequent word is shared out among several of them.
-        order = ["bucket", key, *(["path"] if key == "word" else []), "stretch"]
-        ordered = table.withColumn("bucket", bucket(key)).repartitionByRange(*order).sortWithinPartitions(*order)
-        ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{location}/{name}")
+    store_by_bucket(places, f"{location}/postings", "word", "path", "stretch")
+
+
+def store_by_bucket(table: DataFrame, location: str, key: str, *order: str) -> None:
+    """Write a table in partitions by the hash of ``key``, sorted; large partitions are shared out among several tasks."""
+    dealt = table.withColumn("bucket", bucket(key)).hint("rebalance", "bucket").sortWithinPartitions("bucket", key, *order)
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(location)
 
 
 def words_of(spark: SparkSession, texts: list[str]) -> list[list[str]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -57,3 +58,16 @@ def test_an_empty_corpus_has_no_hits(spark, scratch):
     search_index.store_search_index(spark.createDataFrame([], LINES), scratch + "/index")
     assert search_index.find_documents(spark, scratch + "/index", "uno").collect() == []
     assert search_index.find_phrases(spark, scratch + "/index", ["uno"]).collect() == []
+
+
+def test_indexing_leaves_no_copy_of_the_words_beside_the_index(spark, scratch):
+    lines = spark.createDataFrame([("/a", 1, "uno dos"), (None, 2, "tres"), ("/a", None, "uno")], LINES)
+    before = checkpoints(spark)
+    search_index.store_search_index(lines, scratch + "/index")
+    assert checkpoints(spark) == before
+
+
+def checkpoints(spark):
+    """Files that checkpoints of this session have written."""
+    folder = spark.sparkContext.getCheckpointDir()
+    return sum(len(files) for _, _, files in os.walk(folder.removeprefix("file:"))) if folder else 0
