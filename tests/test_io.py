@@ -334,3 +334,21 @@ def test_sharded_sort_files_are_disjoint_and_sorted(spark, sf001):
     assert len(words) == len(set(words)) == wordcount_spanish(spark, sf001).count()
     for ws in by_file.values():
         assert ws == sorted(ws, key=lambda w: w.encode("utf-8"))
+
+
+def test_hidden_files_are_sought_without_a_call_for_each_file(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "many")
+    for i in range(300):
+        os.makedirs(f"{root}/{i % 3}/x", exist_ok=True)
+        with open(f"{root}/{i % 3}/x/{i}.txt", "w", encoding="utf-8") as f:
+            f.write("a\n")
+    client, calls = spark._jvm._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *args, **more: calls.append(args) or send(*args, **more))
+    text.require_visible_files(spark, root)
+    assert len(calls) < 200
+    os.makedirs(f"{root}/1/x/_y/z")
+    with open(f"{root}/1/x/_y/z/deep.txt", "w", encoding="utf-8") as f:
+        f.write("a\n")
+    with pytest.raises(ValueError, match="1/x/_y/z/deep.txt"):
+        text.require_visible_files(spark, root)
