@@ -352,3 +352,20 @@ def test_hidden_files_are_sought_without_a_call_for_each_file(spark, scratch, mo
         f.write("a\n")
     with pytest.raises(ValueError, match="1/x/_y/z/deep.txt"):
         text.require_visible_files(spark, root)
+
+
+def test_many_named_files_are_looked_up_by_few_tasks(spark, scratch):
+    for i in range(100):
+        with open(os.path.join(scratch, f"{i}.txt"), "w") as fh:
+            fh.write(f"line of {i}\n")
+    context = spark.sparkContext
+    context.setJobGroup("look-up", "look-up of named files")
+    try:
+        lines = text.read_text_files(spark, [f"{scratch}/{i}.txt" for i in range(100)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup("look-up") for stage in status.getJobInfo(job).stageIds]
+    assert stages
+    assert all(status.getStageInfo(stage).numTasks <= 4 * context.defaultParallelism < 100 for stage in stages)
+    assert lines.count() == 100
