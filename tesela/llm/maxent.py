@@ -57,6 +57,8 @@ PAIR_SHARES = {1: 0.7, 2: 0.3}
 PAIRS = 256
 # What is taken from the count of each pair, and the count of expected words added to each context.
 PAIR_DISCOUNT, PAIR_PRIOR = 0.9, 1
+# Pairs are counted in blocks of about the pairs of so many tokens, and written out by a task after so many pairs.
+BLOCK_TOKENS, PAIRS_AT_ONCE = 1_000_000, 2_000_000
 # Bits of a word's number in a pair. The largest number stands for any word, those below it for rare words by class.
 WORD_BITS = 19
 ANY_WORD = (1 << WORD_BITS) - 1
@@ -195,19 +197,47 @@ def pair_keys(starts: np.ndarray, number: np.ndarray, classes: np.ndarray) -> tu
 
 
 def count_pairs(docs: DataFrame, lexicon) -> DataFrame:
-    """``pair, count`` of the pairs that occur more than once, and of their contexts with any word."""
+    """``pair, count`` of the pairs that occur more than once, and of their contexts with any word.
+
+    Most pairs are rare, so they travel as arrays instead of rows. Those of one
+    context meet in one block; the number of blocks grows with the texts.
+    """
+    blocks = 1 + lexicon.value.total // BLOCK_TOKENS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(lexicon.value)
+        def parts(found: list[np.ndarray]) -> pa.RecordBatch:
+            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
+            mixed = (pairs | ANY_WORD).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+            block = (mixed % np.uint64(blocks)).astype(np.int64 if blocks > 1 << 16 else np.uint16)
+            order = np.argsort(block, kind="stable")
+            pairs, counts, block = pairs[order], counts[order].astype(np.int32), block[order]
+            first = np.flatnonzero(np.diff(block.astype(np.int64), prepend=-1))
+            cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(block)]))
+            columns = [pa.array([values[i:j].tobytes() for i, j in cuts], pa.binary()) for values in (pairs, counts)]
+            return pa.RecordBatch.from_arrays([pa.array(block[first].astype(np.int64)), *columns], ["block", "pairs", "counts"])
+
+        reader, found, size = Reader(lexicon.value), [], 0
         for _, texts in batches_of_texts(batches):
             _, starts, number, classes, _ = reader.read(texts)
-            pairs, counts = np.unique(np.concatenate(pair_keys(starts, number, classes)[1]), return_counts=True)
-            contexts, first = np.unique(pairs | ANY_WORD, return_index=True)
-            sums = np.add.reduceat(counts, first) if len(first) else counts
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(pairs, contexts)), pa.array(np.append(counts, sums))], ["pair", "count"])
-
-    pairs = docs.select(F.col("text").cast("string")).mapInArrow(count, "pair long, count long")
-    return pairs.groupBy("pair").agg(F.sum("count").alias("count")).where("count > 1")
+            found += pair_keys(starts, number, classes)[1]
+            size += len(found[-1]) * len(PAIR_SHARES)
+            if size > PAIRS_AT_ONCE:
+                yield parts(found)
+                found, size = [], 0
+        if size:
+            yield parts(found)
+
+    def add(group: pa.Table) -> pa.Table:
+        pairs, counts = (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in (("pairs", np.int64), ("counts", np.int32)))
+        order = np.argsort(pairs)
+        pairs, first = np.unique(pairs[order], return_index=True)
+        counts = np.add.reduceat(counts[order].astype(np.int64), first)
+        contexts, first = np.unique(pairs | ANY_WORD, return_index=True)
+        pairs, counts = np.append(pairs, contexts), np.append(counts, np.add.reduceat(counts, first))
+        return pa.table({"pair": pairs[counts > 1], "count": counts[counts > 1]})
+
+    parts = docs.select(F.col("text").cast("string")).mapInArrow(count, "block long, pairs binary, counts binary")
+    return parts.groupBy("block").applyInArrow(add, "pair long, count long")
 
 
 def train_pairs(counts: DataFrame, lexicon: Lexicon) -> Pairs:

@@ -111,3 +111,22 @@ def test_empty_table_and_no_training_texts(table):
     got = maxent.score(table([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(True)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in got} == {(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)}
     assert all(math.isfinite(r.score) for r in got)
+
+
+def test_pairs_are_added_up_over_blocks_and_travel_as_arrays(table, monkeypatch):
+    monkeypatch.setattr(maxent, "BLOCK_TOKENS", 400)
+    monkeypatch.setattr(maxent, "PAIRS_AT_ONCE", 500)
+    monkeypatch.setattr(maxent, "BATCH_CHARS", 1000)
+    rnd = random.Random(5)
+    texts = [" ".join(f"{rnd.randrange(90)}ing" for _ in range(rnd.randrange(40))) for _ in range(200)]
+    docs = table(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = maxent.build_lexicon(maxent.count_words(docs).cache())
+    counted = maxent.count_pairs(docs, docs.sparkSession.sparkContext.broadcast(lexicon))
+    reader, seen = maxent.Reader(lexicon), Counter()
+    for keys in maxent.pair_keys(*reader.read(texts)[1:4])[1]:
+        seen.update(keys.tolist())
+        seen.update((keys | maxent.ANY_WORD).tolist())
+    rows = counted.collect()
+    assert len(rows) == len({r.pair for r in rows}) > 100
+    assert {r.pair: r["count"] for r in rows} == {k: c for k, c in seen.items() if c > 1}
+    assert "hashpartitioning(pair" not in counted._jdf.queryExecution().toString()
