@@ -39,6 +39,10 @@ from tesela.sources.trips import (
     read_trips_positional,
 )
 
+# Parts that the rows of one month are dealt into when a batch is loaded.
+BATCH_PARTS = 8
+
+
 def by_partition(trips: DataFrame) -> DataFrame:
     """Group rows by year and month before a partitioned write.
 
@@ -78,9 +82,12 @@ def load_trip_batch(raw_batch: DataFrame, location: str, fmt: str = "parquet") -
     """Clean a raw batch and replace exactly the partitions its rows touch.
 
     Other partitions are left as they are, so batches load in any order and
-    reloading a batch after a stop leaves the table unchanged.
+    reloading a batch after a stop leaves the table unchanged. A batch often
+    holds a single month, so each month is dealt into parts that several tasks
+    write; the parts of a small batch are put together again.
     """
-    cleaned = by_partition(clean_trips(raw_batch))
+    part = F.pmod(F.xxhash64("pickup_ts", "dropoff_ts", "total_amount"), F.lit(BATCH_PARTS))
+    cleaned = clean_trips(raw_batch).withColumn("part", part).hint("rebalance", *PARTITION_COLUMNS, "part").drop("part")
     if fmt == "tsv":
         data_cols = [n for n, _ in CLEAN_COLUMNS if n not in PARTITION_COLUMNS]
         out = cleaned.select(tsv_record(cleaned, data_cols).alias("value"), *PARTITION_COLUMNS)

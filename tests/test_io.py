@@ -21,7 +21,7 @@ from tesela.sources.text import (
     read_numbered_lines,
     scan_text_with_source,
 )
-from tesela.sources.trips import RAW_NAMES, read_partitioned_tsv, read_trips_positional
+from tesela.sources.trips import RAW_COLUMNS, RAW_NAMES, read_partitioned_tsv, read_trips_positional
 
 FILES = {
     "a/a.txt": "El niño canta una canción.\nLa CANCIÓN del niño\n",
@@ -369,3 +369,23 @@ def test_many_named_files_are_looked_up_by_few_tasks(spark, scratch):
     assert stages
     assert all(status.getStageInfo(stage).numTasks <= 4 * context.defaultParallelism < 100 for stage in stages)
     assert lines.count() == 100
+
+
+def test_several_tasks_write_the_month_of_a_batch(spark, tmp_path):
+    # Made-up trips of one month.
+    trips = spark.range(2000).selectExpr(
+        "1 AS vendorid", "CAST(1767225600 + id AS STRING) AS tpep_pickup_datetime", "CAST(1767226600 + id AS STRING) AS tpep_dropoff_datetime",
+        "1 AS passenger_count", "2.5D AS trip_distance", "1 AS ratecodeid", "'N' AS store_and_fwd_flag", "1 AS pulocationid", "2 AS dolocationid",
+        "1 AS payment_type", *[f"10.0D AS {name}" for name, _ in RAW_COLUMNS[10:]],
+    )
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, files = spark.conf.get(merge), {}
+    try:
+        for merged in ("true", "false"):
+            spark.conf.set(merge, merged)
+            load_trip_batch(trips, f"{tmp_path}/{merged}")
+            assert read_clean_trips(spark, f"{tmp_path}/{merged}").count() == 2000
+            files[merged] = len(list((tmp_path / merged / "year=2026" / "month=01").glob("*.parquet")))
+    finally:
+        spark.conf.set(merge, before)
+    assert files["true"] == 1 < files["false"]
