@@ -170,16 +170,36 @@ class Reader:
         return found, starts, number, classes, earlier * CLASSES + before
 
 
+def hashed(keys: np.ndarray, size: int) -> np.ndarray:
+    """Slots of pairs in a table of ``size`` slots, a power of two above one."""
+    return keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())
+
+
 class Pairs(NamedTuple):
     """Features of the softmaxes within classes: weights of pairs, and for each context less the log of its sum."""
 
     keys: np.ndarray  # in order
     weights: np.ndarray
+    slots: np.ndarray  # where in ``keys`` a pair of that slot stands; inverted if several pairs share the slot
+
+    @classmethod
+    def index(cls, keys: np.ndarray, weights: np.ndarray) -> Pairs:
+        slots, places = np.zeros(2 << len(keys).bit_length(), np.int32), np.arange(len(keys), dtype=np.int32)
+        own = hashed(keys, len(slots))
+        slots[own] = places
+        shared = own[slots[own] != places]
+        slots[shared] = ~slots[shared]
+        return cls(keys, weights, slots)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
+        """Weights of ``keys``, 0 for pairs that are no features. Only pairs in shared slots need a search."""
         if not len(self.keys):
             return np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.slots[hashed(keys, len(self.slots))]
+        shared = at < 0
+        at = np.where(shared, ~at, at)
+        sought = np.flatnonzero(shared & (self.keys[at] != keys))
+        at[sought] = np.minimum(np.searchsorted(self.keys, keys[sought]), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.weights[at], 0.0)
 
 
@@ -261,7 +281,7 @@ def train_pairs(counts: DataFrame, lexicon: Lexicon) -> Pairs:
     others = np.log((1 - np.bincount(at, wanted, len(among))) / (1 - np.bincount(at, share, len(among))))
     keys, weights = np.append(keys, among), np.append(np.log(wanted / share) - others[at], others)
     order = np.argsort(keys)
-    return Pairs(keys[order], weights[order].astype(np.float32))
+    return Pairs.index(keys[order], weights[order].astype(np.float32))
 
 
 def pair_gain(pairs: Pairs, keys: list[np.ndarray]) -> np.ndarray:

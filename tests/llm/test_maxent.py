@@ -130,3 +130,17 @@ def test_pairs_are_added_up_over_blocks_and_travel_as_arrays(table, monkeypatch)
     assert len(rows) == len({r.pair for r in rows}) > 100
     assert {r.pair: r["count"] for r in rows} == {k: c for k, c in seen.items() if c > 1}
     assert "hashpartitioning(pair" not in counted._jdf.queryExecution().toString()
+
+
+def test_weights_of_pairs_are_found_without_searching_all_of_them(monkeypatch):
+    rnd = np.random.default_rng(6)
+    keys = np.unique(rnd.integers(0, 1 << 47, 20_000))
+    weights = rnd.standard_normal(len(keys)).astype(np.float32)
+    pairs, searched, search = maxent.Pairs.index(keys, weights), [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda among, sought, *how: searched.append(len(sought)) or search(among, sought, *how))
+    asked = rnd.permutation(np.concatenate([keys, keys + 1, keys | maxent.ANY_WORD]))
+    known = dict(zip(keys.tolist(), weights.tolist()))
+    assert pairs.of(asked).tolist() == [known.get(k, 0.0) for k in asked.tolist()]
+    assert sum(searched) < len(asked) / 3
+    for few in (0, 1, 2):
+        assert maxent.Pairs.index(keys[:few], weights[:few]).of(keys[:3]).tolist() == [*weights[:few].tolist(), *[0.0] * (3 - few)]
