@@ -26,12 +26,14 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,8 @@ PAIRS = 256
 PAIR_DISCOUNT, PAIR_PRIOR = 0.9, 1
 # Pairs are counted in blocks of about the pairs of so many tokens, and written out by a task after so many pairs.
 BLOCK_TOKENS, PAIRS_AT_ONCE = 1_000_000, 2_000_000
+# Pairs that a task weighs or indexes at a time.
+PAIRS_IN_PART = 1 << 18
 # Bits of a word's number in a pair. The largest number stands for any word, those below it for rare words by class.
 WORD_BITS = 19
 ANY_WORD = (1 << WORD_BITS) - 1
@@ -74,12 +78,12 @@ def tokens(text: str | None) -> list[bytes]:
 def batches_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
     """Cut record batches so that each holds about ``BATCH_CHARS`` characters at most, or one text."""
     for batch in batches:
-        texts = batch["text"].to_pylist()
         start = chars = 0
-        for i, text in enumerate(texts):
-            chars += len(text or "")
-            if chars > BATCH_CHARS or i + 1 == len(texts):
-                yield batch.slice(start, i + 1 - start), texts[start : i + 1]
+        for i, length in enumerate(pc.utf8_length(batch["text"]).to_pylist()):
+            chars += length or 0
+            if chars > BATCH_CHARS or i + 1 == len(batch):
+                part = batch.slice(start, i + 1 - start)
+                yield part, part["text"].to_pylist()
                 start, chars = i + 1, 0
 
 
@@ -175,21 +179,35 @@ def hashed(keys: np.ndarray, size: int) -> np.ndarray:
     return keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(65 - size.bit_length())
 
 
-class Pairs(NamedTuple):
+class Pairs:
     """Features of the softmaxes within classes: weights of pairs, and for each context less the log of its sum."""
 
     keys: np.ndarray  # in order
     weights: np.ndarray
-    slots: np.ndarray  # where in ``keys`` a pair of that slot stands; inverted if several pairs share the slot
 
     @classmethod
     def index(cls, keys: np.ndarray, weights: np.ndarray) -> Pairs:
-        slots, places = np.zeros(2 << len(keys).bit_length(), np.int32), np.arange(len(keys), dtype=np.int32)
-        own = hashed(keys, len(slots))
-        slots[own] = places
-        shared = own[slots[own] != places]
-        slots[shared] = ~slots[shared]
-        return cls(keys, weights, slots)
+        pairs = cls()
+        pairs.keys, pairs.weights = keys, weights
+        return pairs
+
+    @cached_property
+    def slots(self) -> np.ndarray:
+        """Where in ``keys`` a pair of that slot stands; inverted if several pairs share the slot.
+
+        Larger than the pairs themselves, so each process that looks up pairs makes its own.
+        """
+        slots = np.zeros(2 << len(self.keys).bit_length(), np.int32)
+        parts = [slice(i, i + PAIRS_IN_PART) for i in range(0, len(self.keys), PAIRS_IN_PART)]
+        for part in parts:
+            own = hashed(self.keys[part], len(slots))
+            slots[own] = np.arange(part.start, part.start + len(own))
+        for part in parts:
+            own = hashed(self.keys[part], len(slots))
+            at = slots[own]
+            shared = own[np.maximum(at, ~at) != np.arange(part.start, part.start + len(own))]
+            slots[shared] = np.minimum(slots[shared], ~slots[shared])
+        return slots
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """Weights of ``keys``, 0 for pairs that are no features. Only pairs in shared slots need a search."""
@@ -216,6 +234,11 @@ def pair_keys(starts: np.ndarray, number: np.ndarray, classes: np.ndarray) -> tu
     return chosen, keys
 
 
+def starts_of_runs(values: np.ndarray) -> np.ndarray:
+    """Where each value first stands in ``values``, which are in order and not negative."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
 def count_pairs(docs: DataFrame, lexicon) -> DataFrame:
     """``pair, count`` of the pairs that occur more than once, and of their contexts with any word.
 
@@ -226,11 +249,19 @@ def count_pairs(docs: DataFrame, lexicon) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts(found: list[np.ndarray]) -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-            mixed = (pairs | ANY_WORD).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-            block = (mixed % np.uint64(blocks)).astype(np.int64 if blocks > 1 << 16 else np.uint16)
+            pairs = np.concatenate(found)
+            found.clear()
+            pairs.sort()
+            first = starts_of_runs(pairs)
+            counts, pairs = np.diff(first, append=len(pairs)).astype(np.int32), pairs[first]
+            mixed = (pairs | ANY_WORD).view(np.uint64)
+            mixed *= np.uint64(0x9E3779B97F4A7C15)
+            mixed >>= np.uint64(32)
+            mixed %= np.uint64(blocks)
+            block = mixed.astype(np.int64 if blocks > 1 << 16 else np.uint16)
+            del first, mixed
             order = np.argsort(block, kind="stable")
-            pairs, counts, block = pairs[order], counts[order].astype(np.int32), block[order]
+            pairs, counts, block = pairs[order], counts[order], block[order]
             first = np.flatnonzero(np.diff(block.astype(np.int64), prepend=-1))
             cuts = list(zip(first.tolist(), [*first[1:].tolist(), len(block)]))
             columns = [pa.array([values[i:j].tobytes() for i, j in cuts], pa.binary()) for values in (pairs, counts)]
@@ -243,18 +274,24 @@ def count_pairs(docs: DataFrame, lexicon) -> DataFrame:
             size += len(found[-1]) * len(PAIR_SHARES)
             if size > PAIRS_AT_ONCE:
                 yield parts(found)
-                found, size = [], 0
+                size = 0
         if size:
             yield parts(found)
 
     def add(group: pa.Table) -> pa.Table:
-        pairs, counts = (np.frombuffer(b"".join(group[name].to_pylist()), kind) for name, kind in (("pairs", np.int64), ("counts", np.int32)))
+        pairs, counts = (
+            np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in group[name]]) for name, kind in (("pairs", np.int64), ("counts", np.int32))
+        )
         order = np.argsort(pairs)
-        pairs, first = np.unique(pairs[order], return_index=True)
-        counts = np.add.reduceat(counts[order].astype(np.int64), first)
-        contexts, first = np.unique(pairs | ANY_WORD, return_index=True)
-        pairs, counts = np.append(pairs, contexts), np.append(counts, np.add.reduceat(counts, first))
-        return pa.table({"pair": pairs[counts > 1], "count": counts[counts > 1]})
+        pairs, counts = pairs[order], counts[order]
+        del order
+        first = starts_of_runs(pairs)
+        pairs, counts = pairs[first], np.add.reduceat(counts, first, dtype=np.int64)
+        first = starts_of_runs(pairs | ANY_WORD)
+        contexts, sums = pairs[first] | ANY_WORD, np.add.reduceat(counts, first)
+        often = counts > 1
+        pairs, counts = np.append(pairs[often], contexts[sums > 1]), np.append(counts[often], sums[sums > 1])
+        return pa.table({"pair": pairs, "count": counts})
 
     parts = docs.select(F.col("text").cast("string")).mapInArrow(count, "block long, pairs binary, counts binary")
     return parts.groupBy("block").applyInArrow(add, "pair long, count long")
@@ -264,24 +301,33 @@ def train_pairs(counts: DataFrame, lexicon: Lexicon) -> Pairs:
     """Weights of the most frequent pairs in ``counts``, which should be stored.
 
     The words of a context share no features, so one step from the expected
-    counts to those seen reaches the best weights.
+    counts to those seen reaches the best weights. Tasks take it, each for the
+    contexts of its part; only the weights are gathered.
     """
     word = F.col("pair").bitwiseAND(ANY_WORD)
     pairs, most = counts.where(word < ANY_WORD - CLASSES), int(PAIRS * lexicon.total**0.5)
     if pairs.count() > most:
-        pairs = pairs.where(F.col("count") > kth_largest(pairs, "count", most))
-    context = F.col("pair").bitwiseOR(ANY_WORD).alias("pair")
-    contexts = counts.where(word == ANY_WORD).join(pairs.select(context), "pair", "left_semi").orderBy("pair").toArrow()
-    chosen = pairs.toArrow()  # at most ``most`` rows, and no more contexts
-    (keys, seen), (among, size) = ([t[c].to_numpy() for c in ("pair", "count")] for t in (chosen, contexts))
-    by_class = (keys >> WORD_BITS) % CLASSES
-    share = (lexicon.counts[keys & ANY_WORD] - lexicon.discount) / (lexicon.class_total[by_class] + 1)
-    at, size = np.searchsorted(among, keys | ANY_WORD), size + PAIR_PRIOR
-    wanted = (seen - PAIR_DISCOUNT + PAIR_PRIOR * share) / size[at]
-    others = np.log((1 - np.bincount(at, wanted, len(among))) / (1 - np.bincount(at, share, len(among))))
-    keys, weights = np.append(keys, among), np.append(np.log(wanted / share) - others[at], others)
-    order = np.argsort(keys)
-    return Pairs.index(keys[order], weights[order].astype(np.float32))
+        frequent = F.col("count") > kth_largest(pairs, "count", most)
+        pairs, counts = pairs.where(frequent), counts.where(frequent)  # no context is rarer than its pairs
+    contexts = counts.where(word == ANY_WORD).select(F.col("pair").alias("context"), F.col("count").alias("size"))
+    known = counts.sparkSession.sparkContext.broadcast((lexicon.counts, lexicon.class_total))
+    discount = lexicon.discount
+
+    def weigh(group: pa.Table) -> pa.Table:
+        keys, seen, size = (group[name].to_numpy() for name in ("pair", "count", "size"))
+        among, at = np.unique(keys | ANY_WORD, return_inverse=True)
+        word_counts, class_total = known.value
+        share = (word_counts[keys & ANY_WORD] - discount) / (class_total[(keys >> WORD_BITS) % CLASSES] + 1)
+        wanted = (seen - PAIR_DISCOUNT + PAIR_PRIOR * share) / (size + PAIR_PRIOR)
+        others = np.log((1 - np.bincount(at, wanted)) / (1 - np.bincount(at, share)))
+        weights = np.append(np.log(wanted / share) - others[at], others)
+        return pa.table({"pair": np.append(keys, among), "weight": weights.astype(np.float32)})
+
+    met = pairs.withColumn("context", F.col("pair").bitwiseOR(ANY_WORD)).join(contexts, "context")
+    parts = met.groupBy(F.pmod(F.xxhash64("context"), F.lit(1 + most // PAIRS_IN_PART)).alias("part"))
+    table = parts.applyInArrow(weigh, "pair long, weight float").orderBy("pair").toArrow()  # at most 2 x ``most`` rows
+    known.destroy()
+    return Pairs.index(table["pair"].to_numpy(), table["weight"].to_numpy())
 
 
 def pair_gain(pairs: Pairs, keys: list[np.ndarray]) -> np.ndarray:
@@ -339,14 +385,22 @@ def train(triples: DataFrame) -> np.ndarray:
         counts = np.add.reduceat(size[source, 0], first)
         return pd.DataFrame({"row": touched, "size": counts.astype(float), "weights": [w.tobytes() for w in own]})
 
+    def average(frame: pd.DataFrame) -> pd.DataFrame:
+        """One row of weights from those of all blocks that have updated it."""
+        frame = frame.sort_values("row", kind="stable")
+        rows, first = np.unique(frame["row"].to_numpy(), return_index=True)
+        size = frame["size"].to_numpy()[:, None]
+        updated = size.astype(np.float32) * np.frombuffer(b"".join(frame["weights"]), np.float32).reshape(-1, CLASSES)
+        means = np.add.reduceat(updated, first, dtype=np.float64) / np.add.reduceat(size, first)
+        return pd.DataFrame({"row": rows, "weights": [w.tobytes() for w in means.astype(np.float32)]})
+
     for _ in range(ROUNDS):
         shared = context.broadcast(weights)
         blocks = triples.groupBy(F.col("context") % BLOCKS).applyInPandas(update, "row long, size double, weights binary")
-        sums, sizes = np.zeros_like(weights, np.float64), np.zeros((WEIGHT_ROWS, 1))
-        for row, size, content in blocks.collect():  # at most BLOCKS x WEIGHT_ROWS rows
-            sums[row] += size * np.frombuffer(content, np.float32)
-            sizes[row] += size
-        weights = np.where(sizes > 0, sums / np.maximum(sizes, 1), weights).astype(np.float32)
+        means = blocks.groupBy(F.col("row") % BLOCKS).applyInPandas(average, "row long, weights binary")
+        for row, content in means.collect():  # at most WEIGHT_ROWS rows
+            weights[row] = np.frombuffer(content, np.float32)
+        shared.destroy()
     return weights
 
 
@@ -366,16 +420,18 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(lexicon)
     weights = train(stored(count_triples(training, shared), "class-triples"))
-    contexts = np.arange(CLASSES**2, dtype=np.uint64)
+    by_context = sum(weights[rows] for rows in feature_rows(np.arange(CLASSES**2, dtype=np.uint64)))
+    table = context.broadcast(log_softmax(by_context).astype(np.float32).ravel() / np.float32(np.log(10)))
+    del weights, by_context
     pairs = context.broadcast(train_pairs(stored(count_pairs(training, shared), "word-pairs"), lexicon))
-    table = context.broadcast(log_softmax(weights[feature_rows(contexts)].sum(axis=0)).astype(np.float32).ravel() / np.float32(np.log(10)))
     discount, smallest = lexicon.discount, float(np.log10(lexicon.total + lexicon.distinct + 1))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, reader = shared.value, Reader(shared.value)
         base, within = np.log10(known.counts + 1.0), np.log10(known.counts - discount)
         unknown, scale = np.log10(discount * known.class_distinct + 1), np.log10(known.class_total + 1)
-        for batch, texts in batches_of_texts(batches):
+
+        def added_up(batch: pa.RecordBatch, texts: list[str | None]) -> pa.RecordBatch:
             found, starts, number, classes, ahead = reader.read(texts)
             rare = np.flatnonzero(number < 0)
             by_class = table.value[ahead * CLASSES + classes] - scale[classes]
@@ -390,7 +446,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             blank = np.zeros(len(rare))
             # A text's own row joins with nothing: its key starts with a blank. It holds what frequent words add up to.
             keys = [END + b"%d" % d for d in digests.tolist()] + [found[i] for i in rare.tolist()]
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(one)),
                     batch["held_out"].take(pa.array(one)),
@@ -405,6 +461,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 ["doc_id", "held_out", "digest", "word", "n_tokens", "n_known", "base", "score", "unknown"],
             )
 
+        # A call leaves none of its arrays behind for the next texts.
+        for batch, texts in batches_of_texts(batches):
+            yield added_up(batch, texts)
+
     key = docs.schema["doc_id"].dataType.simpleString()
     parts = rows.mapInArrow(
         sums,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import pickle
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -144,3 +146,27 @@ def test_weights_of_pairs_are_found_without_searching_all_of_them(monkeypatch):
     assert sum(searched) < len(asked) / 3
     for few in (0, 1, 2):
         assert maxent.Pairs.index(keys[:few], weights[:few]).of(keys[:3]).tolist() == [*weights[:few].tolist(), *[0.0] * (3 - few)]
+
+
+def test_weights_of_pairs_are_reached_in_tasks_and_sent_without_slots(spark):
+    words, partners, own = 200, 1000, 60
+    lexicon = maxent.Lexicon([], np.full(words, 1000), [], 1_000_000, words, 0.5, np.full(maxent.CLASSES, 1e6), np.full(maxent.CLASSES, words))
+    context = ((F.lit(1 << maxent.WORD_BITS) + F.col("partner")) * maxent.CLASSES + own) * (1 << maxent.WORD_BITS)
+    seen = spark.range(words * partners).select((F.col("id") % partners).alias("partner"), F.floor(F.col("id") / partners).alias("word"))
+    pairs = seen.select((context + F.col("word")).alias("pair"), (2 + F.col("word") % 5).alias("count"))
+    contexts = spark.range(partners).withColumnRenamed("id", "partner").select(context + maxent.ANY_WORD, F.lit(words * 4).cast("long"))
+    counts = pairs.union(contexts).cache()
+    assert counts.count() == (words + 1) * partners
+    tracemalloc.start()
+    try:
+        trained = maxent.train_pairs(counts, lexicon)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(trained.keys) == (words + 1) * partners and (np.diff(trained.keys) > 0).all()
+    assert peak < 60 * len(trained.keys)
+    assert len(pickle.dumps(trained)) < 13 * len(trained.keys)
+    share, size = 999.5 / 1_000_001, words * 4 + 1
+    wanted = np.array([(2 + w % 5 - 0.9 + share) / size for w in range(words)])
+    others = math.log((1 - wanted.sum()) / (1 - words * share))
+    assert np.allclose(trained.weights.reshape(partners, -1), [*np.log(wanted / share) - others, others], atol=1e-5)
